@@ -6,6 +6,13 @@ from pyspark.sql import DataFrame
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
+# SQL (DuckDB dialect) stating the same result: one copy per record key.
+DEDUPE_REDELIVERIES_SQL = """
+SELECT "key", "value", topic, "partition", "offset", "timestamp", "timestampType"
+FROM (SELECT *, row_number() OVER (PARTITION BY topic, "partition", "offset") AS rn FROM raw_messages)
+WHERE rn = 1
+"""
+
 
 def dedupe_redeliveries(envelope: DataFrame) -> DataFrame:
     """Keep one copy per (topic, partition, offset).

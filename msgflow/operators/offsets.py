@@ -14,6 +14,31 @@ from pyspark.sql import functions as F
 PARTITION_KEY = ["topic", "partition"]
 COMMIT_KEY = ["group_id", "topic", "partition"]
 
+# SQL (DuckDB dialect, tables as views by name) stating the same results.
+OFFSET_RANGES_SQL = """
+SELECT topic, "partition", min("offset") AS from_offset, max("offset") + 1 AS until_offset
+FROM raw_messages
+GROUP BY topic, "partition"
+"""
+
+LATEST_COMMITS_SQL = """
+SELECT group_id, topic, "partition", committed_offset, committed_at
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY group_id, topic, "partition"
+    ORDER BY committed_at DESC, committed_offset DESC) AS rn
+  FROM group_offsets)
+WHERE rn = 1
+"""
+
+CONSUMER_LAG_SQL = f"""
+WITH latest AS ({LATEST_COMMITS_SQL}),
+ends AS (SELECT topic, "partition", max("offset") + 1 AS log_end_offset FROM raw_messages GROUP BY ALL)
+SELECT l.group_id, l.topic, l."partition", l.committed_offset, e.log_end_offset,
+       e.log_end_offset - l.committed_offset AS lag
+FROM latest l LEFT JOIN ends e ON l.topic = e.topic AND l."partition" = e."partition"
+"""
+
 
 def offset_ranges(envelope: DataFrame) -> DataFrame:
     """Half-open offset range present in each topic partition.
