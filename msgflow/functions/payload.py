@@ -84,16 +84,22 @@ def parse_object(text: Column, names: list[str]) -> Column:
 
     Returns a struct with a boolean ``ok`` (the text is exactly one valid
     JSON object) and one VARIANT field per name holding the member's last
-    occurrence, null when the member is missing or ``ok`` is false.  Members
-    are kept as VARIANT so that their JSON type can be checked exactly.
+    occurrence (null when missing).  Members are kept as VARIANT so that
+    their JSON type can be checked exactly; they are meaningful only where
+    ``ok`` holds, which :func:`member` applies.
     """
     parsed = F.from_json(text, _member_schema(names), JSON_OPTIONS)
     read_ok = parsed.isNotNull() & parsed[_CORRUPT].isNull()
     ok = read_ok & (text.rlike(_FLAT_OBJECT) | _single_value_slow(text))
-    fields = [F.when(ok, parsed[n]).alias(n) for n in names]
+    fields = [parsed[n].alias(n) for n in names]
     return F.struct(F.coalesce(ok, F.lit(False)).alias("ok"), *fields)
 
 
+def member(parsed: Column, name: str, convert) -> Column:
+    """``convert`` applied to a member of :func:`parse_object`, null unless ok."""
+    return F.when(parsed["ok"], convert(parsed[name]))
+
+
 def variant_type(member: Column) -> Column:
     """Type name of a parsed member: BIGINT, DECIMAL(..), STRING, VOID for null..."""
     return F.schema_of_variant(member)
@@ -116,10 +122,11 @@ def as_boolean(member: Column) -> Column:
 def message_id(text: Column, bits: int = 64) -> Column:
     """``message_id`` of a one-object payload text when it is an integer
     literal in the signed ``bits``-bit range (64 or 32), otherwise null."""
-    fast = F.regexp_extract(text, _CANONICAL_ID, 1)
-    general = as_integer(parse_object(text, ["message_id"])["message_id"], bits)
-    fast_value = fast.cast("bigint") if bits == 64 else fast.try_cast("int")
-    return F.when(fast != "", fast_value).otherwise(general)
+    # The usual shape is read by one regular expression; coalesce evaluates
+    # the JSON reader only for rows the expression did not read.
+    fast = F.regexp_extract(text, _CANONICAL_ID, 1).try_cast("bigint" if bits == 64 else "int")
+    general = member(parse_object(text, ["message_id"]), "message_id", lambda m: as_integer(m, bits))
+    return F.coalesce(fast, general)
 
 
 def raw_message_id(value: Column, bits: int = 64) -> Column:

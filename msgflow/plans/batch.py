@@ -26,6 +26,7 @@ from msgflow.sources import (
     folder_topic,
     load_table,
     read_topic,
+    spread,
     table_topic,
     write_topic,
 )
@@ -34,11 +35,11 @@ ENVELOPE_KEY = ["topic", "partition", "offset"]
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, RAW_MESSAGES)
+    return spread(load_table(spark, data_dir, RAW_MESSAGES))
 
 
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, ENRICHED_MESSAGES)
+    return spread(load_table(spark, data_dir, ENRICHED_MESSAGES))
 
 
 def enrich_parity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,12 +47,15 @@ def enrich_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.enrich_columns(_raw(spark, data_dir))
 
 
+def _with_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    staged = E.with_text(_raw(spark, data_dir), ENVELOPE_KEY)
+    return staged.select(*ENVELOPE_KEY, P.message_id(F.col(E.TEXT)).alias("message_id"))
+
+
 def mod_ten_factorial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Factorial of each raw message id's last digit."""
-    mid = P.raw_message_id(F.col("value"))
-    return _raw(spark, data_dir).select(
-        *ENVELOPE_KEY, mid.alias("message_id"), last_digit_factorial(mid).alias("mod_ten_fact")
-    )
+    ids = _with_id(spark, data_dir)
+    return ids.select(*ENVELOPE_KEY, "message_id", last_digit_factorial(F.col("message_id")).alias("mod_ten_fact"))
 
 
 def random_bucket_job(spark: SparkSession, data_dir: str, seed: int | None = None) -> DataFrame:
@@ -61,8 +65,8 @@ def random_bucket_job(spark: SparkSession, data_dir: str, seed: int | None = Non
 
 def keyed_bucket_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A bucket 0..99 from the MD5 of each raw message id; stable across replays."""
-    mid = P.raw_message_id(F.col("value"))
-    return _raw(spark, data_dir).select(*ENVELOPE_KEY, mid.alias("message_id"), keyed_bucket(mid).alias("bucket"))
+    ids = _with_id(spark, data_dir)
+    return ids.select(*ENVELOPE_KEY, "message_id", keyed_bucket(F.col("message_id")).alias("bucket"))
 
 
 def alternate_case_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,14 +94,14 @@ def parity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_parse_declared(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched payloads parsed with the declared 64-bit schema."""
-    text = P.decode_utf8(F.col("value"))
-    return _enriched(spark, data_dir).select(*ENVELOPE_KEY, *D.enriched_members(text, bits=64))
+    staged = E.with_text(_enriched(spark, data_dir), ENVELOPE_KEY)
+    return staged.select(*ENVELOPE_KEY, *D.enriched_members(F.col(E.TEXT), bits=64))
 
 
 def json_extract_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """The is_even member of every enriched payload as text, without a schema."""
-    text = P.decode_utf8(F.col("value"))
-    return _enriched(spark, data_dir).select(*ENVELOPE_KEY, counts.is_even_text(text).alias("is_even_text"))
+    staged = E.with_text(_enriched(spark, data_dir), ENVELOPE_KEY)
+    return staged.select(*ENVELOPE_KEY, counts.is_even_text(F.col(E.TEXT)).alias("is_even_text"))
 
 
 def json_encode_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

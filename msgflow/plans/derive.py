@@ -28,12 +28,13 @@ def enriched_members(text: Column, bits: int = 64) -> list[Column]:
     canonical = text.rlike(_CANONICAL)
     parts = F.split(text, "[:,}]")
     parsed = P.parse_object(text, ["message_id", "is_even", "next_message_id"])
-    mid = F.when(canonical, F.element_at(parts, 2).try_cast(int_type)).otherwise(
-        P.as_integer(parsed["message_id"], bits)
-    )
-    flag = F.when(canonical, F.element_at(parts, 4) == "true").otherwise(P.as_boolean(parsed["is_even"]))
+    def as_int(m):
+        return P.as_integer(m, bits)
+
+    mid = F.when(canonical, F.element_at(parts, 2).try_cast(int_type)).otherwise(P.member(parsed, "message_id", as_int))
+    flag = F.when(canonical, F.element_at(parts, 4) == "true").otherwise(P.member(parsed, "is_even", P.as_boolean))
     nxt = F.when(canonical, F.element_at(parts, 6).try_cast(int_type)).otherwise(
-        P.as_integer(parsed["next_message_id"], bits)
+        P.member(parsed, "next_message_id", as_int)
     )
     return [mid.alias("message_id"), flag.alias("is_even"), nxt.alias("next_message_id")]
 
@@ -46,8 +47,8 @@ def derive(values: DataFrame, seed: int | None = None, by_name: str | None = Non
     the session under that name.  ``keyed`` replaces the random bucket by
     the keyed one, so a replayed batch gives the same rows.
     """
-    text = P.decode_utf8(F.col("value"))
-    typed = values.select(*enriched_members(text, bits=32))
+    staged = values.select(P.decode_utf8(F.col("value")).alias("_text"))
+    typed = staged.select(*enriched_members(F.col("_text"), bits=32))
     flag_text = F.col("is_even").cast("string")
     up_low = call_up_low(flag_text, by_name) if by_name else alternate_case(flag_text)
     bucket = keyed_bucket(F.col("message_id").cast("bigint")) if keyed else random_bucket(seed)

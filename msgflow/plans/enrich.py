@@ -20,9 +20,22 @@ def enrich_id(mid: Column) -> list[Column]:
     ]
 
 
+TEXT = "_text"
+
+
+def with_text(envelope: DataFrame, keep: tuple[str, ...] | list[str]) -> DataFrame:
+    """The kept columns and the decoded payload as ``_text``.
+
+    Decoding is its own projection so the text is computed once per record
+    however many expressions read it.
+    """
+    return envelope.select(*keep, P.decode_utf8(F.col("value")).alias(TEXT))
+
+
 def enrich_columns(envelope: DataFrame, keep: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:
     """Typed enrichment of topic records: one row per record."""
-    return envelope.select(*keep, *enrich_id(P.raw_message_id(F.col("value"))))
+    staged = with_text(envelope, keep).select(*keep, P.message_id(F.col(TEXT)).alias("_mid"))
+    return staged.select(*keep, *enrich_id(F.col("_mid")))
 
 
 def enriched_value() -> Column:

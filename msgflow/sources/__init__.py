@@ -9,6 +9,7 @@ from msgflow.sources.tables import (
     TEXT_ROWS,
     literal_rows,
     load_table,
+    spread,
     table_path,
 )
 from msgflow.sources.topics import (
@@ -39,6 +40,7 @@ __all__ = [
     "read_topic",
     "read_topic_stream",
     "records",
+    "spread",
     "table_path",
     "table_topic",
     "write_topic",

@@ -45,6 +45,21 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a CPU-heavy job at least one input partition per core.
+
+    A large input already scans as many splits as there are cores or more
+    and is returned unchanged.  A small input that fits in a few Parquet row
+    groups would otherwise be parsed by a few tasks while the other cores
+    idle, so it is redistributed round-robin (only the columns the job reads
+    are moved).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def literal_rows(spark: SparkSession, values: list[str | None], column: str = "my_col") -> DataFrame:
     """A small table of strings in one nullable column (for examples and tests)."""
     return spark.createDataFrame([(v,) for v in values], f"{column} string")
