@@ -174,7 +174,7 @@ def json_string(s):
         if c in _ESC:
             out.append(_ESC[c])
         elif ord(c) < 0x20:
-            out.append("\\u%04x" % ord(c))
+            out.append("\\u%04X" % ord(c))
         else:
             out.append(c)
     return '"' + "".join(out) + '"'
