@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from msgflow.functions import payload as P
 from msgflow.functions.registry import call_up_low, register_up_low
 from msgflow.functions.scalars import alternate_case, keyed_bucket, last_digit_factorial, random_bucket
-from msgflow.operators import counts, dedupe, offsets, validation
+from msgflow.operators import audit, counts, dedupe, offsets, validation
 from msgflow.plans import derive as D
 from msgflow.plans import enrich as E
 from msgflow.plans import inference
@@ -162,3 +162,18 @@ def json_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir)
     text = P.decode_utf8(F.col("value"))
     return inference.parse_inferred(raw, text, inference.infer_schema(text, raw), ENVELOPE_KEY)
+
+
+def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw records stamped earlier than a record before them in their partition."""
+    return audit.late_records(load_table(spark, data_dir, RAW_MESSAGES))
+
+
+def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offsets missing inside each raw topic partition's range."""
+    return audit.offset_gaps(load_table(spark, data_dir, RAW_MESSAGES))
+
+
+def repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message ids that more than one raw record carries."""
+    return audit.repeated_ids(E.enrich_columns(_raw(spark, data_dir)))

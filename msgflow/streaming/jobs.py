@@ -24,7 +24,7 @@ from msgflow.operators import counts, offsets
 from msgflow.plans import derive as D
 from msgflow.plans import enrich as E
 from msgflow.plans import inference
-from msgflow.sources import Topic, read_topic_stream, write_topic
+from msgflow.sources import Topic, offsets_json, read_topic_stream, write_topic
 
 # The enrichment cuts a micro-batch every 10 seconds.
 ENRICH_TRIGGER = {"processingTime": "10 seconds"}
@@ -141,6 +141,48 @@ def start_enrich_inferred(
     return _start(stream.writeStream.foreachBatch(_per_batch(work)), checkpoint, trigger)
 
 
+def start_enrich_from_commits(
+    spark: SparkSession,
+    source: Topic,
+    sinks: list[Topic],
+    checkpoint: str,
+    starts: DataFrame,
+    commit: BatchHook,
+    trigger: dict = ENRICH_TRIGGER,
+    max_per_trigger: int | None = None,
+    broadcast_rows: int = 1_000_000,
+) -> StreamingQuery:
+    """Enrichment that starts each partition at a consumer group's position.
+
+    ``starts`` has one row per (topic, partition) with ``start_offset``; a
+    partition without a row starts at its earliest record.  ``commit`` runs
+    after both sinks hold a batch.  On Kafka the positions become the
+    query's starting offsets; on a folder the stream is filtered by them,
+    with the start table broadcast only below ``broadcast_rows`` rows.
+    """
+    if source.is_kafka:
+        bounded = starts.limit(broadcast_rows + 1).collect()
+        if len(bounded) > broadcast_rows:
+            raise ValueError("too many partitions to pass as starting offsets")
+        if bounded:
+            spec = {(r["topic"], r["partition"]): r["start_offset"] for r in bounded}
+            starting = offsets_json(spec)
+        else:
+            starting = "earliest"
+        return start_enrich(spark, source, sinks, checkpoint, trigger, starting, max_per_trigger, after_sinks=commit)
+
+    table = F.broadcast(starts) if starts.count() <= broadcast_rows else starts
+
+    def from_starts(stream: DataFrame) -> DataFrame:
+        joined = stream.join(table, offsets.PARTITION_KEY, "left")
+        keep = joined.where(F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset")))
+        return keep.drop("start_offset")
+
+    return start_enrich(
+        spark, source, sinks, checkpoint, trigger, "earliest", max_per_trigger, prepare=from_starts, after_sinks=commit
+    )
+
+
 def start_derive(
     spark: SparkSession,
     source: Topic,

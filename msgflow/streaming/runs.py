@@ -46,6 +46,15 @@ COUNTS_SCHEMA = "even_counter bigint, odd_counter bigint"
 # stream is joined with a shuffle instead.
 BROADCAST_START_ROWS = 1_000_000
 
+# A bounded run over a large backlog still works in micro-batches of at most
+# this many files, so what each batch persists stays bounded.
+BACKFILL_FILES_PER_BATCH = 256
+
+
+def _source(data_dir: str, table: str):
+    t = table_topic(data_dir, table)
+    return type(t)(name=t.name, path=t.path, glob=t.glob, options={"maxFilesPerTrigger": str(BACKFILL_FILES_PER_BATCH)})
+
 
 def _finish(query) -> None:
     control.wait_until(query, lambda: False)
@@ -55,7 +64,7 @@ def enrich_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records enriched to JSON values, written to two sinks."""
     work = new_work_dir(spark, "enrich_stream")
     sinks = [folder_topic(f"{work}/enriched"), folder_topic(f"{work}/enriched-manual")]
-    q = J.start_enrich(spark, table_topic(data_dir, RAW_MESSAGES), sinks, f"{work}/checkpoint", J.BACKFILL_TRIGGER)
+    q = J.start_enrich(spark, _source(data_dir, RAW_MESSAGES), sinks, f"{work}/checkpoint", J.BACKFILL_TRIGGER)
     _finish(q)
     return _values_or_empty(spark, sinks[0].path)
 
@@ -66,7 +75,7 @@ def enrich_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     sinks = [folder_topic(f"{work}/enriched"), folder_topic(f"{work}/enriched-manual")]
     audit = f"{work}/audit"
     q = J.start_enrich(
-        spark, table_topic(data_dir, RAW_MESSAGES), sinks, f"{work}/checkpoint", J.BACKFILL_TRIGGER, audit_path=audit
+        spark, _source(data_dir, RAW_MESSAGES), sinks, f"{work}/checkpoint", J.BACKFILL_TRIGGER, audit_path=audit
     )
     _finish(q)
     schema = "batch_id bigint, topic string, partition int, from_offset bigint, until_offset bigint, records bigint"
@@ -83,32 +92,23 @@ def enrich_resume_committed(spark: SparkSession, data_dir: str, group_id: str =
     work = new_work_dir(spark, "enrich_resume_committed")
     sinks = [folder_topic(f"{work}/enriched"), folder_topic(f"{work}/enriched-manual")]
     commits = load_table(spark, data_dir, GROUP_OFFSETS_TABLE)
-    mine = offsets.latest_commits(commits.where(F.col("group_id") == F.lit(group_id))).select(
+    starts = offsets.latest_commits(commits.where(F.col("group_id") == F.lit(group_id))).select(
         *offsets.PARTITION_KEY, F.col("committed_offset").alias("start_offset")
     )
-    # The start table has one row per partition the group committed; it is
-    # broadcast only under a checked bound.
-    if mine.count() <= BROADCAST_START_ROWS:
-        mine = F.broadcast(mine)
-
-    def from_committed(stream: DataFrame) -> DataFrame:
-        joined = stream.join(mine, offsets.PARTITION_KEY, "left")
-        keep = joined.where(F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset")))
-        return keep.drop("start_offset")
-
     commit_log = f"{work}/group_offsets"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         offsets.commit_rows(batch, group_id).write.mode("append").parquet(commit_log)
 
-    q = J.start_enrich(
+    q = J.start_enrich_from_commits(
         spark,
-        table_topic(data_dir, RAW_MESSAGES),
+        _source(data_dir, RAW_MESSAGES),
         sinks,
         f"{work}/checkpoint",
+        starts,
+        commit,
         J.BACKFILL_TRIGGER,
-        prepare=from_committed,
-        after_sinks=commit,
+        broadcast_rows=BROADCAST_START_ROWS,
     )
     _finish(q)
     return _values_or_empty(spark, sinks[0].path)
@@ -135,7 +135,7 @@ def enrich_stream_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "enrich_stream_inferred")
     sinks = [folder_topic(f"{work}/enriched"), folder_topic(f"{work}/enriched-manual")]
     q = J.start_enrich_inferred(
-        spark, table_topic(data_dir, RAW_MESSAGES), sinks, f"{work}/checkpoint", J.BACKFILL_TRIGGER
+        spark, _source(data_dir, RAW_MESSAGES), sinks, f"{work}/checkpoint", J.BACKFILL_TRIGGER
     )
     _finish(q)
     return _values_or_empty(spark, sinks[0].path)
@@ -146,7 +146,7 @@ def derive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "derive_stream")
     sink = folder_topic(f"{work}/derived")
     q = J.start_derive(
-        spark, table_topic(data_dir, ENRICHED_MESSAGES), sink, f"{work}/checkpoint", J.BACKFILL_TRIGGER
+        spark, _source(data_dir, ENRICHED_MESSAGES), sink, f"{work}/checkpoint", J.BACKFILL_TRIGGER
     )
     _finish(q)
     values = _values_or_empty(spark, sink.path)
@@ -164,7 +164,7 @@ def _run_count(spark: SparkSession, data_dir: str, job: str) -> str:
     work = new_work_dir(spark, job)
     sink = folder_topic(f"{work}/counts")
     q = J.start_count(
-        spark, table_topic(data_dir, ENRICHED_MESSAGES), sink, f"{work}/checkpoint", J.BACKFILL_TRIGGER
+        spark, _source(data_dir, ENRICHED_MESSAGES), sink, f"{work}/checkpoint", J.BACKFILL_TRIGGER
     )
     _finish(q)
     return sink.path
@@ -194,7 +194,7 @@ def _relay(spark: SparkSession, data_dir: str, job: str, stop_first) -> DataFram
     work = new_work_dir(spark, job)
     sink = folder_topic(f"{work}/relayed")
     checkpoint = f"{work}/checkpoint"
-    source = table_topic(data_dir, RAW_MESSAGES)
+    source = _source(data_dir, RAW_MESSAGES)
     first = J.start_relay(spark, source, sink, checkpoint, J.CONTINUOUS_TRIGGER, starting="earliest")
     stop_first(first, work)
     resumed = J.start_relay(spark, source, sink, checkpoint, J.BACKFILL_TRIGGER, starting="earliest")
@@ -232,7 +232,7 @@ def fan_out_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{work}/parquet"
     q = J.start_fan_out(
         spark,
-        table_topic(data_dir, ENRICHED_MESSAGES),
+        _source(data_dir, ENRICHED_MESSAGES),
         folder,
         folder_topic(f"{work}/topic"),
         f"{work}/checkpoint",

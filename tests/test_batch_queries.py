@@ -163,3 +163,47 @@ def test_json_infer_schema_keeps_members(spark, data_dir):
     assert {"topic", "partition", "offset", "_corrupt_record", "message_id"} <= cols
     unreadable = sum(1 for r in raw if r["value"] is not None and not M.is_object(M.parse(M.decode(r["value"]))) and M.decode(r["value"]).strip())
     assert got.where("_corrupt_record is not null").count() >= unreadable - sum(1 for r in raw if r["value"] is not None and M.decode(r["value"]).strip() == "")
+
+
+def test_late_records(spark, data_dir):
+    from msgflow.operators import audit
+
+    raw = M.table(data_dir, "raw_messages", ["topic", "partition", "offset", "timestamp"])
+    by_part = {}
+    for r in raw:
+        by_part.setdefault((r["topic"], r["partition"]), []).append(r)
+    want = Counter()
+    for rs in by_part.values():
+        rs.sort(key=lambda r: r["offset"])
+        for i, r in enumerate(rs):
+            earlier = [x["timestamp"] for x in rs[:i] if x["offset"] < r["offset"]]
+            hw = max(earlier) if earlier else None
+            if hw is not None and r["timestamp"] < hw:
+                want[(r["topic"], r["partition"], r["offset"])] += 1
+    env = spark.read.parquet(f"{data_dir}/raw_messages.parquet")
+    for bucket in (audit.LATE_BUCKET, 1000, 7):
+        got = audit.late_records(env, bucket=bucket)
+        assert Counter(tuple(r[:3]) for r in got.collect()) == want
+    assert all(r.late_by_seconds > 0 for r in B.late_records(spark, data_dir).collect())
+
+
+def test_offset_gaps(spark, data_dir):
+    raw = M.table(data_dir, "raw_messages", ["topic", "partition", "offset"])
+    present = {}
+    for r in raw:
+        present.setdefault((r["topic"], r["partition"]), set()).add(r["offset"])
+    got = {(t, p): (a, b, n, m) for t, p, a, b, n, m in rows(B.offset_gaps(spark, data_dir))}
+    want = {k: (min(v), max(v) + 1, len(v), max(v) + 1 - min(v) - len(v)) for k, v in present.items()}
+    assert got == want
+
+
+def test_repeated_ids(spark, data_dir):
+    raw = M.table(data_dir, "raw_messages", ["topic", "partition", "offset", "value"])
+    seen = {}
+    for r in raw:
+        mid = M.message_id(r["value"])
+        if mid is not None:
+            seen.setdefault(mid, set()).add((r["topic"], r["partition"], r["offset"]))
+    want = {m: (len(k), len({(t, p) for t, p, _ in k})) for m, k in seen.items() if len(k) > 1}
+    got = {m: (n, p) for m, n, p in rows(B.repeated_ids(spark, data_dir))}
+    assert got == want
