@@ -24,7 +24,7 @@ from msgflow.operators import counts, offsets
 from msgflow.plans import derive as D
 from msgflow.plans import enrich as E
 from msgflow.plans import inference
-from msgflow.sources import Topic, offsets_json, read_topic_stream, write_topic
+from msgflow.sources import Topic, offsets_json, read_topic_stream, spread, write_topic
 
 # The enrichment cuts a micro-batch every 10 seconds.
 ENRICH_TRIGGER = {"processingTime": "10 seconds"}
@@ -43,17 +43,30 @@ def _start(writer, checkpoint: str, trigger: dict) -> StreamingQuery:
     return writer.start()
 
 
-def _per_batch(work: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Skip empty batches, and read each batch from its source only once."""
+def _per_batch(
+    work: Callable[[DataFrame, int], None],
+    shape: Callable[[DataFrame], DataFrame] | None = None,
+) -> Callable[[DataFrame, int], None]:
+    """Skip empty batches, and compute each batch's output only once.
+
+    ``shape`` turns the batch into what every sink receives; that result is
+    kept for the duration of the batch, so the source is read and the
+    transform runs once however many sinks follow.  A batch with fewer input
+    partitions than cores (one small file, or a topic with few partitions)
+    is spread over the cores first.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch.persist()
+        kept = spread(batch)
+        if shape is not None:
+            kept = shape(kept)
+        kept.persist()
         try:
-            work(batch, batch_id)
+            work(kept, batch_id)
         finally:
-            batch.unpersist()
+            kept.unpersist()
 
     return handle
 
@@ -91,16 +104,21 @@ def start_enrich(
     if prepare is not None:
         stream = prepare(stream)
 
-    def work(batch: DataFrame, batch_id: int) -> None:
-        values = E.enrich_values(batch)
+    position = ["topic", "partition", "offset"]
+
+    def enrich(batch: DataFrame) -> DataFrame:
+        return E.enrich_columns(batch, keep=tuple(position)).select(*position, E.enriched_value())
+
+    def work(enriched: DataFrame, batch_id: int) -> None:
+        values = enriched.select("value")
         for sink in sinks:
             write_topic(values, sink, batch_id)
         if audit_path:
-            offset_audit_rows(batch, batch_id).write.mode("overwrite").parquet(f"{audit_path}/batch_id={batch_id}")
+            offset_audit_rows(enriched, batch_id).write.mode("overwrite").parquet(f"{audit_path}/batch_id={batch_id}")
         if after_sinks is not None:
-            after_sinks(batch, batch_id)
+            after_sinks(enriched, batch_id)
 
-    return _start(stream.writeStream.foreachBatch(_per_batch(work)), checkpoint, trigger)
+    return _start(stream.writeStream.foreachBatch(_per_batch(work, enrich)), checkpoint, trigger)
 
 
 def start_enrich_inferred(
