@@ -68,3 +68,20 @@ def repeated_ids(ids: DataFrame, id_col: str = "message_id") -> DataFrame:
         F.count_distinct(*PARTITION_KEY).alias("partitions"),
     )
     return grouped.where(F.col("records") > 1)
+
+
+def key_profile(ids: DataFrame, id_col: str = "message_id") -> DataFrame:
+    """Per record key (as text; null for keyless records): how many records,
+    how many distinct ids and the id range.
+
+    Heartbeats share one key and one id, about a tenth of all records; both
+    aggregation steps combine partially in every task before shuffling, so
+    that key costs one row per task, not a tenth of the data in one task.
+    """
+    keyed = ids.select(F.col("key").cast("string").alias("key"), F.col(id_col))
+    return keyed.groupBy("key").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct(id_col).alias("distinct_ids"),
+        F.min(id_col).alias("min_id"),
+        F.max(id_col).alias("max_id"),
+    )

@@ -177,3 +177,8 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message ids that more than one raw record carries."""
     return audit.repeated_ids(E.enrich_columns(_raw(spark, data_dir)))
+
+
+def key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, distinct ids and id range per raw record key."""
+    return audit.key_profile(E.enrich_columns(_raw(spark, data_dir), keep=("key",)))

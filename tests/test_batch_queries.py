@@ -207,3 +207,17 @@ def test_repeated_ids(spark, data_dir):
     want = {m: (len(k), len({(t, p) for t, p, _ in k})) for m, k in seen.items() if len(k) > 1}
     got = {m: (n, p) for m, n, p in rows(B.repeated_ids(spark, data_dir))}
     assert got == want
+
+
+def test_key_profile(spark, data_dir):
+    raw = M.table(data_dir, "raw_messages", ["key", "value"])
+    groups = {}
+    for r in raw:
+        k = None if r["key"] is None else M.decode(r["key"])
+        groups.setdefault(k, []).append(M.message_id(r["value"]))
+    want = {}
+    for k, ids in groups.items():
+        present = [i for i in ids if i is not None]
+        want[k] = (len(ids), len(set(present)), min(present) if present else None, max(present) if present else None)
+    got = {r[0]: tuple(r[1:]) for r in rows(B.key_profile(spark, data_dir))}
+    assert got == want
