@@ -61,6 +61,11 @@ def message_text(mid: Column) -> Column:
     return F.format_string(MESSAGE_TEMPLATE, mid)
 
 
+def message_chunk(mid: Column, chunk_size: int = 100) -> Column:
+    """Which chunk of ``chunk_size`` a 1-based id falls in: ids 1..100 are chunk 0."""
+    return F.floor((mid - 1) / chunk_size).cast("bigint")
+
+
 def json_value(*cols: str | Column) -> Column:
     """Compact JSON of the given columns in order, null members left out.
 

@@ -37,8 +37,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     Streaming checkpoints, folder sinks and lineage cuts go below it, so that
     any executor or a restarted driver can reach them.
     """
+    root = spark.conf.get(CHECKPOINT_CONF, None)
+    if root:
+        return root.rstrip("/")
     sc = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
+    root = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a folder every node can reach")

@@ -16,6 +16,7 @@ from msgflow.sources.topics import (
     Topic,
     folder_topic,
     offsets_json,
+    publish_partitions,
     read_folder_values,
     read_topic,
     read_topic_stream,
@@ -36,6 +37,7 @@ __all__ = [
     "literal_rows",
     "load_table",
     "offsets_json",
+    "publish_partitions",
     "read_folder_values",
     "read_topic",
     "read_topic_stream",

@@ -54,8 +54,13 @@ def spread(df: DataFrame) -> DataFrame:
     idle, so it is redistributed round-robin (only the columns the job reads
     are moved).
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's splits.
+        return df
+    if parts >= cores:
         return df
     return df.repartition(cores)
 

@@ -9,6 +9,7 @@ only see a DataFrame with ``value`` and the envelope columns.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -128,6 +129,27 @@ def write_topic(values: DataFrame, topic: Topic, batch_id: int | None = None) ->
     recs.write.mode("overwrite" if batch_id is not None else "append").parquet(target)
 
 
+def publish_partitions(values: DataFrame, open_sender: Callable[[], object]) -> None:
+    """Publish values through a client of your own, one client per partition.
+
+    For a target Spark has no connector for: each task opens one sender with
+    ``open_sender()``, calls ``send(value)`` for every value of its
+    partition, then ``flush()`` and ``close()``.  Prefer :func:`write_topic`
+    wherever a connector exists.
+    """
+
+    def run(rows) -> None:
+        sender = open_sender()
+        try:
+            for row in rows:
+                sender.send(row["value"])
+            sender.flush()
+        finally:
+            sender.close()
+
+    values.select("value").foreachPartition(run)
+
+
 def read_folder_values(spark: SparkSession, path: str) -> DataFrame:
     """Read back what a folder sink holds, as decoded ``value`` text."""
     df = spark.read.parquet(path)
