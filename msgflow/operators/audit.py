@@ -63,9 +63,10 @@ def repeated_ids(ids: DataFrame, id_col: str = "message_id") -> DataFrame:
     task before the shuffle, so it is no hot spot.
     """
     distinct_records = ids.where(F.col(id_col).isNotNull()).dropDuplicates([id_col, "topic", "partition", "offset"])
-    grouped = distinct_records.groupBy(id_col).agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_distinct(*PARTITION_KEY).alias("partitions"),
+    per_partition = distinct_records.groupBy(id_col, *PARTITION_KEY).agg(F.count(F.lit(1)).alias("n"))
+    grouped = per_partition.groupBy(id_col).agg(
+        F.sum("n").alias("records"),
+        F.count(F.lit(1)).alias("partitions"),
     )
     return grouped.where(F.col("records") > 1)
 
