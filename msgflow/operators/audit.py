@@ -58,11 +58,14 @@ def offset_gaps(envelope: DataFrame) -> DataFrame:
 def repeated_ids(ids: DataFrame, id_col: str = "message_id") -> DataFrame:
     """Message ids carried by more than one record (distinct offsets).
 
-    Redelivered copies share their record key and count once.  A heartbeat
-    id that a tenth of all records carry is aggregated partially in every
-    task before the shuffle, so it is no hot spot.
+    Redelivered copies share their record key and count once.  Records with
+    no readable id are reported together as the row whose id is null.  A
+    heartbeat id that a tenth of all records carry is aggregated partially in
+    every task before the shuffle, so it is no hot spot.  The only filter is
+    on the aggregated count: a filter on the parsed id itself would be
+    pushed down to the scan and parse every payload twice.
     """
-    distinct_records = ids.where(F.col(id_col).isNotNull()).dropDuplicates([id_col, "topic", "partition", "offset"])
+    distinct_records = ids.dropDuplicates([id_col, "topic", "partition", "offset"])
     per_partition = distinct_records.groupBy(id_col, *PARTITION_KEY).agg(F.count(F.lit(1)).alias("n"))
     grouped = per_partition.groupBy(id_col).agg(
         F.sum("n").alias("records"),

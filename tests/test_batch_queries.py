@@ -202,9 +202,9 @@ def test_repeated_ids(spark, data_dir):
     seen = {}
     for r in raw:
         mid = M.message_id(r["value"])
-        if mid is not None:
-            seen.setdefault(mid, set()).add((r["topic"], r["partition"], r["offset"]))
+        seen.setdefault(mid, set()).add((r["topic"], r["partition"], r["offset"]))
     want = {m: (len(k), len({(t, p) for t, p, _ in k})) for m, k in seen.items() if len(k) > 1}
+    assert None in want
     got = {m: (n, p) for m, n, p in rows(B.repeated_ids(spark, data_dir))}
     assert got == want
 
