@@ -137,9 +137,10 @@ def raw_message_id(value: Column, bits: int = 64) -> Column:
 def member_text(text: Column, name: str) -> Column:
     """A top-level member of a one-object JSON text, as text, first occurrence.
 
-    Strings give their content with escapes resolved, true/false and numbers
-    their literal text, objects and arrays their compact JSON; a missing
-    member, JSON null, or a text that is not exactly one JSON object give null.
+    Strings give their content with escapes resolved, true/false and integers
+    their literal text (fractions as Spark's JSON reader renders them),
+    objects and arrays their compact JSON; a missing member, JSON null, or a
+    text that is not exactly one JSON object give null.
     """
     ok = parse_object(text, [])["ok"]
     return F.when(ok & text.rlike(_STARTS_OBJECT), F.get_json_object(text, f"$.{name}"))

@@ -8,7 +8,7 @@ RECORD_KEY = ["topic", "partition", "offset"]
 
 # SQL (DuckDB dialect) stating the same result: one copy per record key.
 DEDUPE_REDELIVERIES_SQL = """
-SELECT "key", "value", topic, "partition", "offset", "timestamp", "timestampType"
+SELECT "key", "value", topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", "timestampType"
 FROM (SELECT *, row_number() OVER (PARTITION BY topic, "partition", "offset") AS rn FROM raw_messages)
 WHERE rn = 1
 """

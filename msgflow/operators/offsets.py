@@ -22,7 +22,7 @@ GROUP BY topic, "partition"
 """
 
 LATEST_COMMITS_SQL = """
-SELECT group_id, topic, "partition", committed_offset, committed_at
+SELECT group_id, topic, "partition", committed_offset, timezone('UTC', committed_at) AS committed_at
 FROM (
   SELECT *, row_number() OVER (
     PARTITION BY group_id, topic, "partition"
