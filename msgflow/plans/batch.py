@@ -35,6 +35,7 @@ ENVELOPE_KEY = ["topic", "partition", "offset"]
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw topic export, spread over the cores for jobs that parse payloads."""
     return spread(load_table(spark, data_dir, RAW_MESSAGES))
 
 
@@ -60,7 +61,7 @@ def mod_ten_factorial(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_bucket_job(spark: SparkSession, data_dir: str, seed: int | None = None) -> DataFrame:
     """A random bucket 0..99 on every raw record."""
-    return _raw(spark, data_dir).select(*ENVELOPE_KEY, random_bucket(seed).alias("rand_value"))
+    return load_table(spark, data_dir, RAW_MESSAGES).select(*ENVELOPE_KEY, random_bucket(seed).alias("rand_value"))
 
 
 def keyed_bucket_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +122,7 @@ def topic_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Half-open offset range of each raw topic partition."""
-    return offsets.offset_ranges(_raw(spark, data_dir))
+    return offsets.offset_ranges(load_table(spark, data_dir, RAW_MESSAGES))
 
 
 def latest_commits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +132,8 @@ def latest_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lag of each group's position behind the end of each raw partition."""
-    return offsets.consumer_lag(load_table(spark, data_dir, GROUP_OFFSETS_TABLE), _raw(spark, data_dir))
+    raw = load_table(spark, data_dir, RAW_MESSAGES)
+    return offsets.consumer_lag(load_table(spark, data_dir, GROUP_OFFSETS_TABLE), raw)
 
 
 def payload_validation(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
@@ -143,7 +145,7 @@ def payload_validation(spark: SparkSession, data_dir: str, quarantine_dir: str |
 
 def dedupe_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per (topic, partition, offset)."""
-    return dedupe.dedupe_redeliveries(_raw(spark, data_dir))
+    return dedupe.dedupe_redeliveries(load_table(spark, data_dir, RAW_MESSAGES))
 
 
 def raw_parity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
