@@ -135,8 +135,9 @@ def start_enrich_inferred(
     Every member of the input objects is kept under the batch's merged schema
     (members sorted by name), and ``is_even`` and ``next_message_id`` are
     appended from the exact-case ``message_id``.  Texts the batch schema
-    cannot read keep their text in ``_corrupt_record``; empty texts give no
-    record, as for Spark's JSON reader.
+    cannot read keep their text in ``_corrupt_record``; an empty text gives no
+    record, as for Spark's JSON reader, and a null value gives
+    ``{"is_even":false}``.
     """
     stream = read_topic_stream(spark, source, starting=starting, max_per_trigger=max_per_trigger)
 
@@ -147,12 +148,11 @@ def start_enrich_inferred(
         mid = P.message_id(text)
         # Fields are added by position, so members that differ only in case
         # (message_id and Message_ID) stay apart.
-        record = (
-            F.from_json(text, inference.with_corrupt_column(ddl), opts)
-            .withField("is_even", P.parity_flag(mid))
-            .withField("next_message_id", P.successor(mid))
-        )
-        values = batch.where(F.length(text) > 0).select(F.to_json(record).alias("value"))
+        schema = inference.with_corrupt_column(ddl)
+        # A null payload parses to nothing; it still gets the flags.
+        parsed = F.coalesce(F.from_json(text, schema, opts), F.from_json(F.lit("{}"), schema, opts))
+        record = parsed.withField("is_even", P.parity_flag(mid)).withField("next_message_id", P.successor(mid))
+        values = batch.where(F.coalesce(F.length(text) > 0, F.lit(True))).select(F.to_json(record).alias("value"))
         for sink in sinks:
             write_topic(values, sink, batch_id)
 
