@@ -36,6 +36,9 @@ def payload_status(value: Column) -> Column:
         .when(canonical, "ok")
         .when(~F.coalesce(valid, F.lit(False)), "not_json")
         .when(~is_object, "not_object")
+        # A valid object the member reader still rejects holds a message_id
+        # that cannot be read as a value at all (an object with repeated keys).
+        .when(~F.coalesce(read_ok, F.lit(False)), "bad_message_id")
         .when(member.isNull() | (kind == "VOID"), "no_message_id")
         .when(~kind.isin(*P._INTEGER_TYPES) | F.try_variant_get(member, "$", "bigint").isNull(), "bad_message_id")
         .otherwise("ok")

@@ -55,6 +55,11 @@ RAW_CASES = [
     b'{"message_id": -0}',
     b'{"message_id": 5, "a": {"b": 1}} {"c": 2}',
     b'{"message_id":10',
+    b'{"message_id": {"a": 1, "a": 2}}',
+    b'{"message_id": 5, "x": {"a": {"a": 1, "a": 2}}}',
+    b'{"message_id": 1e400}',
+    b'{"message_id": 123456789012345678901234567890}',
+    b'{"message_id":\n5}',
 ]
 
 
