@@ -184,3 +184,15 @@ def repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, distinct ids and id range per raw record key."""
     return audit.key_profile(E.enrich_columns(_raw(spark, data_dir), keep=("key",)))
+
+
+def enrich_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One enriched value per raw record (topic, partition, offset).
+
+    Redelivered copies are removed before the enrichment, which is what an
+    exactly-once enriched topic holds.  The shuffle on the record key also
+    spreads the payload parsing over all shuffle partitions.
+    """
+    raw = load_table(spark, data_dir, RAW_MESSAGES).select(*ENVELOPE_KEY, "value")
+    once = dedupe.dedupe_redeliveries(raw)
+    return E.enrich_columns(once, keep=tuple(ENVELOPE_KEY)).select(*ENVELOPE_KEY, E.enriched_value())

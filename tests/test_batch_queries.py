@@ -221,3 +221,11 @@ def test_key_profile(spark, data_dir):
         want[k] = (len(ids), len(set(present)), min(present) if present else None, max(present) if present else None)
     got = {r[0]: tuple(r[1:]) for r in rows(B.key_profile(spark, data_dir))}
     assert got == want
+
+
+def test_enrich_deduped(spark, data_dir):
+    raw = M.table(data_dir, "raw_messages", ["topic", "partition", "offset", "value"])
+    want = {(r["topic"], r["partition"], r["offset"]): M.enriched_json(M.message_id(r["value"])) for r in raw}
+    got = rows(B.enrich_deduped(spark, data_dir))
+    assert len(got) == len(want)
+    assert {(t, p, o): v for t, p, o, v in got} == want
