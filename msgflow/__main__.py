@@ -82,7 +82,9 @@ def run_stream(args) -> None:
     try:
         query = start_stream(spark, args)
         if args.marker:
-            control.wait_until(query, control.marker_exists(args.marker))
+            shared = "://" in args.marker and not args.marker.startswith("file:")
+            check = control.spark_marker_exists(spark, args.marker) if shared else control.marker_exists(args.marker)
+            control.wait_until(query, check)
         else:
             control.run_until_signal(query)
     finally:

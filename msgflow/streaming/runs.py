@@ -206,11 +206,18 @@ def relay_marker_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values relayed unchanged, stopped once by a marker path and resumed."""
 
     def stop_by_marker(query, work: str) -> None:
-        marker = Path(f"{work}/stop-marker")
-        marker.parent.mkdir(parents=True, exist_ok=True)
-        marker.touch()
+        marker = f"{work}/stop-marker"
+        local = marker[len("file:"):] if marker.startswith("file:") else marker
+        if "://" in local:
+            # A shared file system: the marker is written and seen through
+            # Spark; it stays inside this run's own folder.
+            spark.createDataFrame([], "value string").write.text(marker)
+            control.wait_until(query, control.spark_marker_exists(spark, marker))
+            return
+        Path(local).parent.mkdir(parents=True, exist_ok=True)
+        Path(local).touch()
         # This run made the marker, so it may consume it once the query stopped.
-        control.wait_until(query, control.marker_exists(str(marker)), on_stopped=marker.unlink)
+        control.wait_until(query, control.marker_exists(local), on_stopped=Path(local).unlink)
 
     return _relay(spark, data_dir, "relay_marker_stop", stop_by_marker)
 
