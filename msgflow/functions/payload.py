@@ -34,7 +34,7 @@ _STARTS_OBJECT = r"^[ \t\n\r]*\{"
 
 # The usual producer shape, {"message_id": N} with at most 18 digits so that
 # N always fits in 64 bits.  Rows in this shape skip the JSON reader.
-_CANONICAL_ID = r'^\{"message_id": ?(-?(?:0|[1-9][0-9]{0,17}))\}$'
+CANONICAL_ID = r'^\{"message_id": ?(-?(?:0|[1-9][0-9]{0,17}))\}$'
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
@@ -124,7 +124,7 @@ def message_id(text: Column, bits: int = 64) -> Column:
     literal in the signed ``bits``-bit range (64 or 32), otherwise null."""
     # The usual shape is read by one regular expression; coalesce evaluates
     # the JSON reader only for rows the expression did not read.
-    fast = F.regexp_extract(text, _CANONICAL_ID, 1).try_cast("bigint" if bits == 64 else "int")
+    fast = F.regexp_extract(text, CANONICAL_ID, 1).try_cast("bigint" if bits == 64 else "int")
     general = member(parse_object(text, ["message_id"]), "message_id", lambda m: as_integer(m, bits))
     return F.coalesce(fast, general)
 

@@ -20,7 +20,7 @@ def payload_status(value: Column) -> Column:
     """
     raw = value.cast("string")
     text = P.decode_utf8(value)
-    canonical = F.regexp_extract(text, P._CANONICAL_ID, 1) != ""
+    canonical = F.regexp_extract(text, P.CANONICAL_ID, 1) != ""
     parsed = F.from_json(text, P._member_schema(["message_id"]), P.JSON_OPTIONS)
     read_ok = parsed.isNotNull() & parsed[P._CORRUPT].isNull()
     flat = text.rlike(P._FLAT_OBJECT)

@@ -17,7 +17,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from msgflow.functions.payload import JSON_OPTIONS
+from msgflow.functions.payload import CANONICAL_ID, JSON_OPTIONS
 
 CORRUPT = "_corrupt_record"
 _EMPTY = "STRUCT<>"
@@ -33,10 +33,19 @@ def _to_struct_ddl(variant_schema: str | None) -> str:
 
 
 def infer_schema(texts: Column, table: DataFrame) -> str:
-    """Merged schema, as a STRUCT type string, of every JSON object text."""
-    parsed = table.select(F.try_parse_json(texts).alias("v"))
-    objects = parsed.where(F.schema_of_variant("v").startswith("OBJECT"))
-    merged = objects.agg(F.schema_of_variant_agg("v").alias("schema")).first()
+    """Merged schema, as a STRUCT type string, of every JSON object text.
+
+    Texts in the usual ``{"message_id": N}`` shape all have the shape of one
+    constant object, so they contribute that constant instead of being
+    parsed row by row.
+    """
+    usual = texts.rlike(CANONICAL_ID)
+    same_shape = F.parse_json(F.lit('{"message_id": 0}'))
+    parsed = table.select(F.when(usual, same_shape).otherwise(F.try_parse_json(texts)).alias("v"))
+    # Non-objects become null, which the aggregate skips; a filter here would
+    # be pushed below the projection and parse every text twice.
+    objects = F.when(F.schema_of_variant("v").startswith("OBJECT"), F.col("v"))
+    merged = parsed.agg(F.schema_of_variant_agg(objects).alias("schema")).first()
     return _to_struct_ddl(merged["schema"] if merged else None)
 
 
