@@ -89,3 +89,50 @@ def key_profile(ids: DataFrame, id_col: str = "message_id") -> DataFrame:
         F.min(id_col).alias("min_id"),
         F.max(id_col).alias("max_id"),
     )
+
+
+# Seconds per time bucket when commits are matched to the log as of their time.
+LAG_BUCKET_SECONDS = 60
+
+
+def lag_history(commits: DataFrame, envelope: DataFrame, bucket_seconds: int = LAG_BUCKET_SECONDS) -> DataFrame:
+    """Every commit with the log end as of its commit time, and the lag then.
+
+    ``log_end_offset`` is one past the largest offset among records of the
+    same topic partition stamped no later than ``committed_at`` (null when
+    there are none yet); ``lag`` is that minus ``committed_offset``.  Repeated
+    commit rows count once.
+
+    This is an as-of join.  Records and commits are cut into time buckets:
+    inside a bucket, one window ordered by time carries the running maximum
+    offset from records to the commits after them (records first on equal
+    times), and a small table of per-bucket maxima supplies everything from
+    earlier buckets.  No record is paired with a commit, and no window spans
+    more than one bucket of one partition, however large that partition.
+    """
+    micros = bucket_seconds * 1_000_000
+    key = [*PARTITION_KEY, "_bucket"]
+    recs = envelope.select(
+        *PARTITION_KEY,
+        F.col("timestamp").alias("_at"),
+        F.col("offset").alias("_record_offset"),
+        F.lit(0).alias("_kind"),
+    )
+    cmts = commits.select("group_id", *PARTITION_KEY, "committed_offset", "committed_at").dropDuplicates()
+    cmt_rows = cmts.select(
+        *PARTITION_KEY, F.col("committed_at").alias("_at"), F.lit(None).cast("bigint").alias("_record_offset"),
+        F.lit(1).alias("_kind"), "group_id", "committed_offset", "committed_at",
+    )
+    events = recs.unionByName(cmt_rows, allowMissingColumns=True).withColumn(
+        "_bucket", F.floor(F.unix_micros("_at") / micros)
+    )
+    inside = Window.partitionBy(*key).orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    running = events.withColumn("_inside", F.max("_record_offset").over(inside)).where(F.col("_kind") == 1)
+    # One row per bucket that has records or commits; earlier buckets' maxima.
+    per_bucket = events.groupBy(*key).agg(F.max("_record_offset").alias("_bucket_max"))
+    earlier = Window.partitionBy(*PARTITION_KEY).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_bucket.select(*key, F.max("_bucket_max").over(earlier).alias("_before"))
+    joined = running.join(before, key, "left")
+    end = (F.greatest("_inside", "_before") + 1).alias("log_end_offset")
+    out = joined.select("group_id", *PARTITION_KEY, "committed_offset", "committed_at", end)
+    return out.withColumn("lag", F.col("log_end_offset") - F.col("committed_offset"))

@@ -196,3 +196,9 @@ def enrich_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = load_table(spark, data_dir, RAW_MESSAGES).select(*ENVELOPE_KEY, "value")
     once = dedupe.dedupe_redeliveries(raw)
     return E.enrich_columns(once, keep=tuple(ENVELOPE_KEY)).select(*ENVELOPE_KEY, E.enriched_value())
+
+
+def lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each commit with the raw log's end as of the commit time, and the lag then."""
+    commits = load_table(spark, data_dir, GROUP_OFFSETS_TABLE)
+    return audit.lag_history(commits, load_table(spark, data_dir, RAW_MESSAGES))

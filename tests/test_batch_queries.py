@@ -229,3 +229,36 @@ def test_enrich_deduped(spark, data_dir):
     got = rows(B.enrich_deduped(spark, data_dir))
     assert len(got) == len(want)
     assert {(t, p, o): v for t, p, o, v in got} == want
+
+
+def test_lag_history(spark, data_dir):
+    import bisect
+
+    from msgflow.operators import audit
+
+    raw = M.table(data_dir, "raw_messages", ["topic", "partition", "offset", "timestamp"])
+    by_part = {}
+    for r in raw:
+        by_part.setdefault((r["topic"], r["partition"]), []).append((r["timestamp"], r["offset"]))
+    prefix = {}
+    for k, rs in by_part.items():
+        rs.sort()
+        best, run = [], None
+        for _, off in rs:
+            run = off if run is None else max(run, off)
+            best.append(run)
+        prefix[k] = ([t for t, _ in rs], best)
+    want = set()
+    for c in M.table(data_dir, "group_offsets"):
+        k = (c["topic"], c["partition"])
+        times, best = prefix.get(k, ([], []))
+        i = bisect.bisect_right(times, c["committed_at"])
+        end = best[i - 1] + 1 if i else None
+        lag = None if end is None else end - c["committed_offset"]
+        want.add((c["group_id"], c["topic"], c["partition"], c["committed_offset"], c["committed_at"].replace(tzinfo=None), end, lag))
+    commits = spark.read.parquet(f"{data_dir}/group_offsets.parquet")
+    env = spark.read.parquet(f"{data_dir}/raw_messages.parquet")
+    for seconds in (audit.LAG_BUCKET_SECONDS, 7, 86400 * 30):
+        got = audit.lag_history(commits, env, bucket_seconds=seconds).collect()
+        assert len(got) == len(want)
+        assert {(*r[:4], r[4].replace(tzinfo=None), r[5], r[6]) for r in got} == want
