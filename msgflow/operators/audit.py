@@ -3,7 +3,7 @@ message ids that arrive at more than one offset."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from msgflow.operators.offsets import PARTITION_KEY
@@ -12,33 +12,64 @@ from msgflow.operators.offsets import PARTITION_KEY
 LATE_BUCKET = 1 << 16
 
 
+def max_before(df: DataFrame, keys: list[str], order: list[str], value: str, bucket: Column, out: str) -> DataFrame:
+    """Add ``out``: the largest ``value`` among rows of the same ``keys`` that
+    come earlier in ``order`` (null for the first).
+
+    One key may hold a large share of the rows, so this is not one window
+    over the key: ``bucket`` (non-decreasing along ``order``) cuts each key
+    into bounded pieces, each piece's running maximum is a window of its
+    own, and the maxima of all earlier pieces come from a small table with
+    one row per piece, joined back on the piece.  Rows tied on ``order`` may
+    or may not see each other.
+    """
+    piece = [*keys, "_piece"]
+    with_piece = df.withColumn("_piece", bucket)
+    inside = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    with_inside = with_piece.withColumn("_inside", F.max(value).over(inside))
+    per_piece = with_piece.groupBy(*piece).agg(F.max(value).alias("_piece_max"))
+    earlier = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_piece.select(*piece, F.max("_piece_max").over(earlier).alias("_before"))
+    joined = with_inside.join(before, piece, "left")
+    return joined.withColumn(out, F.greatest("_inside", "_before")).drop("_piece", "_inside", "_before")
+
+
 def late_records(envelope: DataFrame, bucket: int = LATE_BUCKET) -> DataFrame:
     """Records whose time is earlier than a record before them in their partition.
 
     ``high_water`` is the latest timestamp among records at smaller offsets of
     the same topic partition; a record is late when its own timestamp is
-    earlier, by ``late_by_seconds``.  One topic partition may hold a large
-    share of the data, so the running maximum is not one window over the
-    partition: offsets are cut into buckets, each bucket's running maximum is
-    a bounded window, and the maxima of all earlier buckets come from a
-    small per-bucket table (one row per bucket) joined back on the bucket key.
+    earlier, by ``late_by_seconds``.  The running maximum is cut into buckets
+    of ``bucket`` offsets (see :func:`max_before`), so a partition holding a
+    large share of the data never becomes one window.
     """
-    keyed = envelope.select(*PARTITION_KEY, "offset", "timestamp", F.floor(F.col("offset") / bucket).alias("_bucket"))
-    key = [*PARTITION_KEY, "_bucket"]
-    inside = Window.partitionBy(*key).orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    with_inside = keyed.withColumn("_inside", F.max("timestamp").over(inside))
-    per_bucket = keyed.groupBy(*key).agg(F.max("timestamp").alias("_bucket_max"))
-    earlier = Window.partitionBy(*PARTITION_KEY).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_bucket.select(*key, F.max("_bucket_max").over(earlier).alias("_before"))
-    joined = with_inside.join(before, key, "left")
-    high = F.greatest(F.col("_inside"), F.col("_before"))
-    late = joined.select(*PARTITION_KEY, "offset", "timestamp", high.alias("high_water")).where(
-        F.col("timestamp") < F.col("high_water")
+    records = envelope.select(*PARTITION_KEY, "offset", "timestamp")
+    marked = max_before(
+        records, PARTITION_KEY, ["offset"], "timestamp", F.floor(F.col("offset") / bucket), "high_water"
     )
-    return late.select(
-        "*",
-        (F.unix_micros("high_water") - F.unix_micros("timestamp")).cast("double").alias("late_by_seconds"),
-    ).withColumn("late_by_seconds", F.col("late_by_seconds") / 1e6)
+    late = marked.where(F.col("timestamp") < F.col("high_water"))
+    lateness = (F.unix_micros("high_water") - F.unix_micros("timestamp")) / 1e6
+    return late.select(*PARTITION_KEY, "offset", "timestamp", "high_water", lateness.alias("late_by_seconds"))
+
+
+# Seconds per time bucket when a group's commits are compared with earlier ones.
+REWIND_BUCKET_SECONDS = 3600
+
+
+def commit_rewinds(commits: DataFrame, bucket_seconds: int = REWIND_BUCKET_SECONDS) -> DataFrame:
+    """Commits whose offset is below an earlier commit of the same group and
+    topic partition: the consumer moved back and will read records again.
+
+    Commits are ordered by time, then offset; ``previous_max`` is the highest
+    offset committed before, and ``rewound_by`` how far below it this commit
+    lies.  Repeated commit rows count once.
+    """
+    key = ["group_id", *PARTITION_KEY]
+    distinct = commits.select(*key, "committed_offset", "committed_at").dropDuplicates()
+    bucket = F.floor(F.unix_micros("committed_at") / (bucket_seconds * 1_000_000))
+    marked = max_before(distinct, key, ["committed_at", "committed_offset"], "committed_offset", bucket, "previous_max")
+    rewinds = marked.where(F.col("committed_offset") < F.col("previous_max"))
+    return rewinds.withColumn("rewound_by", F.col("previous_max") - F.col("committed_offset"))
 
 
 def offset_gaps(envelope: DataFrame) -> DataFrame:

@@ -202,3 +202,8 @@ def lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each commit with the raw log's end as of the commit time, and the lag then."""
     commits = load_table(spark, data_dir, GROUP_OFFSETS_TABLE)
     return audit.lag_history(commits, load_table(spark, data_dir, RAW_MESSAGES))
+
+
+def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits that moved a group's position back below an earlier commit."""
+    return audit.commit_rewinds(load_table(spark, data_dir, GROUP_OFFSETS_TABLE))

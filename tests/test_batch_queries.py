@@ -262,3 +262,24 @@ def test_lag_history(spark, data_dir):
         got = audit.lag_history(commits, env, bucket_seconds=seconds).collect()
         assert len(got) == len(want)
         assert {(*r[:4], r[4].replace(tzinfo=None), r[5], r[6]) for r in got} == want
+
+
+def test_commit_rewinds(spark, data_dir):
+    from msgflow.operators import audit
+
+    rows_ = {(c["group_id"], c["topic"], c["partition"], c["committed_offset"], c["committed_at"]) for c in M.table(data_dir, "group_offsets")}
+    by_key = {}
+    for g, t, p, off, at in rows_:
+        by_key.setdefault((g, t, p), []).append((at, off))
+    want = set()
+    for (g, t, p), cs in by_key.items():
+        cs.sort()
+        for i, (at, off) in enumerate(cs):
+            earlier = [o for a, o in cs[:i]]
+            if earlier and off < max(earlier):
+                want.add((g, t, p, off, at.replace(tzinfo=None), max(earlier), max(earlier) - off))
+    commits = spark.read.parquet(f"{data_dir}/group_offsets.parquet")
+    for seconds in (audit.REWIND_BUCKET_SECONDS, 60, 86400 * 30):
+        got = audit.commit_rewinds(commits, bucket_seconds=seconds).collect()
+        assert {(r.group_id, r.topic, r.partition, r.committed_offset, r.committed_at.replace(tzinfo=None), r.previous_max, r.rewound_by) for r in got} == want
+    assert want
