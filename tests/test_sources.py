@@ -66,3 +66,29 @@ def test_kafka_starting_offsets():
     import json
 
     assert json.loads(spec) == {"t": {"0": 5, "1": 0}, "u": {"3": 12}}
+
+
+class Recorder:
+    """Stands in for a DataFrameReader/Writer (made up for the test) and
+    records the format and options it is given."""
+
+    def __init__(self):
+        self.fmt = None
+        self.opts = {}
+
+    def format(self, fmt):
+        self.fmt = fmt
+        return self
+
+    def option(self, key, value):
+        self.opts[key] = value
+        return self
+
+
+def test_kafka_source_options():
+    from msgflow.sources.topics import Topic, _kafka_reader
+
+    topic = Topic("my-topic", servers="broker:9092", options={"minPartitions": "64"})
+    rec = _kafka_reader(Recorder(), topic)
+    assert rec.fmt == "kafka"
+    assert rec.opts == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "my-topic", "minPartitions": "64"}
