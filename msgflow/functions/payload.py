@@ -25,18 +25,18 @@ from pyspark.sql import types as T
 # Strict JSON: Spark's reader allows single quotes and NaN/Infinity by default.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_CORRUPT = "_corrupt_record"
+CORRUPT = "_corrupt_record"
 
 # An object with no brackets or braces inside it: once Spark's JSON reader has
 # accepted such a text, nothing can follow the closing brace.
-_FLAT_OBJECT = r"^[ \t\n\r]*\{[^{}\[\]]*\}[ \t\n\r]*$"
-_STARTS_OBJECT = r"^[ \t\n\r]*\{"
+FLAT_OBJECT = r"^[ \t\n\r]*\{[^{}\[\]]*\}[ \t\n\r]*$"
+STARTS_OBJECT = r"^[ \t\n\r]*\{"
 
 # The usual producer shape, {"message_id": N} with at most 18 digits so that
 # N always fits in 64 bits.  Rows in this shape skip the JSON reader.
 CANONICAL_ID = r'^\{"message_id": ?(-?(?:0|[1-9][0-9]{0,17}))\}$'
 
-_INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def decode_utf8(value: Column) -> Column:
@@ -52,7 +52,7 @@ def _wrapped_array(text: Column, sentinel: str) -> Column:
     )
 
 
-def _single_value_slow(text: Column) -> Column:
+def is_one_json_value(text: Column) -> Column:
     """True when ``text`` is exactly one strict JSON value.
 
     The text is parsed as the first element of ``[text,0]`` and of
@@ -73,9 +73,9 @@ def _single_value_slow(text: Column) -> Column:
     )
 
 
-def _member_schema(names: list[str]) -> T.StructType:
+def member_schema(names: list[str]) -> T.StructType:
     fields = [T.StructField(n, T.VariantType(), True) for n in names]
-    fields.append(T.StructField(_CORRUPT, T.StringType(), True))
+    fields.append(T.StructField(CORRUPT, T.StringType(), True))
     return T.StructType(fields)
 
 
@@ -88,9 +88,9 @@ def parse_object(text: Column, names: list[str]) -> Column:
     their JSON type can be checked exactly; they are meaningful only where
     ``ok`` holds, which :func:`member` applies.
     """
-    parsed = F.from_json(text, _member_schema(names), JSON_OPTIONS)
-    read_ok = parsed.isNotNull() & parsed[_CORRUPT].isNull()
-    ok = read_ok & (text.rlike(_FLAT_OBJECT) | _single_value_slow(text))
+    parsed = F.from_json(text, member_schema(names), JSON_OPTIONS)
+    read_ok = parsed.isNotNull() & parsed[CORRUPT].isNull()
+    ok = read_ok & (text.rlike(FLAT_OBJECT) | is_one_json_value(text))
     fields = [parsed[n].alias(n) for n in names]
     return F.struct(F.coalesce(ok, F.lit(False)).alias("ok"), *fields)
 
@@ -109,7 +109,7 @@ def as_integer(member: Column, bits: int = 64) -> Column:
     """An integer literal member within the signed ``bits`` range, else null."""
     target = "bigint" if bits == 64 else "int"
     return F.when(
-        variant_type(member).isin(*_INTEGER_TYPES),
+        variant_type(member).isin(*INTEGER_TYPES),
         F.try_variant_get(member, "$", target),
     )
 
@@ -143,7 +143,7 @@ def member_text(text: Column, name: str) -> Column:
     text that is not exactly one JSON object give null.
     """
     ok = parse_object(text, [])["ok"]
-    return F.when(ok & text.rlike(_STARTS_OBJECT), F.get_json_object(text, f"$.{name}"))
+    return F.when(ok & text.rlike(STARTS_OBJECT), F.get_json_object(text, f"$.{name}"))
 
 
 def read_flag(flag_text: Column) -> Column:

@@ -21,13 +21,13 @@ def payload_status(value: Column) -> Column:
     raw = value.cast("string")
     text = P.decode_utf8(value)
     canonical = F.regexp_extract(text, P.CANONICAL_ID, 1) != ""
-    parsed = F.from_json(text, P._member_schema(["message_id"]), P.JSON_OPTIONS)
-    read_ok = parsed.isNotNull() & parsed[P._CORRUPT].isNull()
-    flat = text.rlike(P._FLAT_OBJECT)
-    is_object = text.rlike(P._STARTS_OBJECT)
+    parsed = F.from_json(text, P.member_schema(["message_id"]), P.JSON_OPTIONS)
+    read_ok = parsed.isNotNull() & parsed[P.CORRUPT].isNull()
+    flat = text.rlike(P.FLAT_OBJECT)
+    is_object = text.rlike(P.STARTS_OBJECT)
     # A flat object is valid exactly when the reader accepts it; anything else
     # (arrays, scalars, nested objects) goes through the exact check.
-    valid = F.when(flat, read_ok).otherwise(P._single_value_slow(text))
+    valid = F.when(flat, read_ok).otherwise(P.is_one_json_value(text))
     member = parsed["message_id"]
     kind = P.variant_type(member)
     return (
@@ -40,7 +40,7 @@ def payload_status(value: Column) -> Column:
         # that cannot be read as a value at all (an object with repeated keys).
         .when(~F.coalesce(read_ok, F.lit(False)), "bad_message_id")
         .when(member.isNull() | (kind == "VOID"), "no_message_id")
-        .when(~kind.isin(*P._INTEGER_TYPES) | F.try_variant_get(member, "$", "bigint").isNull(), "bad_message_id")
+        .when(~kind.isin(*P.INTEGER_TYPES) | F.try_variant_get(member, "$", "bigint").isNull(), "bad_message_id")
         .otherwise("ok")
     )
 
