@@ -140,7 +140,9 @@ def member_text(text: Column, name: str) -> Column:
     Strings give their content with escapes resolved, true/false and integers
     their literal text (fractions as Spark's JSON reader renders them),
     objects and arrays their compact JSON; a missing member, JSON null, or a
-    text that is not exactly one JSON object give null.
+    text that is not exactly one JSON object give null.  One limit: when the
+    member is repeated and its first occurrence is JSON null, the first
+    non-null occurrence is returned.
     """
     ok = parse_object(text, [])["ok"]
     return F.when(ok & text.rlike(STARTS_OBJECT), F.get_json_object(text, f"$.{name}"))

@@ -235,3 +235,37 @@ def test_message_id_property(spark, texts):
     assert got == {i: M.message_id(t.encode()) for i, t in enumerate(texts)}
     status = dict(df.select("i", validation.payload_status(F.col("value"))).collect())
     assert status == {i: M.status(t.encode()) for i, t in enumerate(texts)}
+
+
+_MEMBER = st.sampled_from(["message_id", "is_even", "next_message_id", "IS_EVEN", "x"])
+_VALUE = st.one_of(
+    st.none(),
+    st.booleans(),
+    st.integers(min_value=-(2**66), max_value=2**66),
+    st.sampled_from(["true", " TRUE ", "yes", "0", "maybe", "t"]),
+    st.floats(allow_nan=False, allow_infinity=False).filter(lambda f: f != int(f)),
+    st.lists(st.integers(), max_size=2),
+)
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(st.tuples(_MEMBER, _VALUE), max_size=4), min_size=1, max_size=20))
+def test_enriched_readers_property(spark, objects):
+    texts = ["{" + ", ".join(json.dumps(k) + ": " + json.dumps(v) for k, v in members) + "}" for members in objects]
+    df = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "i int, value binary")
+    text = P.decode_utf8(F.col("value"))
+    for bits in (64, 32):
+        got = {r[0]: tuple(r[1:]) for r in df.select("i", *D.enriched_members(text, bits)).collect()}
+        assert got == {i: M.declared(t.encode(), bits) for i, t in enumerate(texts)}
+    flags = dict(df.select("i", counts.is_even_text(text)).collect())
+    for i, t in enumerate(texts):
+        want = M.is_even_text(t.encode())
+        if want is not None and isinstance(json.loads(want) if want[:1] in "-0123456789" else None, float):
+            continue  # fractions are rendered by Spark's reader, not kept literally
+        firsts = [v for k, v in objects[i] if k == "is_even"]
+        if firsts and firsts[0] is None and any(v is not None for v in firsts[1:]):
+            # Known limit: when the first of repeated is_even members is JSON
+            # null, the text reader returns the first non-null one instead.
+            assert flags[i] == M.is_even_text(json.dumps({"is_even": next(v for v in firsts if v is not None)}).encode())
+            continue
+        assert flags[i] == want
