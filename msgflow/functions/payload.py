@@ -148,11 +148,17 @@ def member_text(text: Column, name: str) -> Column:
     return F.when(ok & text.rlike(STARTS_OBJECT), F.get_json_object(text, f"$.{name}"))
 
 
+# White space trimmed from text flags: the Unicode White_Space characters
+# (no-break and other wide spaces included) and the ASCII separators 0x1C-0x1F
+# that Spark's own string-to-boolean cast also trims.
+FLAG_SPACE = r"[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
+
+
 def read_flag(flag_text: Column) -> Column:
     """Read a text flag as a boolean: true/t/yes/y/1 and false/f/no/n/0, in
-    any case and trimmed of ASCII white space (as Spark's string-to-boolean
-    cast does; a no-break space is not trimmed); anything else gives null."""
-    return flag_text.try_cast("boolean")
+    any case and trimmed of white space; anything else gives null."""
+    trimmed = F.regexp_replace(flag_text, f"^{FLAG_SPACE}+|{FLAG_SPACE}+$", "")
+    return trimmed.try_cast("boolean")
 
 
 def parity_flag(mid: Column) -> Column:

@@ -16,8 +16,6 @@ import pyarrow.parquet as pq
 INVALID = object()
 INT64 = (-(2**63), 2**63 - 1)
 INT32 = (-(2**31), 2**31 - 1)
-# What Spark's string-to-boolean cast trims: ASCII white space only.
-FLAG_TRIM = " \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f"
 TRUE_WORDS = {"true", "t", "yes", "y", "1"}
 FALSE_WORDS = {"false", "f", "no", "n", "0"}
 
@@ -133,7 +131,8 @@ def is_even_text(value):
 def read_flag(text):
     if text is None:
         return None
-    t = text.strip(FLAG_TRIM).lower()
+    # Python's str.strip() trims exactly the white space the flag reader trims.
+    t = text.strip().lower()
     return True if t in TRUE_WORDS else False if t in FALSE_WORDS else None
 
 

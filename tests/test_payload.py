@@ -269,3 +269,11 @@ def test_enriched_readers_property(spark, objects):
             assert flags[i] == M.is_even_text(json.dumps({"is_even": next(v for v in firsts if v is not None)}).encode())
             continue
         assert flags[i] == want
+
+
+def test_read_flag_trims_white_space(spark):
+    texts = ["true", " TRUE ", "true\u00a0", "\u3000yes ", "\tno\n", "0", "1", "maybe", "tr ue", "\u200btrue", "", None, "y\x1f", "F"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = dict(df.select("i", P.read_flag(F.col("t"))).collect())
+    assert got == {i: M.read_flag(t) for i, t in enumerate(texts)}
+    assert got[2] is True and got[3] is True and got[9] is None
