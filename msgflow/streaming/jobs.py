@@ -168,7 +168,7 @@ def start_enrich_from_commits(
     commit: BatchHook,
     trigger: dict = ENRICH_TRIGGER,
     max_per_trigger: int | None = None,
-    broadcast_rows: int = 1_000_000,
+    broadcast_rows: int = 200_000,
 ) -> StreamingQuery:
     """Enrichment that starts each partition at a consumer group's position.
 

@@ -42,9 +42,10 @@ DERIVED_SCHEMA = T.StructType(
 )
 COUNTS_SCHEMA = "even_counter bigint, odd_counter bigint"
 
-# The largest start-position table broadcast to the stream; beyond it the
-# stream is joined with a shuffle instead.
-BROADCAST_START_ROWS = 1_000_000
+# The largest start-position table broadcast to the stream (about 10 MB, in
+# line with Spark's own broadcast threshold); beyond it the stream is joined
+# with a shuffle instead.
+BROADCAST_START_ROWS = 200_000
 
 # A bounded run over a large backlog still works in micro-batches of at most
 # this many files, so what each batch persists stays bounded.
