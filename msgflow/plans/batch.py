@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from msgflow.functions import payload as P
 from msgflow.functions.registry import call_up_low, register_up_low
-from msgflow.functions.scalars import alternate_case, keyed_bucket, last_digit_factorial, random_bucket
+from msgflow.functions import scalars as S
 from msgflow.operators import audit, counts, dedupe, offsets, validation
 from msgflow.plans import derive as D
 from msgflow.plans import enrich as E
@@ -56,24 +56,24 @@ def _with_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def mod_ten_factorial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Factorial of each raw message id's last digit."""
     ids = _with_id(spark, data_dir)
-    return ids.select(*ENVELOPE_KEY, "message_id", last_digit_factorial(F.col("message_id")).alias("mod_ten_fact"))
+    return ids.select(*ENVELOPE_KEY, "message_id", S.last_digit_factorial(F.col("message_id")).alias("mod_ten_fact"))
 
 
-def random_bucket_job(spark: SparkSession, data_dir: str, seed: int | None = None) -> DataFrame:
+def random_bucket(spark: SparkSession, data_dir: str, seed: int | None = None) -> DataFrame:
     """A random bucket 0..99 on every raw record."""
-    return load_table(spark, data_dir, RAW_MESSAGES).select(*ENVELOPE_KEY, random_bucket(seed).alias("rand_value"))
+    return load_table(spark, data_dir, RAW_MESSAGES).select(*ENVELOPE_KEY, S.random_bucket(seed).alias("rand_value"))
 
 
-def keyed_bucket_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyed_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """A bucket 0..99 from the MD5 of each raw message id; stable across replays."""
     ids = _with_id(spark, data_dir)
-    return ids.select(*ENVELOPE_KEY, "message_id", keyed_bucket(F.col("message_id")).alias("bucket"))
+    return ids.select(*ENVELOPE_KEY, "message_id", S.keyed_bucket(F.col("message_id")).alias("bucket"))
 
 
-def alternate_case_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def alternate_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alternating upper and lower case of every text row."""
     rows = load_table(spark, data_dir, TEXT_ROWS)
-    return rows.select("row_id", alternate_case(F.col("my_col")).alias("alt"))
+    return rows.select("row_id", S.alternate_case(F.col("my_col")).alias("alt"))
 
 
 def alternate_case_by_name(spark: SparkSession, data_dir: str) -> DataFrame:

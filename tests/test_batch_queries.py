@@ -33,23 +33,23 @@ def test_keyed_bucket(spark, data_dir):
     for r in raw:
         mid = M.message_id(r["value"])
         want[(r["topic"], r["partition"], r["offset"], mid, M.keyed_bucket(mid))] += 1
-    assert Counter(rows(B.keyed_bucket_job(spark, data_dir))) == want
+    assert Counter(rows(B.keyed_bucket(spark, data_dir))) == want
 
 
 def test_random_bucket_laws(spark, data_dir):
     raw = M.table(data_dir, "raw_messages", ["topic", "partition", "offset"])
-    got = rows(B.random_bucket_job(spark, data_dir, seed=7))
+    got = rows(B.random_bucket(spark, data_dir, seed=7))
     assert len(got) == len(raw)
     assert all(r[3] is not None and 0 <= r[3] <= 99 for r in got)
     assert Counter(r[:3] for r in got) == Counter((r["topic"], r["partition"], r["offset"]) for r in raw)
-    again = rows(B.random_bucket_job(spark, data_dir, seed=7))
+    again = rows(B.random_bucket(spark, data_dir, seed=7))
     assert sorted(got) == sorted(again)
 
 
 def test_alternate_case_both_ways(spark, data_dir):
     text = M.table(data_dir, "text_rows")
     want = {r["row_id"]: M.alternate_case(r["my_col"]) for r in text}
-    assert dict(rows(B.alternate_case_job(spark, data_dir))) == want
+    assert dict(rows(B.alternate_case(spark, data_dir))) == want
     assert dict(rows(B.alternate_case_by_name(spark, data_dir))) == want
 
 
