@@ -22,7 +22,7 @@ from msgflow.session import build_session
 from msgflow.sources import Topic
 from msgflow.streaming import control, jobs
 
-STREAM_JOBS = ["enrich", "derive", "count", "relay", "fan-out"]
+STREAM_JOBS = ["enrich", "derive", "count", "relay", "fan-out", "quarantine"]
 
 
 def batch_jobs() -> dict:
@@ -65,8 +65,11 @@ def start_stream(spark, args):
         paths = (args.sink_path or "").split(",") if args.sink_path else []
         sinks = [_topic(n, args.servers, None) for n in names] if args.servers else [_topic(None, None, p) for p in paths]
         return jobs.start_enrich(spark, source, sinks, args.checkpoint, trigger or jobs.ENRICH_TRIGGER, "earliest")
-    sink = _topic(args.sinks, args.servers, args.sink_path)
     trigger = trigger or jobs.CONTINUOUS_TRIGGER
+    if args.job == "quarantine":
+        usable = _topic(args.sinks, args.servers, args.sink_path) if (args.sinks or args.sink_path) else None
+        return jobs.start_quarantine(spark, source, args.folder, args.checkpoint, usable, trigger)
+    sink = _topic(args.sinks, args.servers, args.sink_path)
     if args.job == "derive":
         return jobs.start_derive(spark, source, sink, args.checkpoint, trigger)
     if args.job == "count":
@@ -107,7 +110,7 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--source-path", help="source folder of record files")
     s.add_argument("--sinks", help="output topic name(s), comma-separated for enrich")
     s.add_argument("--sink-path", help="output folder(s), comma-separated for enrich")
-    s.add_argument("--folder", help="Parquet folder of the fan-out")
+    s.add_argument("--folder", help="Parquet folder of the fan-out, or the quarantine folder")
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--trigger", help="processing-time interval, e.g. '10 seconds'")
     s.add_argument("--marker", help="stop once this path exists")

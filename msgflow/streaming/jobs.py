@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from msgflow.functions import payload as P
 from msgflow.functions.registry import register_up_low
 from msgflow.functions.scalars import json_value
-from msgflow.operators import counts, offsets
+from msgflow.operators import counts, offsets, validation
 from msgflow.plans import derive as D
 from msgflow.plans import enrich as E
 from msgflow.plans import inference
@@ -201,6 +201,34 @@ def start_enrich_from_commits(
     )
 
 
+def start_quarantine(
+    spark: SparkSession,
+    source: Topic,
+    quarantine_path: str,
+    checkpoint: str,
+    usable: Topic | None = None,
+    trigger: dict = CONTINUOUS_TRIGGER,
+    starting: str = "latest",
+    max_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Set unusable payloads aside as they arrive.
+
+    Each micro-batch is classified once and kept for the batch; records whose
+    status is not ``ok`` go unchanged, with their status, to
+    ``quarantine_path/batch_id=N`` (replaced if the batch is retried), and
+    the values of usable records go on to ``usable`` when it is given.
+    """
+    stream = read_topic_stream(spark, source, starting=starting, max_per_trigger=max_per_trigger)
+
+    def work(classified: DataFrame, batch_id: int) -> None:
+        bad = classified.where(F.col("status") != "ok")
+        bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+        if usable is not None:
+            write_topic(classified.where(F.col("status") == "ok").select("value"), usable, batch_id)
+
+    return _start(stream.writeStream.foreachBatch(_per_batch(work, validation.classify_payloads)), checkpoint, trigger)
+
+
 def start_derive(
     spark: SparkSession,
     source: Topic,
