@@ -167,3 +167,14 @@ def lag_history(commits: DataFrame, envelope: DataFrame, bucket_seconds: int = L
     end = (F.greatest("_inside", "_before") + 1).alias("log_end_offset")
     out = joined.select("group_id", *PARTITION_KEY, "committed_offset", "committed_at", end)
     return out.withColumn("lag", F.col("log_end_offset") - F.col("committed_offset"))
+
+
+def hourly_volume(envelope: DataFrame) -> DataFrame:
+    """Records per topic partition and hour of record time, with the offsets
+    they span, for sizing consumers.  Repeated records count each time."""
+    hour = F.date_trunc("hour", F.col("timestamp")).alias("hour")
+    return envelope.groupBy(*PARTITION_KEY, hour).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.min("offset").alias("min_offset"),
+        F.max("offset").alias("max_offset"),
+    )

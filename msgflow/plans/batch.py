@@ -207,3 +207,8 @@ def lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commits that moved a group's position back below an earlier commit."""
     return audit.commit_rewinds(load_table(spark, data_dir, GROUP_OFFSETS_TABLE))
+
+
+def hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw records per topic partition and hour."""
+    return audit.hourly_volume(load_table(spark, data_dir, RAW_MESSAGES))

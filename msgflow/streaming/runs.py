@@ -249,3 +249,20 @@ def fan_out_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     _finish(q)
     return _read_or_empty(spark, folder, "value string")
+
+
+def quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw records set aside by the streaming quarantine, with their status."""
+    work = new_work_dir(spark, "quarantine_stream")
+    q = J.start_quarantine(
+        spark,
+        _source(data_dir, RAW_MESSAGES),
+        f"{work}/quarantine",
+        f"{work}/checkpoint",
+        usable=folder_topic(f"{work}/usable"),
+        trigger=J.BACKFILL_TRIGGER,
+        starting="earliest",
+    )
+    _finish(q)
+    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int, status string"
+    return _read_or_empty(spark, f"{work}/quarantine", schema)

@@ -283,3 +283,14 @@ def test_commit_rewinds(spark, data_dir):
         got = audit.commit_rewinds(commits, bucket_seconds=seconds).collect()
         assert {(r.group_id, r.topic, r.partition, r.committed_offset, r.committed_at.replace(tzinfo=None), r.previous_max, r.rewound_by) for r in got} == want
     assert want
+
+
+def test_hourly_volume(spark, data_dir):
+    raw = M.table(data_dir, "raw_messages", ["topic", "partition", "offset", "timestamp"])
+    want = {}
+    for r in raw:
+        k = (r["topic"], r["partition"], r["timestamp"].replace(minute=0, second=0, microsecond=0, tzinfo=None))
+        n, lo, hi = want.get(k, (0, r["offset"], r["offset"]))
+        want[k] = (n + 1, min(lo, r["offset"]), max(hi, r["offset"]))
+    got = {(t, p, h.replace(tzinfo=None)): (n, lo, hi) for t, p, h, n, lo, hi in rows(B.hourly_volume(spark, data_dir))}
+    assert got == want

@@ -76,3 +76,10 @@ def test_inferred_enrichment_keeps_members(spark, folder):
     for text in got:
         obj = json.loads(text)
         assert "is_even" in obj
+
+
+def test_quarantine_stream(spark, folder):
+    raw = M.table(folder, "raw_messages")
+    want = Counter((r["topic"], r["partition"], r["offset"], M.status(r["value"])) for r in raw if M.status(r["value"]) != "ok")
+    got = Counter((r.topic, r.partition, r.offset, r.status) for r in R.quarantine_stream(spark, folder).collect())
+    assert got == want
