@@ -64,7 +64,11 @@ def _file_reader(reader, topic: Topic):
 
 
 def offsets_json(starts: dict[tuple[str, int], int]) -> str:
-    """Kafka ``startingOffsets`` JSON from {(topic, partition): offset}."""
+    """Kafka ``startingOffsets`` JSON from {(topic, partition): offset}.
+
+    Kafka requires every partition of the subscribed topics to be named; use
+    -2 for earliest and -1 for latest where no offset is known.
+    """
     out: dict[str, dict[str, int]] = {}
     for (t, p), o in starts.items():
         out.setdefault(t, {})[str(p)] = int(o)

@@ -24,7 +24,7 @@ from msgflow.operators import counts, offsets, validation
 from msgflow.plans import derive as D
 from msgflow.plans import enrich as E
 from msgflow.plans import inference
-from msgflow.sources import Topic, offsets_json, read_topic_stream, spread, write_topic
+from msgflow.sources import Topic, read_topic_stream, spread, write_topic
 
 # The enrichment cuts a micro-batch every 10 seconds.
 ENRICH_TRIGGER = {"processingTime": "10 seconds"}
@@ -174,21 +174,13 @@ def start_enrich_from_commits(
 
     ``starts`` has one row per (topic, partition) with ``start_offset``; a
     partition without a row starts at its earliest record.  ``commit`` runs
-    after both sinks hold a batch.  On Kafka the positions become the
-    query's starting offsets; on a folder the stream is filtered by them,
-    with the start table broadcast only below ``broadcast_rows`` rows.
+    after both sinks hold a batch.  The query starts at the earliest offsets
+    and drops records below each partition's start: a Kafka starting-offsets
+    specification would have to name every partition of the topic, including
+    those the group never committed.  After the first batch the query's own
+    checkpoint decides where it resumes.  The start table is broadcast only
+    below ``broadcast_rows`` rows, and joined with a shuffle beyond that.
     """
-    if source.is_kafka:
-        bounded = starts.limit(broadcast_rows + 1).collect()
-        if len(bounded) > broadcast_rows:
-            raise ValueError("too many partitions to pass as starting offsets")
-        if bounded:
-            spec = {(r["topic"], r["partition"]): r["start_offset"] for r in bounded}
-            starting = offsets_json(spec)
-        else:
-            starting = "earliest"
-        return start_enrich(spark, source, sinks, checkpoint, trigger, starting, max_per_trigger, after_sinks=commit)
-
     table = F.broadcast(starts) if starts.count() <= broadcast_rows else starts
 
     def from_starts(stream: DataFrame) -> DataFrame:
