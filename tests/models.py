@@ -78,10 +78,6 @@ def enrich(mid):
     return mid, even, nxt
 
 
-def java_rem(a, n):
-    return int(math.fmod(a, n)) if a is not None else None
-
-
 def last_digit_factorial(mid):
     if mid is None:
         return None
