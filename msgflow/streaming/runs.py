@@ -119,7 +119,8 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a sink folder; a job that never wrote a batch leaves none."""
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
     try:
-        return spark.read.parquet(path).select(*cols)
+        # The known schema also reads a sink that committed no data files.
+        return spark.read.schema(schema).parquet(path).select(*cols)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" not in str(e):
             raise
