@@ -24,7 +24,10 @@ class Topic:
 
     ``servers`` and ``name`` address a Kafka topic.  Without servers, ``path``
     is a folder of Parquet record files; ``glob`` picks files inside it (so a
-    single table file in a data folder can be streamed).
+    single table file in a data folder can be streamed).  With
+    ``fmt="text"`` the folder holds text files with one payload per line (a
+    plain dump of a topic's values): each line becomes a record value, the
+    topic is ``name``, and the other envelope columns are null.
     """
 
     name: str
@@ -32,6 +35,7 @@ class Topic:
     path: str | None = None
     glob: str | None = None
     options: dict = field(default_factory=dict)
+    fmt: str = "parquet"
 
     @property
     def is_kafka(self) -> bool:
@@ -54,8 +58,21 @@ def _kafka_reader(reader, topic: Topic):
     return r
 
 
+def _from_lines(lines: DataFrame, topic: Topic) -> DataFrame:
+    """Text lines shaped as topic records."""
+    return lines.select(
+        F.lit(None).cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.lit(topic.name).alias("topic"),
+        F.lit(None).cast("int").alias("partition"),
+        F.lit(None).cast("bigint").alias("offset"),
+        F.lit(None).cast("timestamp").alias("timestamp"),
+        F.lit(None).cast("int").alias("timestampType"),
+    )
+
+
 def _file_reader(reader, topic: Topic):
-    r = reader.schema(ENVELOPE)
+    r = reader if topic.fmt == "text" else reader.schema(ENVELOPE)
     if topic.glob:
         r = r.option("pathGlobFilter", topic.glob)
     for k, v in topic.options.items():
@@ -83,6 +100,8 @@ def read_topic(spark: SparkSession, topic: Topic, starting: str = "earliest", en
     if topic.is_kafka:
         r = _kafka_reader(spark.read, topic).option("startingOffsets", starting).option("endingOffsets", ending)
         return r.load()
+    if topic.fmt == "text":
+        return _from_lines(_file_reader(spark.read, topic).text(topic.path), topic)
     return _file_reader(spark.read, topic).parquet(topic.path)
 
 
@@ -107,6 +126,8 @@ def read_topic_stream(
     r = _file_reader(spark.readStream, topic)
     if max_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_per_trigger))
+    if topic.fmt == "text":
+        return _from_lines(r.text(topic.path), topic)
     return r.parquet(topic.path)
 
 

@@ -92,3 +92,25 @@ def test_kafka_source_options():
     rec = _kafka_reader(Recorder(), topic)
     assert rec.fmt == "kafka"
     assert rec.opts == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "my-topic", "minPartitions": "64"}
+
+
+def test_text_dump_topic(spark, scratch):
+    from collections import Counter
+
+    from msgflow.plans import enrich as E
+    from msgflow.sources import Topic
+    from msgflow.streaming import control, jobs
+
+    lines = ['{"message_id": 1}', '{"message_id": 2, "note": "x"}', "not json", '{"message_id": -3}']
+    os.makedirs(f"{scratch}/dump")
+    with open(f"{scratch}/dump/part-0.txt", "w") as f:
+        f.write("\n".join(lines) + "\n")
+    topic = Topic(name="my-topic", path=f"{scratch}/dump", fmt="text")
+    batch = read_topic(spark, topic)
+    assert batch.count() == 4 and batch.where("topic = 'my-topic'").count() == 4
+    sinks = [folder_topic(f"{scratch}/a"), folder_topic(f"{scratch}/b")]
+    q = jobs.start_enrich(spark, topic, sinks, f"{scratch}/ck", jobs.BACKFILL_TRIGGER)
+    control.wait_until(q, lambda: False)
+    got = Counter(r.value.decode() for r in spark.read.parquet(sinks[0].path).select("value").collect())
+    assert got == Counter(r.value for r in E.enrich_values(batch).collect())
+    assert got['{"message_id":2,"is_even":true,"next_message_id":3}'] == 1
