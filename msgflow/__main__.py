@@ -37,12 +37,12 @@ def batch_jobs() -> dict:
     return out
 
 
-def _topic(name: str | None, servers: str | None, path: str | None) -> Topic:
+def _topic(name: str | None, servers: str | None, path: str | None, fmt: str = "parquet") -> Topic:
     if servers:
         return Topic(name=name or "", servers=servers)
     if not path:
         raise SystemExit("give --servers with a topic name, or a folder path")
-    return Topic(name=name or path.rstrip("/").rsplit("/", 1)[-1], path=path)
+    return Topic(name=name or path.rstrip("/").rsplit("/", 1)[-1], path=path, fmt=fmt)
 
 
 def run_batch(args) -> None:
@@ -58,7 +58,7 @@ def run_batch(args) -> None:
 
 
 def start_stream(spark, args):
-    source = _topic(args.source, args.servers, args.source_path)
+    source = _topic(args.source, args.servers, args.source_path, args.source_format)
     trigger = {"processingTime": args.trigger} if args.trigger else None
     if args.job == "enrich":
         names = (args.sinks or "").split(",") if args.sinks else []
@@ -108,6 +108,7 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--servers", help="Kafka bootstrap servers")
     s.add_argument("--source", help="source topic name")
     s.add_argument("--source-path", help="source folder of record files")
+    s.add_argument("--source-format", choices=["parquet", "text"], default="parquet", help="record files, or one payload per line")
     s.add_argument("--sinks", help="output topic name(s), comma-separated for enrich")
     s.add_argument("--sink-path", help="output folder(s), comma-separated for enrich")
     s.add_argument("--folder", help="Parquet folder of the fan-out, or the quarantine folder")
