@@ -1 +1,3 @@
-"""Table operators: offsets, commits, lag, deduplication, validation, counts."""
+"""Table operators: offsets, commits and lag (``offsets``), redelivery removal
+(``dedupe``), payload validation (``validation``), parity counts (``counts``)
+and delivery audits (``audit``)."""
