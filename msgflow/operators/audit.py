@@ -172,7 +172,8 @@ def lag_history(commits: DataFrame, envelope: DataFrame, bucket_seconds: int = L
 def hourly_volume(envelope: DataFrame) -> DataFrame:
     """Records per topic partition and hour of record time, with the offsets
     they span, for sizing consumers.  Repeated records count each time."""
-    hour = F.date_trunc("hour", F.col("timestamp")).alias("hour")
+    # Whole hours of the instant, whatever the session time zone.
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("timestamp")) / 3600) * 3600).alias("hour")
     return envelope.groupBy(*PARTITION_KEY, hour).agg(
         F.count(F.lit(1)).alias("records"),
         F.min("offset").alias("min_offset"),
