@@ -41,3 +41,29 @@ def test_stream_job_stops_on_marker(spark, scratch):
     )
     assert done.returncode == 0, done.stderr[-2000:]
     assert os.path.exists(marker)
+
+
+def test_quarantine_stream_from_text_dump(spark, scratch):
+    dump = f"{scratch}/dump"
+    os.makedirs(dump)
+    with open(f"{dump}/part-0.txt", "w") as f:
+        f.write('{"message_id": 1}\nnot json\n{"message_id": "2"}\n')
+    marker = f"{scratch}/stop"
+    # The marker is made only once the first batch has run, so the run has output.
+    script = (
+        "import sys, threading, time, os\n"
+        f"sys.argv = ['msgflow', 'stream', 'quarantine', '--source-path', {dump!r}, '--source-format', 'text',\n"
+        f"            '--folder', {scratch + '/q'!r}, '--checkpoint', {scratch + '/ck'!r}, '--marker', {marker!r},\n"
+        "            '--master', 'local[2]', '--trigger', '1 second']\n"
+        "def later():\n"
+        f"    while not os.path.exists({scratch + '/q/batch_id=0/_SUCCESS'!r}):\n"
+        "        time.sleep(0.5)\n"
+        f"    open({marker!r}, 'w').close()\n"
+        "threading.Thread(target=later, daemon=True).start()\n"
+        "from msgflow.__main__ import main\n"
+        "main(sys.argv[1:])\n"
+    )
+    done = subprocess.run([sys.executable, "-c", script], cwd=ROOT, capture_output=True, text=True, timeout=300)
+    assert done.returncode == 0, done.stderr[-2000:]
+    statuses = sorted(r.status for r in spark.read.parquet(f"{scratch}/q").collect())
+    assert statuses == ["bad_message_id", "not_json"]
