@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgflow.llm import byte_bpe, language_id, quality_rules, source_mix, toxicity
+from msgflow.llm import byte_bpe, language_id, ngram_join, quality_rules, secrets, source_mix, toxicity
 from msgflow.llm import token_counts as counts
 
 
@@ -86,3 +86,16 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     text = F.col("text")
     mixed = source_mix.mix(documents(spark, data_dir), source_mix.word_count(text), source_mix.cleanness(text))
     return mixed.withColumnRenamed("id", "doc_id")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return ngram_join.link_documents(documents(spark, data_dir))
+
+
+def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every credential found: the document, the number of the word that holds
+    it, the value and the share of trees that call it a secret."""
+    docs = documents(spark, data_dir)
+    found = secrets.with_secrets(docs.select("doc_id", "text"), secrets.learn(docs))
+    return found.select("doc_id", F.explode("secrets").alias("s")).select("doc_id", "s.word", "s.value", "s.score")
