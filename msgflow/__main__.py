@@ -45,6 +45,11 @@ def _topic(name: str | None, servers: str | None, path: str | None, fmt: str = "
     return Topic(name=name or path.rstrip("/").rsplit("/", 1)[-1], path=path, fmt=fmt)
 
 
+def _sink(args) -> Topic:
+    """A topic named by --sinks, else the folder --sink-path, whatever the source."""
+    return _topic(args.sinks, args.servers if args.sinks else None, args.sink_path)
+
+
 def run_batch(args) -> None:
     jobs_by_name = batch_jobs()
     if args.job not in jobs_by_name:
@@ -63,13 +68,17 @@ def start_stream(spark, args):
     if args.job == "enrich":
         names = (args.sinks or "").split(",") if args.sinks else []
         paths = (args.sink_path or "").split(",") if args.sink_path else []
-        sinks = [_topic(n, args.servers, None) for n in names] if args.servers else [_topic(None, None, p) for p in paths]
+        if not names and not paths:
+            raise SystemExit("enrich needs --sinks or --sink-path")
+        sinks = [_topic(n, args.servers, None) for n in names] + [_topic(None, None, p) for p in paths]
         return jobs.start_enrich(spark, source, sinks, args.checkpoint, trigger or jobs.ENRICH_TRIGGER, "earliest")
     trigger = trigger or jobs.CONTINUOUS_TRIGGER
     if args.job == "quarantine":
-        usable = _topic(args.sinks, args.servers, args.sink_path) if (args.sinks or args.sink_path) else None
+        if not args.folder:
+            raise SystemExit("quarantine needs --folder")
+        usable = _sink(args) if (args.sinks or args.sink_path) else None
         return jobs.start_quarantine(spark, source, args.folder, args.checkpoint, usable, trigger)
-    sink = _topic(args.sinks, args.servers, args.sink_path)
+    sink = _sink(args)
     if args.job == "derive":
         return jobs.start_derive(spark, source, sink, args.checkpoint, trigger)
     if args.job == "count":

@@ -29,12 +29,12 @@ CORRUPT = "_corrupt_record"
 
 # An object with no brackets or braces inside it: once Spark's JSON reader has
 # accepted such a text, nothing can follow the closing brace.
-FLAT_OBJECT = r"^[ \t\n\r]*\{[^{}\[\]]*\}[ \t\n\r]*$"
+FLAT_OBJECT = r"^[ \t\n\r]*\{[^{}\[\]]*\}[ \t\n\r]*\z"
 STARTS_OBJECT = r"^[ \t\n\r]*\{"
 
 # The usual producer shape, {"message_id": N} with at most 18 digits so that
 # N always fits in 64 bits.  Rows in this shape skip the JSON reader.
-CANONICAL_ID = r'^\{"message_id": ?(-?(?:0|[1-9][0-9]{0,17}))\}$'
+CANONICAL_ID = r'^\{"message_id": ?(-?(?:0|[1-9][0-9]{0,17}))\}\z'
 
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
@@ -138,14 +138,16 @@ def member_text(text: Column, name: str) -> Column:
     """A top-level member of a one-object JSON text, as text, first occurrence.
 
     Strings give their content with escapes resolved, true/false and integers
-    their literal text (fractions as Spark's JSON reader renders them),
-    objects and arrays their compact JSON; a missing member, JSON null, or a
-    text that is not exactly one JSON object give null.  One limit: when the
-    member is repeated and its first occurrence is JSON null, the first
-    non-null occurrence is returned.
+    their literal text, objects and arrays their compact JSON; a missing
+    member, JSON null, or a text that is not exactly one JSON object give null.
     """
     ok = parse_object(text, [])["ok"]
-    return F.when(ok & text.rlike(STARTS_OBJECT), F.get_json_object(text, f"$.{name}"))
+    # A map keeps repeated members in order and is looked up from the front.
+    read = F.from_json(text, "map<string,string>", JSON_OPTIONS)[name]
+    # The reader renders fractions anew, so a number is taken from the text.
+    number = F.regexp_extract(text, rf'[{{,]\s*"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    is_same = number.try_cast("double") == read.try_cast("double")
+    return F.when(ok & text.rlike(STARTS_OBJECT), F.when(is_same, number).otherwise(read))
 
 
 # White space trimmed from text flags: the Unicode White_Space characters
@@ -157,8 +159,8 @@ FLAG_SPACE = r"[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u2
 def read_flag(flag_text: Column) -> Column:
     """Read a text flag as a boolean: true/t/yes/y/1 and false/f/no/n/0, in
     any case and trimmed of white space; anything else gives null."""
-    trimmed = F.regexp_replace(flag_text, f"^{FLAG_SPACE}+|{FLAG_SPACE}+$", "")
-    return trimmed.try_cast("boolean")
+    word = F.lower(F.regexp_replace(flag_text, rf"^{FLAG_SPACE}+|{FLAG_SPACE}+\z", ""))
+    return F.when(word.isin("true", "t", "yes", "y", "1"), True).when(word.isin("false", "f", "no", "n", "0"), False)
 
 
 def parity_flag(mid: Column) -> Column:

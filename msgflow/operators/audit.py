@@ -143,11 +143,9 @@ def lag_history(commits: DataFrame, envelope: DataFrame, bucket_seconds: int = L
     """
     micros = bucket_seconds * 1_000_000
     key = [*PARTITION_KEY, "_bucket"]
-    recs = envelope.select(
-        *PARTITION_KEY,
-        F.col("timestamp").alias("_at"),
-        F.col("offset").alias("_record_offset"),
-        F.lit(0).alias("_kind"),
+    # One row per time stamp is enough: the largest offset it carries.
+    recs = envelope.groupBy(*PARTITION_KEY, F.col("timestamp").alias("_at")).agg(
+        F.max("offset").alias("_record_offset"), F.lit(0).alias("_kind")
     )
     cmts = commits.select("group_id", *PARTITION_KEY, "committed_offset", "committed_at").dropDuplicates()
     cmt_rows = cmts.select(

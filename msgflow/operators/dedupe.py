@@ -19,9 +19,9 @@ def dedupe_redeliveries(envelope: DataFrame) -> DataFrame:
 
     Copies of one delivery are equal in every column, so any copy is the
     right one.  Records at different offsets stay even with equal payloads:
-    this is exactly-once delivery, not deduplication by message id.  Copies
-    are dropped map-side first; each key has only a few copies, so the
-    shuffle on the record key has no hot key.  On a stream, pair this with a
+    this is exactly-once delivery, not deduplication by message id.  Records
+    are dealt out by key before copies are dropped, so payloads are sorted
+    once; each key has only a few copies, so there is no hot key.  On a stream, pair this with a
     watermark to bound the state.
     """
-    return envelope.dropDuplicates(RECORD_KEY)
+    return envelope.repartition(*RECORD_KEY).dropDuplicates(RECORD_KEY)

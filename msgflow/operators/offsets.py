@@ -114,3 +114,10 @@ def commit_rows(batch: DataFrame, group_id: str, committed_at=None) -> DataFrame
         at.alias("committed_at"),
         F.lit(None).cast("string").alias("metadata"),
     )
+
+
+def not_before(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Commit rows raised to the position their group already holds."""
+    held = latest_commits(earlier).select(*COMMIT_KEY, F.col("committed_offset").alias("_held"))
+    joined = rows.join(held, COMMIT_KEY, "left")
+    return joined.withColumn("committed_offset", F.greatest("committed_offset", "_held")).select(rows.columns)

@@ -137,10 +137,19 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_validation(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Status of every raw payload; unusable records are written aside."""
+    """Status of every raw payload; unusable records are written aside.
+
+    Payloads are classified once, into a work folder that keeps whole records
+    only where they are unusable; the quarantine and the result come from it.
+    """
+    work = new_work_dir(spark, "payload_validation")
     classified = validation.classify_payloads(_raw(spark, data_dir))
-    validation.write_quarantine(classified, quarantine_dir or new_work_dir(spark, "payload_validation") + "/quarantine")
-    return classified.select(*ENVELOPE_KEY, "status")
+    rest = [c for c in classified.columns if c not in (*ENVELOPE_KEY, "status")]
+    bad = F.col("status") != "ok"
+    classified.select(*ENVELOPE_KEY, "status", *[F.when(bad, F.col(c)).alias(c) for c in rest]).write.parquet(f"{work}/classified")
+    once = spark.read.schema(classified.schema).parquet(f"{work}/classified")
+    validation.write_quarantine(once, quarantine_dir or f"{work}/quarantine")
+    return once.select(*ENVELOPE_KEY, "status")
 
 
 def dedupe_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from msgflow.functions.scalars import alternate_case, keyed_bucket, last_digit_f
 DERIVED_COLUMNS = ["message_id", "is_even", "next_message_id", "rand_value", "mod_ten_fact", "ind_even_up_low"]
 
 # The usual enriched shape; its members are read by splitting the text.
-_CANONICAL = r'^\{"message_id":-?(?:0|[1-9][0-9]*),"is_even":(?:true|false),"next_message_id":-?(?:0|[1-9][0-9]*)\}$'
+_CANONICAL = r'^\{"message_id":-?(?:0|[1-9][0-9]*),"is_even":(?:true|false),"next_message_id":-?(?:0|[1-9][0-9]*)\}\z'
 
 
 def enriched_members(text: Column, bits: int = 64) -> list[Column]:

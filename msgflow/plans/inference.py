@@ -16,6 +16,7 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from msgflow.functions.payload import CANONICAL_ID, JSON_OPTIONS
 
@@ -62,4 +63,25 @@ def parse_inferred(table: DataFrame, texts: Column, ddl: str, keep: list[str]) -
     are not one object) are kept whole in ``_corrupt_record``."""
     opts = dict(JSON_OPTIONS, columnNameOfCorruptRecord=CORRUPT)
     parsed = table.select(*keep, F.from_json(texts, with_corrupt_column(ddl), opts).alias("_parsed"))
-    return parsed.select(*keep, "_parsed.*")
+    flat = parsed.select(*keep, "_parsed.*")
+    return flat.toDF(*unique_names(flat.columns))
+
+
+def unique_names(names: list[str]) -> list[str]:
+    """Number the names that repeat an earlier one in any letter case, so that
+    the columns can be written: message_id, Message_ID_2."""
+    used: set[str] = set()
+    out = []
+    for name in names:
+        unique, n = name, 1
+        while unique.lower() in used:
+            n += 1
+            unique = f"{name}_{n}"
+        used.add(unique.lower())
+        out.append(unique)
+    return out
+
+
+def struct_type(table: DataFrame, ddl: str) -> T.StructType:
+    """The type that an inferred schema string stands for."""
+    return table.select(F.from_json(F.lit("{}"), ddl).alias("r")).schema["r"].dataType

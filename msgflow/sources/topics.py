@@ -23,8 +23,7 @@ class Topic:
     """Where a topic lives.
 
     ``servers`` and ``name`` address a Kafka topic.  Without servers, ``path``
-    is a folder of Parquet record files; ``glob`` picks files inside it (so a
-    single table file in a data folder can be streamed).  With
+    is a folder of Parquet record files, or a path pattern.  With
     ``fmt="text"`` the folder holds text files with one payload per line (a
     plain dump of a topic's values): each line becomes a record value, the
     topic is ``name``, and the other envelope columns are null.
@@ -33,7 +32,6 @@ class Topic:
     name: str
     servers: str | None = None
     path: str | None = None
-    glob: str | None = None
     options: dict = field(default_factory=dict)
     fmt: str = "parquet"
 
@@ -43,8 +41,12 @@ class Topic:
 
 
 def table_topic(data_dir: str, table: str) -> Topic:
-    """A topic export stored as ``<data_dir>/<table>.parquet``."""
-    return Topic(name=table, path=data_dir.rstrip("/"), glob=f"{table}.parquet")
+    """A topic export stored as ``<data_dir>/<table>.parquet``, one file or a folder.
+
+    The path is written as a pattern because a stream takes a single file only
+    through one.
+    """
+    return Topic(name=table, path=f"{data_dir.rstrip('/')}/{table}.parque[t]")
 
 
 def folder_topic(path: str, name: str | None = None) -> Topic:
@@ -73,8 +75,6 @@ def _from_lines(lines: DataFrame, topic: Topic) -> DataFrame:
 
 def _file_reader(reader, topic: Topic):
     r = reader if topic.fmt == "text" else reader.schema(ENVELOPE)
-    if topic.glob:
-        r = r.option("pathGlobFilter", topic.glob)
     for k, v in topic.options.items():
         r = r.option(k, v)
     return r

@@ -15,6 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from msgflow.functions import payload as P
@@ -49,24 +50,24 @@ def _per_batch(
 ) -> Callable[[DataFrame, int], None]:
     """Skip empty batches, and compute each batch's output only once.
 
-    ``shape`` turns the batch into what every sink receives; that result is
-    kept for the duration of the batch, so the source is read and the
+    ``shape`` turns the batch into what every sink receives.  The batch and
+    that result are kept while the batch lasts, so the source is read and the
     transform runs once however many sinks follow.  A batch with fewer input
     partitions than cores (one small file, or a topic with few partitions)
     is spread over the cores first.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        kept = spread(batch)
-        if shape is not None:
-            kept = shape(kept)
-        kept.persist()
+        kept = [spread(batch).persist()]
         try:
-            work(kept, batch_id)
+            if kept[0].isEmpty():
+                return
+            if shape is not None:
+                kept.append(shape(kept[0]).persist())
+            work(kept[-1], batch_id)
         finally:
-            kept.unpersist()
+            for frame in reversed(kept):
+                frame.unpersist()
 
     return handle
 
@@ -141,22 +142,26 @@ def start_enrich_inferred(
     """
     stream = read_topic_stream(spark, source, starting=starting, max_per_trigger=max_per_trigger)
 
-    def work(batch: DataFrame, batch_id: int) -> None:
+    def enrich(batch: DataFrame) -> DataFrame:
         text = P.decode_utf8(F.col("value"))
-        ddl = inference.infer_schema(text, batch)
+        ddl = inference.with_corrupt_column(inference.infer_schema(text, batch))
         opts = dict(P.JSON_OPTIONS, columnNameOfCorruptRecord=inference.CORRUPT)
         mid = P.message_id(text)
-        # Fields are added by position, so members that differ only in case
-        # (message_id and Message_ID) stay apart.
-        schema = inference.with_corrupt_column(ddl)
+        added = F.struct(P.parity_flag(mid).alias("is_even"), P.successor(mid).alias("next_message_id"))
+        # Only members of exactly these names give way to the added ones.
+        members = inference.struct_type(batch, ddl)
+        members = T.StructType([f for f in members if f.name not in ("is_even", "next_message_id")])
         # A null payload parses to nothing; it still gets the flags.
-        parsed = F.coalesce(F.from_json(text, schema, opts), F.from_json(F.lit("{}"), schema, opts))
-        record = parsed.withField("is_even", P.parity_flag(mid)).withField("next_message_id", P.successor(mid))
-        values = batch.where(F.coalesce(F.length(text) > 0, F.lit(True))).select(F.to_json(record).alias("value"))
+        kept = F.regexp_replace(F.coalesce(F.to_json(F.from_json(text, members, opts)), F.lit("{}")), r"\}\z", "")
+        more = F.substring(F.to_json(added), 2, 1 << 30)
+        value = F.concat(kept, F.when(F.length(kept) > 1, ",").otherwise(""), more)
+        return batch.where(F.coalesce(F.length(text) > 0, F.lit(True))).select(value.alias("value"))
+
+    def work(values: DataFrame, batch_id: int) -> None:
         for sink in sinks:
             write_topic(values, sink, batch_id)
 
-    return _start(stream.writeStream.foreachBatch(_per_batch(work)), checkpoint, trigger)
+    return _start(stream.writeStream.foreachBatch(_per_batch(work, enrich)), checkpoint, trigger)
 
 
 def start_enrich_from_commits(
@@ -168,7 +173,6 @@ def start_enrich_from_commits(
     commit: BatchHook,
     trigger: dict = ENRICH_TRIGGER,
     max_per_trigger: int | None = None,
-    broadcast_rows: int = 200_000,
 ) -> StreamingQuery:
     """Enrichment that starts each partition at a consumer group's position.
 
@@ -178,13 +182,11 @@ def start_enrich_from_commits(
     and drops records below each partition's start: a Kafka starting-offsets
     specification would have to name every partition of the topic, including
     those the group never committed.  After the first batch the query's own
-    checkpoint decides where it resumes.  The start table is broadcast only
-    below ``broadcast_rows`` rows, and joined with a shuffle beyond that.
+    checkpoint decides where it resumes.
     """
-    table = F.broadcast(starts) if starts.count() <= broadcast_rows else starts
 
     def from_starts(stream: DataFrame) -> DataFrame:
-        joined = stream.join(table, offsets.PARTITION_KEY, "left")
+        joined = stream.join(starts, offsets.PARTITION_KEY, "left")
         keep = joined.where(F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset")))
         return keep.drop("start_offset")
 

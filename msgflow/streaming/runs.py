@@ -9,6 +9,7 @@ production; only the source, sinks and trigger differ.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from msgflow.plans.derive import DERIVED_COLUMNS
 from msgflow.session import new_work_dir
 from msgflow.sources import (
     ENRICHED_MESSAGES,
+    GROUP_OFFSETS,
     GROUP_OFFSETS_TABLE,
     RAW_MESSAGES,
     folder_topic,
@@ -42,19 +44,14 @@ DERIVED_SCHEMA = T.StructType(
 )
 COUNTS_SCHEMA = "even_counter bigint, odd_counter bigint"
 
-# The largest start-position table broadcast to the stream (about 10 MB, in
-# line with Spark's own broadcast threshold); beyond it the stream is joined
-# with a shuffle instead.
-BROADCAST_START_ROWS = 200_000
-
 # A bounded run over a large backlog still works in micro-batches of at most
 # this many files, so what each batch persists stays bounded.
 BACKFILL_FILES_PER_BATCH = 256
 
 
-def _source(data_dir: str, table: str):
-    t = table_topic(data_dir, table)
-    return type(t)(name=t.name, path=t.path, glob=t.glob, options={"maxFilesPerTrigger": str(BACKFILL_FILES_PER_BATCH)})
+def _source(spark: SparkSession, data_dir: str, table: str):
+    load_table(spark, data_dir, table)  # a missing table is an error, not an empty stream
+    return replace(table_topic(data_dir, table), options={"maxFilesPerTrigger": str(BACKFILL_FILES_PER_BATCH)})
 
 
 def _finish(query) -> None:
@@ -65,7 +62,7 @@ def enrich_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records enriched to JSON values, written to two sinks."""
     work = new_work_dir(spark, "enrich_stream")
     sinks = [folder_topic(f"{work}/enriched"), folder_topic(f"{work}/enriched-manual")]
-    q = J.start_enrich(spark, _source(data_dir, RAW_MESSAGES), sinks, f"{work}/checkpoint", J.BACKFILL_TRIGGER)
+    q = J.start_enrich(spark, _source(spark, data_dir, RAW_MESSAGES), sinks, f"{work}/checkpoint", J.BACKFILL_TRIGGER)
     _finish(q)
     return _values_or_empty(spark, sinks[0].path)
 
@@ -76,7 +73,7 @@ def enrich_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     sinks = [folder_topic(f"{work}/enriched"), folder_topic(f"{work}/enriched-manual")]
     audit = f"{work}/audit"
     q = J.start_enrich(
-        spark, _source(data_dir, RAW_MESSAGES), sinks, f"{work}/checkpoint", J.BACKFILL_TRIGGER, audit_path=audit
+        spark, _source(spark, data_dir, RAW_MESSAGES), sinks, f"{work}/checkpoint", J.BACKFILL_TRIGGER, audit_path=audit
     )
     _finish(q)
     schema = "batch_id bigint, topic string, partition int, from_offset bigint, until_offset bigint, records bigint"
@@ -88,7 +85,8 @@ def enrich_resume_committed(spark: SparkSession, data_dir: str, group_id: str =
 
     Each partition starts at the group's latest commit, else at its earliest
     record.  After both sinks hold a batch, the group's next offset per
-    partition is appended to a commit log beside the sinks.
+    partition is appended to a copy of its commit log beside the sinks.  Files
+    may arrive out of offset order, so a commit never falls below the last.
     """
     work = new_work_dir(spark, "enrich_resume_committed")
     sinks = [folder_topic(f"{work}/enriched"), folder_topic(f"{work}/enriched-manual")]
@@ -96,20 +94,26 @@ def enrich_resume_committed(spark: SparkSession, data_dir: str, group_id: str =
     starts = offsets.latest_commits(commits.where(F.col("group_id") == F.lit(group_id))).select(
         *offsets.PARTITION_KEY, F.col("committed_offset").alias("start_offset")
     )
+    # Written once: every micro-batch joins it.
+    starts.write.parquet(f"{work}/starts")
+    starts = spark.read.schema(starts.schema).parquet(f"{work}/starts")
     commit_log = f"{work}/group_offsets"
 
+    commits.where(F.col("group_id") == F.lit(group_id)).write.parquet(commit_log)
+
     def commit(batch: DataFrame, batch_id: int) -> None:
-        offsets.commit_rows(batch, group_id).write.mode("append").parquet(commit_log)
+        earlier = spark.read.schema(GROUP_OFFSETS).parquet(commit_log)
+        rows = offsets.not_before(offsets.commit_rows(batch, group_id), earlier)
+        rows.write.mode("append").parquet(commit_log)
 
     q = J.start_enrich_from_commits(
         spark,
-        _source(data_dir, RAW_MESSAGES),
+        _source(spark, data_dir, RAW_MESSAGES),
         sinks,
         f"{work}/checkpoint",
         starts,
         commit,
         J.BACKFILL_TRIGGER,
-        broadcast_rows=BROADCAST_START_ROWS,
     )
     _finish(q)
     return _values_or_empty(spark, sinks[0].path)
@@ -137,7 +141,7 @@ def enrich_stream_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "enrich_stream_inferred")
     sinks = [folder_topic(f"{work}/enriched"), folder_topic(f"{work}/enriched-manual")]
     q = J.start_enrich_inferred(
-        spark, _source(data_dir, RAW_MESSAGES), sinks, f"{work}/checkpoint", J.BACKFILL_TRIGGER
+        spark, _source(spark, data_dir, RAW_MESSAGES), sinks, f"{work}/checkpoint", J.BACKFILL_TRIGGER
     )
     _finish(q)
     return _values_or_empty(spark, sinks[0].path)
@@ -148,7 +152,7 @@ def derive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "derive_stream")
     sink = folder_topic(f"{work}/derived")
     q = J.start_derive(
-        spark, _source(data_dir, ENRICHED_MESSAGES), sink, f"{work}/checkpoint", J.BACKFILL_TRIGGER
+        spark, _source(spark, data_dir, ENRICHED_MESSAGES), sink, f"{work}/checkpoint", J.BACKFILL_TRIGGER
     )
     _finish(q)
     values = _values_or_empty(spark, sink.path)
@@ -166,7 +170,7 @@ def _run_count(spark: SparkSession, data_dir: str, job: str) -> str:
     work = new_work_dir(spark, job)
     sink = folder_topic(f"{work}/counts")
     q = J.start_count(
-        spark, _source(data_dir, ENRICHED_MESSAGES), sink, f"{work}/checkpoint", J.BACKFILL_TRIGGER
+        spark, _source(spark, data_dir, ENRICHED_MESSAGES), sink, f"{work}/checkpoint", J.BACKFILL_TRIGGER
     )
     _finish(q)
     return sink.path
@@ -196,7 +200,7 @@ def _relay(spark: SparkSession, data_dir: str, job: str, stop_first) -> DataFram
     work = new_work_dir(spark, job)
     sink = folder_topic(f"{work}/relayed")
     checkpoint = f"{work}/checkpoint"
-    source = _source(data_dir, RAW_MESSAGES)
+    source = _source(spark, data_dir, RAW_MESSAGES)
     first = J.start_relay(spark, source, sink, checkpoint, J.CONTINUOUS_TRIGGER, starting="earliest")
     stop_first(first, work)
     resumed = J.start_relay(spark, source, sink, checkpoint, J.BACKFILL_TRIGGER, starting="earliest")
@@ -241,7 +245,7 @@ def fan_out_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{work}/parquet"
     q = J.start_fan_out(
         spark,
-        _source(data_dir, ENRICHED_MESSAGES),
+        _source(spark, data_dir, ENRICHED_MESSAGES),
         folder,
         folder_topic(f"{work}/topic"),
         f"{work}/checkpoint",
@@ -257,7 +261,7 @@ def quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "quarantine_stream")
     q = J.start_quarantine(
         spark,
-        _source(data_dir, RAW_MESSAGES),
+        _source(spark, data_dir, RAW_MESSAGES),
         f"{work}/quarantine",
         f"{work}/checkpoint",
         usable=folder_topic(f"{work}/usable"),

@@ -67,3 +67,9 @@ def test_quarantine_stream_from_text_dump(spark, scratch):
     assert done.returncode == 0, done.stderr[-2000:]
     statuses = sorted(r.status for r in spark.read.parquet(f"{scratch}/q").collect())
     assert statuses == ["bad_message_id", "not_json"]
+
+
+def test_streams_need_somewhere_to_write(scratch):
+    for job in ("enrich", "quarantine"):
+        done = _run(["stream", job, "--source-path", f"{data_root()}/sf0.001", "--checkpoint", scratch, "--master", "local[1]"])
+        assert done.returncode != 0 and "needs --" in done.stderr

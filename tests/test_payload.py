@@ -16,6 +16,9 @@ from msgflow.operators import counts, validation
 from msgflow.plans import derive as D
 from msgflow.plans import enrich as E
 
+# Made-up payloads with a line terminator after the object, which is not JSON
+# white space.
+AFTER = [c.encode() for c in ("\x85", "\u2028", "\u2029")]
 RAW_CASES = [
     b'{"message_id": 2}',
     b'{"message_id": 0}',
@@ -60,6 +63,8 @@ RAW_CASES = [
     b'{"message_id": 1e400}',
     b'{"message_id": 123456789012345678901234567890}',
     b'{"message_id":\n5}',
+    *[b'{"message_id": 7}' + c for c in AFTER],
+    *[b'{"a":1, "message_id": 7}' + c for c in AFTER],
 ]
 
 
@@ -120,6 +125,13 @@ ENRICHED_CASES = [
     b'{ "next_message_id" : 13 , "is_even" : false , "message_id" : 12 }',
     b'{"message_id":12.0,"is_even":true,"next_message_id":13}',
     b'{"message_id":"7","is_even":false,"next_message_id":"8"}',
+    *[b'{"message_id":1,"is_even":false,"next_message_id":2}' + c for c in AFTER],
+    b'{"is_even": 1.50}',
+    b'{"is_even":1e2}',
+    b'{"is_even":-0}',
+    b'{"is_even":null,"is_even":true}',
+    b'{"is_even":"\\u0000true"}',
+    b'{"is_even":"true\\u007f"}',
 ]
 
 
@@ -260,14 +272,6 @@ def test_enriched_readers_property(spark, objects):
     flags = dict(df.select("i", counts.is_even_text(text)).collect())
     for i, t in enumerate(texts):
         want = M.is_even_text(t.encode())
-        if want is not None and isinstance(json.loads(want) if want[:1] in "-0123456789" else None, float):
-            continue  # fractions are rendered by Spark's reader, not kept literally
-        firsts = [v for k, v in objects[i] if k == "is_even"]
-        if firsts and firsts[0] is None and any(v is not None for v in firsts[1:]):
-            # Known limit: when the first of repeated is_even members is JSON
-            # null, the text reader returns the first non-null one instead.
-            assert flags[i] == M.is_even_text(json.dumps({"is_even": next(v for v in firsts if v is not None)}).encode())
-            continue
         assert flags[i] == want
 
 
