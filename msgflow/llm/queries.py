@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgflow.llm import byte_bpe, language_id, ngram_join, quality_rules, secrets, source_mix, toxicity
+from msgflow.llm import search
 from msgflow.llm import token_counts as counts
 
 
@@ -99,3 +100,10 @@ def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     found = secrets.with_secrets(docs.select("doc_id", "text"), secrets.learn(docs))
     return found.select("doc_id", F.explode("secrets").alias("s")).select("doc_id", "s.word", "s.value", "s.score")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches in all documents for every twentieth document, taken
+    whole as a query."""
+    docs = documents(spark, data_dir)
+    return search.search(docs, docs.where("doc_id % 20 = 0"))
