@@ -39,7 +39,11 @@ from msgflow.llm.words import shingle_sets
 
 WIDTH = 5
 THRESHOLD = 80  # percent
-KEY_BITS = 40
+# Matrix entries per column block, which one task holds at a time.
+BLOCK_ENTRIES = 4_000_000
+# An entry as one sortable number: how common its column is (as a power of
+# two), the column's key inside its block, and the block.
+KEY_BITS, BLOCK_BITS = 36, 22
 
 
 def set_name(hashes: np.ndarray) -> int:
@@ -64,7 +68,7 @@ def shingle_set(text: Column | str, width: int = WIDTH) -> Column:
 
 def _column_blocks(texts: DataFrame, width: int, blocks: int) -> DataFrame:
     """The incidence matrix cut by column: per batch of texts and block, the
-    documents' names, sizes, entry counts, and the entries' column keys."""
+    documents' names, their entry counts, and the entries' column keys."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,18 +83,18 @@ def _column_blocks(texts: DataFrame, width: int, blocks: int) -> DataFrame:
             row = np.repeat(np.arange(len(names)), sizes)[order]
             keys = (hashes[order] // np.uint64(blocks)) & np.uint64((1 << KEY_BITS) - 1)
             bounds = np.searchsorted(block[order], np.arange(blocks + 1))
-            out: list[list] = [[], [], [], [], [], []]
+            out: list[list] = [[], [], [], [], []]
             for b in range(blocks):
                 part = slice(bounds[b], bounds[b + 1])
                 if part.start < part.stop:
                     rows, counts = np.unique(row[part], return_counts=True)
                     low, high = keys[part].astype(np.uint32), (keys[part] >> np.uint64(32)).astype(np.uint8)
-                    for values, value in zip(out, (b, names[rows], sizes[rows], counts.astype(np.int32), low, high)):
+                    for values, value in zip(out, (b, names[rows], counts.astype(np.int32), low, high)):
                         values.append(value if isinstance(value, int) else value.tobytes())
             columns = [pa.array(out[0], pa.int32()), *(pa.array(v, pa.binary()) for v in out[1:])]
-            yield pa.RecordBatch.from_arrays(columns, ["block", "names", "sizes", "counts", "low", "high"])
+            yield pa.RecordBatch.from_arrays(columns, ["block", "names", "counts", "low", "high"])
 
-    return texts.mapInArrow(cut, "block int, names binary, sizes binary, counts binary, low binary, high binary")
+    return texts.mapInArrow(cut, "block int, names binary, counts binary, low binary, high binary")
 
 
 def _shared_columns(block: pd.DataFrame) -> pd.DataFrame:
@@ -99,20 +103,19 @@ def _shared_columns(block: pd.DataFrame) -> pd.DataFrame:
     def joined(column: str, kind: type) -> np.ndarray:
         return np.frombuffer(b"".join(block[column]), kind)
 
-    counts = joined("counts", np.int32)
-    names = np.repeat(joined("names", np.int64), counts)
-    sizes = np.repeat(joined("sizes", np.int32), counts)
+    row = np.repeat(np.arange(sum(map(len, block["names"])) // 8, dtype=np.int32), joined("counts", np.int32))
     keys = joined("low", np.uint32).astype(np.int64) | joined("high", np.uint8).astype(np.int64) << 32
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     alone = np.ones(len(keys), bool)
     alone[1:] &= keys[1:] != keys[:-1]
     alone[:-1] &= keys[:-1] != keys[1:]
-    order, keys = order[~alone], keys[~alone]
-    rows = pd.DataFrame({"node": names[order], "n": sizes[order], "key": keys}).drop_duplicates(["node", "key"])
-    rows["df"] = rows.groupby("key")["node"].transform("size").astype(np.int32)
-    rows["key"] = rows["key"] * (1 << 20) + int(block["block"].iloc[0])
-    return rows[rows["df"] > 1]
+    names = joined("names", np.int64)[row[order[~alone]]]
+    rows = pd.DataFrame({"node": names, "key": keys[~alone]}).drop_duplicates()
+    shared_by = rows.groupby("key")["node"].transform("size").to_numpy(np.int64)
+    common = np.floor(np.log2(np.maximum(shared_by, 1))).astype(np.int64)
+    place = rows["key"].to_numpy() << BLOCK_BITS | int(block["block"].iloc[0])
+    return pd.DataFrame({"node": rows["node"], "entry": common << (KEY_BITS + BLOCK_BITS) | place})[shared_by > 1]
 
 
 def _least_shared(n: Column, threshold: int) -> Column:
@@ -127,16 +130,18 @@ def _room(a: str, b: str, threshold: int) -> Column:
     return most * (100 + threshold) >= threshold * F.expr(f"{a}.n + {b}.n")
 
 
-def similar_sets(texts: DataFrame, width: int = WIDTH, threshold: int = THRESHOLD) -> DataFrame:
-    """(node, component) of every shingle set linked to a different one."""
-    spark = texts.sparkSession
-    blocks = min(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), 1 << 20)
+def similar_sets(texts: DataFrame, sizes: DataFrame, width: int = WIDTH, threshold: int = THRESHOLD) -> DataFrame:
+    """(node, component) of every shingle set linked to a different one.
+
+    ``sizes`` has the name and size (node, n) of every distinct set.
+    """
+    entries_in_all = sizes.agg(F.sum("n")).first()[0] or 0
+    blocks = min(entries_in_all // BLOCK_ENTRIES + 1, 1 << BLOCK_BITS)
     entries = _column_blocks(texts, width, blocks).groupBy("block").applyInPandas(
-        _shared_columns, "node long, n int, key long, df int"
+        _shared_columns, "node long, entry long"
     )
-    rows = entries.groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("df", "key"))).alias("shared"))
-    rows = rows.where(F.size("shared") >= _least_shared(F.col("n"), threshold))
-    sets = saved(rows.select("node", "n", F.col("shared.key").alias("keys")), "shingle_sets")
+    rows = entries.groupBy("node").agg(F.sort_array(F.collect_list("entry")).alias("keys")).join(sizes, "node")
+    sets = saved(rows.where(F.size("keys") >= _least_shared(F.col("n"), threshold)), "shingle_sets")
     # Shingles of its own come first in a document's order, rarest first.
     own = F.col("n") - F.size("keys")
     rare = F.col("n") - _least_shared(F.col("n"), threshold) + 1 - own
@@ -180,7 +185,8 @@ def link_documents(
     """
     measured = docs.select(F.col(id_col).alias("id"), shingle_set(F.col(text_col), width).alias("s")).select("id", "s.n", "s.node")
     measured = saved(measured, "documents")
-    groups = similar_sets(docs.select(text_col), width, threshold)
+    sizes = measured.where("node is not null").select("node", "n").distinct()
+    groups = similar_sets(docs.select(text_col), sizes, width, threshold)
     worded = measured.where("node is not null").join(groups, "node", "left")
     worded = worded.select("id", "n", F.coalesce("component", "node").alias("component"))
     names = worded.groupBy("component").agg(F.min("id").alias("component_id"), F.count(F.lit(1)).alias("copies"))
