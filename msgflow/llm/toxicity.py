@@ -93,7 +93,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     chance = F.pmod(F.xxhash64("id", F.lit("toxicity")), F.lit(1 << 30)) / (1 << 30)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     examples = marks.where((F.col("toxic") == 1) & (chance < TOXIC_TEXTS / total["toxic"])).select("id")
-    toxic = texts.join(examples, "id", "left_semi").select(F.lit(True).alias("toxic"), "text")
+    # About TOXIC_TEXTS ids at most, so no text has to move for this join.
+    toxic = texts.join(F.broadcast(examples), "id", "left_semi").select(F.lit(True).alias("toxic"), "text")
     unlabelled = texts.where(chance < UNLABELLED_TEXTS / max(docs.count(), 1)).select(F.lit(False).alias("toxic"), "text")
     sample = toxic.unionByName(unlabelled).select("toxic", distinct_words("text").alias("words")).persist()
     try:
