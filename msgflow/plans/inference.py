@@ -68,17 +68,17 @@ def parse_inferred(table: DataFrame, texts: Column, ddl: str, keep: list[str]) -
 
 
 def unique_names(names: list[str]) -> list[str]:
-    """Number the names that repeat an earlier one in any letter case, so that
-    the columns can be written: message_id, Message_ID_2."""
+    """Number the names that repeat another one in any letter case, so that the
+    columns can be written.  The first all-lower-case spelling keeps its name:
+    message_id, Message_ID_2."""
     used: set[str] = set()
-    out = []
-    for name in names:
-        unique, n = name, 1
-        while unique.lower() in used:
+    out = list(names)
+    for i in sorted(range(len(names)), key=lambda i: (names[i] != names[i].lower(), i)):
+        n = 1
+        while out[i].lower() in used:
             n += 1
-            unique = f"{name}_{n}"
-        used.add(unique.lower())
-        out.append(unique)
+            out[i] = f"{names[i]}_{n}"
+        used.add(out[i].lower())
     return out
 
 
