@@ -32,5 +32,8 @@ def test_job_on_empty_tables(spark, empty_dir, name, job):
     rows = job(spark, empty_dir).collect()
     if name in ("raw_parity_counts", "parity_counts", "count_stream"):
         assert [tuple(r) for r in rows] == [(None, None)]
+    elif name == "count_snapshots":
+        # The empty file makes one micro-batch, whose totals are null.
+        assert [tuple(r) for r in rows] == [(0, None, None)]
     else:
         assert rows == []
