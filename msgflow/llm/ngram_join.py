@@ -41,6 +41,8 @@ WIDTH = 5
 THRESHOLD = 80  # percent
 # Matrix entries per column block, which one task holds at a time.
 BLOCK_ENTRIES = 4_000_000
+# Entries that are cut into column blocks at once.
+CUT_ENTRIES = 1 << 20
 # An entry as one sortable number: how common its column is (as a power of
 # two), the column's key inside its block, and the block.
 KEY_BITS, BLOCK_BITS = 36, 22
@@ -66,15 +68,29 @@ def shingle_set(text: Column | str, width: int = WIDTH) -> Column:
     return measure(text)
 
 
+def _distinct_sets(texts: pa.Array, width: int) -> Iterator[dict[int, np.ndarray]]:
+    """The distinct shingle sets of a column by name, about ``CUT_ENTRIES`` at a time."""
+    seen: set[int] = set()
+    sets: dict[int, np.ndarray] = {}
+    entries = 0
+    for shingles in shingle_sets(texts, width):
+        if len(shingles) and (name := set_name(shingles)) not in seen:
+            seen.add(name)
+            sets[name] = shingles
+            entries += len(shingles)
+            if entries >= CUT_ENTRIES:
+                yield sets
+                sets, entries = {}, 0
+    if sets:
+        yield sets
+
+
 def _column_blocks(texts: DataFrame, width: int, blocks: int) -> DataFrame:
-    """The incidence matrix cut by column: per batch of texts and block, the
+    """The incidence matrix cut by column: per group of texts and block, the
     documents' names, their entry counts, and the entries' column keys."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = {set_name(s): s for s in shingle_sets(batch.column(0), width) if len(s)}
-            if not sets:
-                continue
+        for sets in (s for batch in batches for s in _distinct_sets(batch.column(0), width)):
             names = np.array(list(sets), np.int64)
             sizes = np.array([len(s) for s in sets.values()], np.int32)
             hashes = np.concatenate(list(sets.values()))
