@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from msgflow.functions import payload as P
 from msgflow.functions.registry import call_up_low, register_up_low
 from msgflow.functions import scalars as S
-from msgflow.operators import audit, counts, dedupe, offsets, validation
+from msgflow.operators import audit, counts, coverage, dedupe, offsets, validation
 from msgflow.plans import derive as D
 from msgflow.plans import enrich as E
 from msgflow.plans import inference
@@ -23,6 +23,7 @@ from msgflow.sources import (
     GROUP_OFFSETS_TABLE,
     RAW_MESSAGES,
     TEXT_ROWS,
+    Topic,
     folder_topic,
     load_table,
     read_topic,
@@ -221,3 +222,35 @@ def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records per topic partition and hour."""
     return audit.hourly_volume(load_table(spark, data_dir, RAW_MESSAGES))
+
+
+def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    sent = E.with_text(_raw(spark, data_dir), ["timestamp"])
+    enriched = E.with_text(_enriched(spark, data_dir), ["timestamp"])
+    return coverage.message_outcomes(
+        sent.select("timestamp", P.message_id(F.col(E.TEXT)).alias("message_id")),
+        enriched.select("timestamp", *D.enriched_members(F.col(E.TEXT), bits=64)),
+    )
+
+
+def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour of sending: messages, those enriched or only wrongly so, and
+    the delay that 95% of the enriched do not exceed."""
+    delays = f"{new_work_dir(spark, 'enrichment_coverage')}/delays"
+    counted = coverage.delay_counts(_outcomes(spark, data_dir))
+    counted.write.parquet(delays)
+    return coverage.hourly_coverage(spark.read.schema(counted.schema).parquet(delays))
+
+
+def republish_missing(spark: SparkSession, data_dir: str, topic: Topic | None = None) -> DataFrame:
+    """Messages that never got a correct enriched record, sent to the raw topic again.
+
+    Returns what was published.  Without a ``topic`` they go to a folder of
+    this run.
+    """
+    work = new_work_dir(spark, "republish_missing")
+    missing = coverage.missing_messages(_outcomes(spark, data_dir))
+    missing.write.parquet(f"{work}/missing")
+    once = spark.read.schema(missing.schema).parquet(f"{work}/missing")
+    write_topic(once.select("value"), topic or folder_topic(f"{work}/topic", RAW_MESSAGES))
+    return once
