@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from msgflow.sources.tables import ENVELOPE
 
 
+# How Kafka's offsets JSON writes "from the earliest record".
+EARLIEST = -2
+
+
 @dataclass(frozen=True)
 class Topic:
     """Where a topic lives.
@@ -92,6 +96,17 @@ def offsets_json(starts: dict[tuple[str, int], int]) -> str:
     return json.dumps(out)
 
 
+def starting_offsets(starts: DataFrame, topic: str, partitions: int) -> str:
+    """Kafka ``startingOffsets`` JSON from (topic, partition, start_offset) rows.
+
+    Partitions without a row start at their earliest record.  Only the rows of
+    one topic, one per partition, reach the driver.
+    """
+    known = starts.where((F.col("topic") == topic) & (F.col("partition") < partitions))
+    at = {r["partition"]: r["start_offset"] for r in known.collect()}
+    return offsets_json({(topic, p): at.get(p, EARLIEST) for p in range(partitions)})
+
+
 def read_topic(spark: SparkSession, topic: Topic, starting: str = "earliest", ending: str = "latest") -> DataFrame:
     """Bounded read of a topic, earliest to current end by default.
 

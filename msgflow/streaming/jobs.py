@@ -26,6 +26,7 @@ from msgflow.plans import derive as D
 from msgflow.plans import enrich as E
 from msgflow.plans import inference
 from msgflow.sources import Topic, read_topic_stream, spread, write_topic
+from msgflow.sources.topics import starting_offsets
 
 # The enrichment cuts a micro-batch every 10 seconds.
 ENRICH_TRIGGER = {"processingTime": "10 seconds"}
@@ -173,17 +174,23 @@ def start_enrich_from_commits(
     commit: BatchHook,
     trigger: dict = ENRICH_TRIGGER,
     max_per_trigger: int | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Enrichment that starts each partition at a consumer group's position.
 
     ``starts`` has one row per (topic, partition) with ``start_offset``; a
     partition without a row starts at its earliest record.  ``commit`` runs
-    after both sinks hold a batch.  The query starts at the earliest offsets
-    and drops records below each partition's start: a Kafka starting-offsets
-    specification would have to name every partition of the topic, including
-    those the group never committed.  After the first batch the query's own
-    checkpoint decides where it resumes.
+    after both sinks hold a batch.  Later the query's own checkpoint decides
+    where it resumes.
+
+    A Kafka topic is read from the start offsets on, which takes its number of
+    ``partitions``, as Kafka wants every partition named.  A folder, or a Kafka
+    topic whose partitions are not given, is read from the beginning, and
+    records below each partition's start are dropped.
     """
+    if source.is_kafka and partitions is not None:
+        starting = starting_offsets(starts, source.name, partitions)
+        return start_enrich(spark, source, sinks, checkpoint, trigger, starting, max_per_trigger, after_sinks=commit)
 
     def from_starts(stream: DataFrame) -> DataFrame:
         joined = stream.join(starts, offsets.PARTITION_KEY, "left")

@@ -10,7 +10,6 @@ production; only the source, sinks and trigger differ.
 from __future__ import annotations
 
 from dataclasses import replace
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -212,18 +211,11 @@ def relay_marker_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values relayed unchanged, stopped once by a marker path and resumed."""
 
     def stop_by_marker(query, work: str) -> None:
+        # Written, seen and removed through Spark, so any shared file system will do.
         marker = f"{work}/stop-marker"
-        local = marker[len("file:"):] if marker.startswith("file:") else marker
-        if "://" in local:
-            # A shared file system: the marker is written and seen through
-            # Spark; it stays inside this run's own folder.
-            spark.createDataFrame([], "value string").write.text(marker)
-            control.wait_until(query, control.spark_marker_exists(spark, marker))
-            return
-        Path(local).parent.mkdir(parents=True, exist_ok=True)
-        Path(local).touch()
-        # This run made the marker, so it may consume it once the query stopped.
-        control.wait_until(query, control.marker_exists(local), on_stopped=Path(local).unlink)
+        spark.createDataFrame([], "value string").write.text(marker)
+        seen = control.spark_marker_exists(spark, marker)
+        control.wait_until(query, seen, on_stopped=lambda: control.remove_own_marker(spark, marker))
 
     return _relay(spark, data_dir, "relay_marker_stop", stop_by_marker)
 
