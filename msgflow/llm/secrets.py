@@ -22,6 +22,11 @@ from pyspark.sql import functions as F
 from msgflow.llm.saved import saved
 
 VALUE = r"(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}"
+# What an address or path is made of, up to its parameters.
+PART = r"""[^"'=&?,;]"""
+# A value with all that stands between it and the one before, and what follows it.
+# What an equals sign assigns to is the name of a value and none itself.
+RUN = rf"""(?s)(.*?)(?<![A-Za-z0-9+/_-])({VALUE}+)(?!=["']?[A-Za-z0-9])(?=({PART}*))"""
 CREDENTIAL_NAME = r"(?i)(token|secret|passw|api.?key|credential|private|auth)"
 # Word parts that identifiers and file names are made of.
 DICTIONARY = (
@@ -39,28 +44,47 @@ TREES = 15
 
 def _candidates(words: Column) -> Column:
     """An array of the candidates among a text's words: ``value``, the number of
-    the ``word`` that holds it, and its features."""
+    the ``word`` that holds it, and its features.
+
+    A word without white space can be a whole address or file, so every run in
+    it is a candidate, judged by what stands next to that run.
+    """
     long = F.filter(F.transform(words, lambda w, i: F.struct(w.alias("w"), i.alias("i"))), lambda c: c["w"].rlike(VALUE))
 
-    def describe(c: Column) -> Column:
-        value = F.regexp_extract(c["w"], f"({VALUE})", 1)
-        size = F.length(value)
+    def cut(c: Column) -> Column:
         start = F.greatest(c["i"] - 1, F.lit(1))
         beside = F.array_join(F.slice(words, start, c["i"] + 1 - start), " ")
-        near = F.concat(beside, F.lit(" "), F.call_function("substring_index", c["w"], value, F.lit(1)))
+        runs = F.arrays_zip(*[F.regexp_extract_all(c["w"], F.lit(RUN), F.lit(group)) for group in (1, 2, 3)])
+        return F.struct(c["i"].alias("i"), F.concat(beside, F.lit(" ")).alias("beside"), runs.alias("runs"))
+
+    def place(c: Column) -> Column:
+        def one(run: Column, j: Column) -> Column:
+            last = F.get(c["runs"], j - 1)
+            # Without a name of its own, a run continues the list the last one is in.
+            earlier = F.when(run["0"].rlike("[A-Za-z]"), last["1"]).otherwise(F.concat(last["0"], last["1"]))
+            near = F.concat(F.when(j == 0, c["beside"]).otherwise(earlier), run["0"])
+            return F.struct(c["i"].alias("i"), run["0"].alias("before"), run["1"].alias("value"), run["2"].alias("after"), near.alias("near"))
+
+        return F.transform(c["runs"], one)
+
+    def describe(c: Column) -> Column:
+        value = c["value"]
+        size = F.length(value)
         kinds = F.regexp_count(value, F.lit("[0-9]+|[a-z]+|[A-Z]+|[^0-9A-Za-z]+"))
         unknown = F.length(F.regexp_replace(F.lower(value), "|".join(DICTIONARY), ""))
+        # A colon right before a value gives it a name and is no part of a path.
+        lead = F.regexp_extract(c["before"], f"({PART}*?):?$", 1)
         features = [
             size,
             kinds / size,
             1 - unknown / size,
-            F.regexp_count(c["w"], F.lit(r"[/\\.@:]")),
-            near.rlike(CREDENTIAL_NAME).cast("int"),
+            F.regexp_count(F.concat(lead, value, c["after"]), F.lit(r"[/\\.@:]")),
+            c["near"].rlike(CREDENTIAL_NAME).cast("int"),
             F.regexp_count(value, F.lit("[0-9]")) / size,
         ]
         return F.struct(value.alias("value"), c["i"].alias("word"), *[f.cast("double").alias(n) for f, n in zip(features, FEATURES)])
 
-    return F.transform(long, describe)
+    return F.transform(F.flatten(F.transform(F.transform(long, cut), place)), describe)
 
 
 def with_candidates(docs: DataFrame, text_col: str, out: str) -> DataFrame:
