@@ -33,6 +33,8 @@ BLOCK_CHARS = 1 << 20
 # most distinct runs kept for each.
 TRAINING_TEXTS = 1500
 TRAINING_RUNS = 200_000
+# Below so many labelled texts, a language keeps none out of its counts.
+FEW_TEXTS = 50
 
 
 @functools.cache
@@ -201,7 +203,8 @@ def train(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, texts:
     """Fit models on at most about ``texts`` labelled texts per language.
 
     The sample is drawn by a hash of the id, and a fifth of it is kept out of
-    the counts to calibrate scores and rejection.  Rows without text or
+    the counts to calibrate scores and rejection, except in languages with
+    fewer than ``FEW_TEXTS`` texts.  Rows without text or
     language are not used; without any left there is no model to fit and a
     ``ValueError`` says so.
     """
@@ -216,7 +219,9 @@ def train(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, texts:
     share = F.coalesce(*[F.when(F.col("lang") == k, min(1.0, texts / n)) for k, n in sizes.items()])
     sample = rows.where(F.col("h") < share * (1 << 30))
     kept_out = F.pmod(F.xxhash64("h"), F.lit(5)) == 0
-    counted = sample.where(~kept_out | (F.lit(min(sizes.values()) < 50))).select("lang", "text")
+    # Languages with too few texts to spare any are calibrated on what they were counted from.
+    few = F.col("lang").isin([k for k, n in sizes.items() if n < FEW_TEXTS])
+    counted = sample.where(~kept_out | few).select("lang", "text")
     grams = counted.mapInArrow(_count_runs, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
     frequent = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "run"))
     table = grams.withColumn("r", frequent).where(F.col("r") <= TRAINING_RUNS).select("lang", "run", "n").toPandas()
@@ -232,7 +237,7 @@ def train(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, texts:
             length, entropy = models.cross_entropy(batch["text"].tolist())
             yield pd.DataFrame({"lang": batch["lang"], "length": length, "entropy": entropy.tolist()})
 
-    check = sample.where(kept_out | (F.lit(min(sizes.values()) < 50))).select("lang", "text")
+    check = sample.where(kept_out | few).select("lang", "text")
     calibrate(models, check.mapInPandas(measure, "lang string, length long, entropy array<double>").toPandas())
     return models
 
