@@ -39,6 +39,8 @@ DICTIONARY = (
 ).split()
 FEATURES = ["length", "changes", "dictionary", "path", "named", "digits"]
 TRAINING_FINDINGS = 20_000
+# The most negative findings for each positive one in training.
+NEGATIVES_EACH = 3
 TREES = 15
 
 
@@ -122,14 +124,20 @@ def train(findings: DataFrame, seed: int = 0) -> str:
     """Fit a forest on labelled findings (features and ``label``) and return the
     share of trees that call a candidate ``c`` a secret, as SQL.
 
-    At most about ``TRAINING_FINDINGS`` findings are used, drawn by a hash of
-    the value.  Without a positive finding nothing is ever called a secret.
+    Equal findings count once.  At most about ``TRAINING_FINDINGS`` of each
+    label are used, drawn by a hash, and rare positive ones are repeated, so
+    that the trees see them however many others there are.  Without a positive
+    finding nothing is ever called a secret.
     """
+    findings = saved(findings.select("value", "label", *FEATURES).distinct(), "findings")
     found = {r["label"]: r["count"] for r in findings.groupBy("label").count().collect()}
     if not found.get(1.0):
         return "0.0D"
-    share = min(1.0, TRAINING_FINDINGS / sum(found.values()))
-    sample = findings.where(F.pmod(F.xxhash64("value"), F.lit(1 << 20)) <= share * (1 << 20))
+    share = F.coalesce(*[F.when(F.col("label") == k, min(1.0, TRAINING_FINDINGS / n)) for k, n in found.items()])
+    sample = findings.where(F.pmod(F.xxhash64("value", *FEATURES), F.lit(1 << 30)) < share * (1 << 30))
+    others, own = (min(found.get(k, 0), TRAINING_FINDINGS) for k in (0.0, 1.0))
+    times = F.when(F.col("label") == 1, max(1, others // (NEGATIVES_EACH * own))).otherwise(1)
+    sample = sample.withColumn("_times", F.explode(F.sequence(F.lit(1), times)))
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sample)
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=4, seed=seed).fit(rows.select("features", "label"))
     trees = [t.strip().splitlines() for t in re.split(r"\n\s*Tree \d+ \(.*\):\n", forest.toDebugString)[1:]]
@@ -140,7 +148,7 @@ def train(findings: DataFrame, seed: int = 0) -> str:
 def learn(docs: DataFrame, text_col: str = "text") -> str:
     """Train on the evident findings of the texts."""
     found = with_candidates(docs.select(text_col), text_col, "_found").select(F.explode("_found").alias("c")).select("c.*")
-    return train(saved(evident_findings(found).select("value", "label", *FEATURES), "findings"))
+    return train(evident_findings(found))
 
 
 def with_secrets(docs: DataFrame, forest: str, text_col: str = "text", out: str = "secrets") -> DataFrame:
