@@ -27,12 +27,17 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies.
 
-    Documents without an id stay, and rows that repeat an id count as one
-    document.
+    Documents without an id stay.  Rows that share an id are told apart by
+    their texts, and of rows that share both one stays.
     """
-    linked = ngram_join.link_documents(docs)
-    dropped = linked.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text")))
+    keyed = docs.withColumn("_row", row)
+    linked = saved(ngram_join.link_documents(keyed, "_row").where("_row is not null"), "linked")
+    dropped = linked.where("_row <> component_id").select("_row").distinct()
+    repeated = linked.where("_row = component_id and n_shingles > 0").groupBy("_row").count().where("count > 1").select("_row")
+    kept = keyed.join(dropped.unionByName(repeated), "_row", "left_anti")
+    once = keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+    return kept.unionByName(once).select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -73,3 +73,12 @@ def test_pipeline_stages_keep_columns(spark):
         if name == "near duplicates":
             assert {r.doc_id for r in docs.collect()} == {*range(40), None}
     assert docs.count() > 0
+
+
+def test_rows_that_share_an_id_are_told_apart(spark):
+    text = "The quick brown fox jumps over many lazy dogs in the field behind our house today"
+    other = "Nothing in this one reads like the rest because it tells of boats and harbours"
+    rows = [(1, text, "a"), (5, text, "b"), (5, other, "c"), (6, "Ships sail from here to the far islands every single week", "d")]
+    docs = spark.createDataFrame([*rows, rows[3], (7, "", "e"), (7, "", "e")], "doc_id long, text string, source string")
+    kept = corpus_pipeline.one_of_each(spark, docs, None).collect()
+    assert sorted(r.source for r in kept) == ["a", "c", "d", "e", "e"]
