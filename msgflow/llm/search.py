@@ -13,8 +13,9 @@ far are never opened.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,10 +71,10 @@ def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 class Index:
     """The inverted index of one shard."""
 
-    def __init__(self, ids: np.ndarray, texts: pa.Array, average: float) -> None:
+    def __init__(self, ids: np.ndarray, texts: list[pa.Array], average: float) -> None:
         self.ids = ids
         words, lengths = [], []
-        for data, offsets in text_blocks(texts):
+        for data, offsets in (block for part in texts for block in text_blocks(part)):
             hashes, bounds = word_hashes(data, offsets)
             words.append(hashes)
             lengths.append(np.diff(bounds))
@@ -124,6 +125,42 @@ class Index:
         return best, scores[best]
 
 
+def answers(batches: Iterator[pa.RecordBatch], average: float, k: int) -> Iterator[pa.RecordBatch]:
+    """The best ``k`` documents of each shard for every query.
+
+    A shard's documents come first and its queries after them.  Only the index
+    is kept, while queries pass through a batch at a time, however many there are.
+    """
+    shard, index = None, None
+    ids: list[np.ndarray] = []
+    texts: list[pa.Array] = []
+    for batch in batches:
+        number = batch.column("shard").to_numpy()
+        asks = batch.column("asks").to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero((number[1:] != number[:-1]) | (asks[1:] != asks[:-1])) + 1
+        for begin, end in zip([0, *cuts], [*cuts, len(number)]):
+            if begin == end:
+                continue
+            part = batch.slice(begin, end - begin)
+            if number[begin] != shard:
+                shard, index, ids, texts = number[begin], None, [], []
+            if not asks[begin]:
+                ids.append(part.column("id").to_numpy())
+                texts.append(part.column("text"))
+                continue
+            if ids:
+                index = Index(np.concatenate(ids), texts, average)
+                ids, texts = [], []
+            if index is None:
+                continue
+            found = []
+            for query, terms, weights in zip(part.column("id").to_numpy(), part.column("term"), part.column("weight")):
+                best, scores = index.search(terms.values.to_numpy().view(np.uint64), weights.values.to_numpy(), k)
+                found.append((np.full(len(best), query), index.ids[best], scores))
+            columns = [pa.array(np.concatenate(c)) for c in zip(*found)]
+            yield pa.RecordBatch.from_arrays(columns, ["query_id", "id", "score"])
+
+
 def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The ``k`` best documents for every query text: (query_id, rank, id, score).
 
@@ -143,18 +180,24 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_
     term = F.struct("term", (F.col("times") * inverse).cast("float").alias("weight"))
     prepared = saved(weighed.groupBy("query_id").agg(F.sort_array(F.collect_set(term)).alias("t")), "queries")
     shards = texts // SHARD_DOCUMENTS + 1
-    dealt = docs.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
-    everywhere = prepared.select("query_id", "t.term", "t.weight", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
-
-    def answer(own: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        if len(own) and len(asked):
-            index = Index(own["id"].to_numpy(), pa.array(own["text"], pa.string()), average)
-            for query, terms, weights in zip(asked["query_id"], asked["term"], asked["weight"]):
-                best, scores = index.search(np.asarray(terms, np.int64).view(np.uint64), np.asarray(weights), k)
-                rows.append(pd.DataFrame({"query_id": query, "id": index.ids[best], "score": scores}))
-        return pd.concat(rows) if rows else pd.DataFrame({"query_id": [], "id": [], "score": []})
-
-    found = dealt.groupBy("shard").cogroup(everywhere.groupBy("shard")).applyInPandas(answer, "query_id long, id long, score double")
+    nothing = F.lit(None)
+    dealt = docs.select(
+        F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"),
+        F.lit(False).alias("asks"),
+        "id",
+        "text",
+        nothing.cast("array<bigint>").alias("term"),
+        nothing.cast("array<float>").alias("weight"),
+    )
+    everywhere = prepared.select(
+        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
+        F.lit(True).alias("asks"),
+        F.col("query_id").alias("id"),
+        nothing.cast("string").alias("text"),
+        "t.term",
+        "t.weight",
+    )
+    together = dealt.unionByName(everywhere).repartitionById(shards, "shard").sortWithinPartitions("shard", "asks")
+    found = together.mapInArrow(lambda batches: answers(batches, average, k), "query_id long, id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")

@@ -4,7 +4,10 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
+
 from msgflow.llm import search as S
+from msgflow.llm.words import text_blocks, word_hashes
 
 
 def brute(docs, queries, k):
@@ -43,3 +46,22 @@ def test_matches_full_scoring(spark, monkeypatch):
         for (rank, doc, score), top in zip(got, best):
             assert abs(score - top) < 1e-3 * max(1, top) and abs(scores[doc] - top) < 1e-3 * max(1, top)
     assert S.search(frame.limit(0), frame.limit(0)).count() == 0
+
+
+def test_queries_pass_through_a_batch_at_a_time():
+    (data, offsets), = text_blocks(pa.array(["red"]))
+    red = int(word_hashes(data, offsets)[0].view("int64")[0])
+    kinds = {"shard": pa.int32(), "asks": pa.bool_(), "id": pa.int64(), "text": pa.string(), "term": pa.list_(pa.int64()), "weight": pa.list_(pa.float32())}
+    taken = []
+
+    def batches():
+        for shard in (0, 1):
+            rows = [(shard, False, 10 * shard + i, t, None, None) for i, t in enumerate(["red fox", "blue", "red"])]
+            for part in (rows[:2], rows[2:], *[[(shard, True, 100 + q, None, [red], [1.0])] for q in range(3)]):
+                taken.append(part)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*part), kinds.values())], list(kinds))
+
+    found = S.answers(batches(), 1.5, 5)
+    assert next(found).to_pydict()["id"] == [2, 0] and len(taken) == 3
+    rest = [b.to_pydict() for b in found]
+    assert [(b["query_id"][0], b["id"]) for b in rest] == [(101, [2, 0]), (102, [2, 0])] + [(100 + q, [12, 10]) for q in range(3)]
