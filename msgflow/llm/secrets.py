@@ -27,7 +27,17 @@ PART = r"""[^"'=&?,;]"""
 # A value with all that stands between it and the one before, and what follows it.
 # What an equals sign assigns to is the name of a value and none itself.
 RUN = rf"""(?s)(.*?)(?<![A-Za-z0-9+/_-])({VALUE}+)(?!=["']?[A-Za-z0-9])(?=({PART}*))"""
-CREDENTIAL_NAME = r"(?i)(token|secret|passw|api.?key|credential|private|auth)"
+CREDENTIAL_NAME = r"(?i)(token|secret(?!ar)|passw|api.?key|credential|private|auth(?!or(?!i[sz])))"
+# A name without its value yet, at most one word back.
+NAME_WAITS = CREDENTIAL_NAME + r"""[\w-]*["'\\)\]]*[:=]*>?(\s\S+)?$"""
+# A value of any kind behind a credential's name: in the same word, or at the
+# start of one (marked by a space) that follows the name.  Quoted values reach to
+# the closing quote.  Addresses and assignments hold values of their own.
+NAMED = (
+    rf"""(?s)((?:^\x20[:=>]*|{CREDENTIAL_NAME.replace("(token", "(?:token")}[\w-]*["'\\\]]*[:=]+>?)["'\\(\[{{<]*)"""
+    r"""(?![A-Za-z+]{2,12}://|[\w.-]+=["']?[A-Za-z0-9])(?=[^"'\s]*[A-Za-z0-9])"""
+    r"""((?<=")[^"]*[^"\\](?=\\?")|(?<=')[^']*[^'\\](?=\\?')|[^"'\s&,;<>(){}\[\]]*[^"'\s&,;<>(){}\[\].:\\])"""
+)
 # Word parts that identifiers and file names are made of.
 DICTIONARY = (
     "access account admin app archive article backup base blog build cache case client code config content copy count "
@@ -37,25 +47,46 @@ DICTIONARY = (
     "result sample script section server service session site source stage start state story summary system table "
     "task template test text thread time title topic type update upload user value version video view week year"
 ).split()
-FEATURES = ["length", "changes", "dictionary", "path", "named", "digits"]
+FEATURES = ["length", "changes", "dictionary", "path", "named", "digits", "assigned"]
 TRAINING_FINDINGS = 20_000
 # The most negative findings for each positive one in training.
 NEGATIVES_EACH = 3
 TREES = 15
 
 
-def _candidates(words: Column) -> Column:
+def _candidates(words: Column, near_names: Column) -> Column:
     """An array of the candidates among a text's words: ``value``, the number of
     the ``word`` that holds it, and its features.
 
     A word without white space can be a whole address or file, so every run in
-    it is a candidate, judged by what stands next to that run.
+    it is a candidate, judged by what stands next to that run.  Behind a
+    credential's name, values of any length and kind are candidates too;
+    ``near_names`` has the words of texts that hold such a name.
     """
     long = F.filter(F.transform(words, lambda w, i: F.struct(w.alias("w"), i.alias("i"))), lambda c: c["w"].rlike(VALUE))
 
+    def before(i: Column) -> Column:
+        start = F.greatest(i - 1, F.lit(1))
+        return F.array_join(F.slice(words, start, i + 1 - start), " ")
+
+    def behind_name(w: Column, i: Column) -> Column:
+        text = F.when(before(i).rlike(NAME_WAITS), F.concat(F.lit(" "), w)).when(w.rlike(CREDENTIAL_NAME), w)
+        return F.struct(i.alias("i"), text.alias("w"))
+
+    def values(c: Column) -> Column:
+        runs = F.arrays_zip(*[F.regexp_extract_all(c["w"], F.lit(NAMED), F.lit(group)) for group in (1, 2)])
+        return F.struct(c["i"].alias("i"), before(c["i"]).alias("beside"), runs.alias("runs"))
+
+    def place_named(c: Column) -> Column:
+        def one(run: Column) -> Column:
+            near = F.concat(c["beside"], run["0"])
+            return F.struct(c["i"].alias("i"), F.lit("").alias("before"), run["1"].alias("value"), F.lit("").alias("after"), near.alias("near"))
+
+        # Long runs are candidates already.
+        return F.transform(F.filter(c["runs"], lambda run: ~run["1"].rlike(f"^{VALUE}$")), one)
+
     def cut(c: Column) -> Column:
-        start = F.greatest(c["i"] - 1, F.lit(1))
-        beside = F.array_join(F.slice(words, start, c["i"] + 1 - start), " ")
+        beside = before(c["i"])
         runs = F.arrays_zip(*[F.regexp_extract_all(c["w"], F.lit(RUN), F.lit(group)) for group in (1, 2, 3)])
         return F.struct(c["i"].alias("i"), F.concat(beside, F.lit(" ")).alias("beside"), runs.alias("runs"))
 
@@ -83,17 +114,25 @@ def _candidates(words: Column) -> Column:
             F.regexp_count(F.concat(lead, value, c["after"]), F.lit(r"[/\\.@:]")),
             c["near"].rlike(CREDENTIAL_NAME).cast("int"),
             F.regexp_count(value, F.lit("[0-9]")) / size,
+            c["near"].rlike(r"""[:=]>?[\s"'\\(\[{<]*$""").cast("int"),
         ]
         return F.struct(value.alias("value"), c["i"].alias("word"), *[f.cast("double").alias(n) for f, n in zip(features, FEATURES)])
 
-    return F.transform(F.flatten(F.transform(F.transform(long, cut), place)), describe)
+    named = F.filter(F.transform(near_names, behind_name), lambda c: c["w"].isNotNull())
+    # Values with punctuation come first, so that they are replaced before the runs inside them.
+    found = F.concat(F.flatten(F.transform(F.transform(named, values), place_named)), F.flatten(F.transform(F.transform(long, cut), place)))
+    return F.transform(found, describe)
 
 
 def with_candidates(docs: DataFrame, text_col: str, out: str) -> DataFrame:
     """Add the candidates of each text; null and empty texts have none."""
     words = F.split(F.coalesce(F.col(text_col), F.lit("")), r"[\x20\x09-\x0D]+")
     # A column of its own, so that neighbours are looked up without splitting again.
-    return docs.withColumn("_words", words).withColumn(out, _candidates(F.col("_words"))).drop("_words")
+    split = docs.withColumn("_words", words)
+    # "api" and "key" may stand on two lines.
+    holds_name = F.col(text_col).rlike(CREDENTIAL_NAME.replace("api.?key", "api"))
+    near_names = F.when(holds_name, F.col("_words")).otherwise(F.array().cast("array<string>"))
+    return split.withColumn(out, _candidates(F.col("_words"), near_names)).drop("_words")
 
 
 def evident_findings(found: DataFrame) -> DataFrame:
@@ -106,7 +145,12 @@ def evident_findings(found: DataFrame) -> DataFrame:
     random = (F.col("changes") > 0.2) & (F.col("dictionary") < 0.4)
     none = (F.col("digits") == 1) | (F.col("dictionary") >= 0.6) | ((F.col("path") > 0) & (F.col("named") == 0))
     label = F.when(none, 0.0).when(random & (F.col("named") == 1), 1.0)
-    return found.withColumn("label", label).where("label is not null")
+    # Short values and those without digits may be plain words.
+    mixed = ((F.col("digits") > 0) & (F.col("changes") > 0.2)) | (F.col("changes") > 0.5) | (F.col("length") >= 16)
+    chosen = (F.col("assigned") == 1) & (F.col("length") >= 8) & (F.col("dictionary") < 0.4) & mixed
+    plain = (F.col("digits") == 0) & ((F.col("assigned") == 0) | ((F.col("length") < 12) & (F.col("changes") <= 0.5)))
+    other = F.when(none | plain, 0.0).when(chosen, 1.0)
+    return found.withColumn("label", F.when(F.col("value").rlike(f"^{VALUE}$"), label).otherwise(other)).where("label is not null")
 
 
 def _expression(lines: list[str]) -> str:
@@ -148,7 +192,10 @@ def train(findings: DataFrame, seed: int = 0) -> str:
 def learn(docs: DataFrame, text_col: str = "text") -> str:
     """Train on the evident findings of the texts."""
     found = with_candidates(docs.select(text_col), text_col, "_found").select(F.explode("_found").alias("c")).select("c.*")
-    return train(evident_findings(found))
+    findings = evident_findings(found)
+    # Credentials of the same kind can be shorter than those the texts happen to hold.
+    shorter = findings.where("label = 1 and length > 16").withColumn("length", 8.0 + F.pmod(F.xxhash64("value"), F.lit(8)))
+    return train(findings.unionByName(shorter))
 
 
 def with_secrets(docs: DataFrame, forest: str, text_col: str = "text", out: str = "secrets") -> DataFrame:
@@ -159,5 +206,13 @@ def with_secrets(docs: DataFrame, forest: str, text_col: str = "text", out: str
 
 
 def redacted(text: Column, secrets: Column, mark: str = "[SECRET]") -> Column:
-    """The text with every found value replaced."""
-    return F.when(F.size(secrets) > 0, F.aggregate(secrets, text, lambda t, s: F.replace(t, s["value"], F.lit(mark)))).otherwise(text)
+    """The text with every found value replaced; short values only where they
+    stand by themselves, not inside longer words."""
+    plain = mark.replace("\\", r"\\").replace("$", r"\$")
+
+    def replaced(t: Column, s: Column) -> Column:
+        quoted = F.replace(s["value"], F.lit(r"\E"), F.lit(r"\E\\E\Q"))
+        alone = F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), quoted, F.lit(r"\E(?![A-Za-z0-9])"))
+        return F.when(F.length(s["value"]) >= 16, F.replace(t, s["value"], F.lit(mark))).otherwise(F.regexp_replace(t, alone, F.lit(plain)))
+
+    return F.when(F.size(secrets) > 0, F.aggregate(secrets, text, replaced)).otherwise(text)
