@@ -1,14 +1,10 @@
-import os
 import tempfile
 
 import pytest
+from data_folders import data_root
 from pyspark.sql import SparkSession
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     s = (

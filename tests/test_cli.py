@@ -4,7 +4,7 @@ import os
 import subprocess
 import sys
 
-from conftest import data_root
+from data_folders import data_root
 
 from msgflow.__main__ import batch_jobs
 

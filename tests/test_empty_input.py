@@ -4,7 +4,7 @@ results for an empty input."""
 import inspect
 
 import pytest
-from conftest import data_root
+from data_folders import data_root
 
 from msgflow.plans import batch
 from msgflow.streaming import runs

@@ -6,7 +6,7 @@ import json
 import os
 
 import pytest
-from conftest import data_root
+from data_folders import data_root
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 

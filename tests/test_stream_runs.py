@@ -10,7 +10,7 @@ from msgflow.streaming import runs as R
 
 @pytest.fixture(scope="module", params=["odd", "sf0.001"])
 def folder(request):
-    from conftest import data_root
+    from data_folders import data_root
 
     return f"{data_root()}/{request.param}"
 
