@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgflow.llm import byte_bpe, language_id, ngram_join, quality_rules, secrets, source_mix, toxicity
+from msgflow.llm import byte_bpe, language_id, line_dedup, ngram_join, quality_rules, secrets, source_mix, toxicity
 from msgflow.llm import search
 from msgflow.llm import token_counts as counts
 
@@ -94,6 +94,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return ngram_join.link_documents(documents(spark, data_dir))
 
 
+def unique_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines every document loses to others, and a digest of the rest."""
+    kept = line_dedup.drop_repeated_lines(documents(spark, data_dir))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every credential found: the document, the number of the word that holds
     it, the value and the share of trees that call it a secret."""

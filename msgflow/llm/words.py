@@ -55,12 +55,20 @@ def text_blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[np.n
         row = end
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of the bytes between each start and end, with A-Z lower-cased."""
+    power, inverse = _powers(1 << max(len(data) - 1, 1).bit_length())
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_tables()[1][data] * power[: len(data)], out=sums[1:])
+    hashes = (sums[ends] - sums[starts]) * inverse[starts]
+    return _mix(hashes + (ends - starts).astype(np.uint64))
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word, and where each text's words begin and end."""
     if not len(data):
         return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
-    white, lower = _tables()
-    inside = ~white[data]
+    inside = ~_tables()[0][data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
@@ -68,11 +76,27 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     first[borders] = inside[borders]
     last[borders - 1] = inside[borders - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    power, inverse = _powers(1 << max(len(data) - 1, 1).bit_length())
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(lower[data] * power[: len(data)], out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * inverse[starts]
-    return _mix(hashes + (ends - starts).astype(np.uint64)), np.searchsorted(starts, offsets)
+    return span_hashes(data, starts, ends), np.searchsorted(starts, offsets)
+
+
+def line_keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All lines of several texts: the number of each one's text, where it starts
+    and ends, and its key's hash and length in code points.
+
+    The key is the line without ASCII white space at its ends, A-Z lower-cased.
+    An empty text is one empty line.
+    """
+    breaks = np.flatnonzero(data == 10)
+    row = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(breaks, offsets)) + 1)
+    starts = np.sort(np.concatenate([offsets[:-1], breaks + 1]))
+    ends = np.sort(np.concatenate([offsets[1:], breaks]))
+    solid = np.flatnonzero(~_tables()[0][data])
+    first, last = np.searchsorted(solid, starts), np.searchsorted(solid, ends)
+    some = last > first
+    begin, end = starts.copy(), starts.copy()
+    begin[some], end[some] = solid[first[some]], solid[last[some] - 1] + 1
+    points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    return row, starts, ends, span_hashes(data, begin, end), points[end] - points[begin]
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
