@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgflow.llm import byte_bpe, language_id, line_dedup, ngram_join, quality_rules, secrets, source_mix, toxicity
-from msgflow.llm import search
+from msgflow.llm import search, token_alignment
 from msgflow.llm import token_counts as counts
 
 
@@ -94,6 +94,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return ngram_join.link_documents(documents(spark, data_dir))
 
 
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the byte-level tokens of every document line up with its pieces."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return token_alignment.align_documents(documents(spark, data_dir), *files)[0]
+
+
 def unique_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines every document loses to others, and a digest of the rest."""
     kept = line_dedup.drop_repeated_lines(documents(spark, data_dir))
