@@ -12,9 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgflow.llm import byte_bpe, language_id, line_dedup, ngram_join, quality_rules, secrets, source_mix, toxicity
-from msgflow.llm import search, token_alignment
+from msgflow.llm import search, token_alignment, url_filter
 from msgflow.llm import token_counts as counts
 
+# Which parts of the web are let through or kept out, whatever the list says.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+# Host names that advertise gambling, pills, adult content, tracking or spam.
+ADVERTISING = r"(^|\.)(casino|cheap|free|adult|spam|ads)-"
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
@@ -106,6 +111,14 @@ def unique_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verdict for the URL of every page: by the rules, else blocked if it is
+    on the list of all URLs seen on advertising hosts."""
+    pages = spark.read.parquet(f"{data_dir.rstrip('/')}/pages.parquet").select("page_id", "url")
+    listed = pages.where(url_filter.host(F.col("url")).rlike(ADVERTISING)).select("url")
+    return url_filter.judge(pages, listed, URL_RULES)
+
+
 def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every credential found: the document, the number of the word that holds
     it, the value and the share of trees that call it a secret."""
