@@ -124,7 +124,8 @@ def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
     it, the value and the share of trees that call it a secret."""
     docs = documents(spark, data_dir)
     found = secrets.with_secrets(docs.select("doc_id", "text"), secrets.learn(docs))
-    return found.select("doc_id", F.explode("secrets").alias("s")).select("doc_id", "s.word", "s.value", "s.score")
+    each = found.select("doc_id", F.explode_outer("secrets").alias("s")).where("s is not null")
+    return each.select("doc_id", "s.word", "s.value", "s.score")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ Any long run of letters and digits is a candidate.  A forest judges it by its
 length, how often it changes between kinds of characters, how much of it is
 dictionary words, path characters around it, and the words beside it.  The
 forest learns from labelled findings; :func:`evident_findings` makes some from
-the texts themselves where nobody has reviewed any.
+the texts themselves where nobody has reviewed any.  Some of these are learned
+without the name beside them, so that keys are found where no name is.
 
 The trained trees are applied as one SQL expression to the candidates inside
 each row, so scanning is a single pass that moves no text.
@@ -13,6 +14,7 @@ each row, so scanning is a single pass that moves no text.
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -38,7 +40,13 @@ NAMED = (
     r"""(?![A-Za-z+]{2,12}://|[\w.-]+=["']?[A-Za-z0-9])(?=[^"'\s]*[A-Za-z0-9])"""
     r"""((?<=")[^"]*[^"\\](?=\\?")|(?<=')[^']*[^'\\](?=\\?')|[^"'\s&,;<>(){}\[\]]*[^"'\s&,;<>(){}\[\].:\\])"""
 )
-# Word parts that identifiers and file names are made of.
+# Keys whose issuers give them a form of their own.
+KEY_FORMAT = (
+    r"^(AKIA[0-9A-Z]{16}|gh[opsu]_[0-9A-Za-z]{36}|glpat-[0-9A-Za-z_-]{20}|AIza[0-9A-Za-z_-]{35}"
+    r"|[sr]k_(live|test)_[0-9A-Za-z]{24,}|xox[abp]-[0-9A-Za-z-]{20,}|npm_[0-9A-Za-z]{36})$"
+)
+# Word parts that identifiers and file names are made of, besides the common
+# words of the texts.
 DICTIONARY = (
     "access account admin app archive article backup base blog build cache case client code config content copy count "
     "data date day default demo document download draft event example file final first form group home html image "
@@ -49,12 +57,26 @@ DICTIONARY = (
 ).split()
 FEATURES = ["length", "changes", "dictionary", "path", "named", "digits", "assigned"]
 TRAINING_FINDINGS = 20_000
+# The most texts that findings are looked for in: of those with a credential's
+# name or a known kind of key, and of the others.
+TRAINING_TEXTS = 20_000
+COMMON_WORDS = 400
+# Keys of this length and more are learned without their names too.
+BARE_LENGTH = 20
 # The most negative findings for each positive one in training.
 NEGATIVES_EACH = 3
 TREES = 15
 
 
-def _candidates(words: Column, near_names: Column) -> Column:
+@dataclass(frozen=True)
+class Scanner:
+    """A dictionary, and the forest's share of votes for a candidate ``c`` as SQL."""
+
+    dictionary: list[str]
+    votes: str
+
+
+def _candidates(words: Column, near_names: Column, dictionary: list[str]) -> Column:
     """An array of the candidates among a text's words: ``value``, the number of
     the ``word`` that holds it, and its features.
 
@@ -104,7 +126,7 @@ def _candidates(words: Column, near_names: Column) -> Column:
         value = c["value"]
         size = F.length(value)
         kinds = F.regexp_count(value, F.lit("[0-9]+|[a-z]+|[A-Z]+|[^0-9A-Za-z]+"))
-        unknown = F.length(F.regexp_replace(F.lower(value), "|".join(DICTIONARY), ""))
+        unknown = F.length(F.regexp_replace(F.lower(value), "|".join(dictionary), ""))
         # A colon right before a value gives it a name and is no part of a path.
         lead = F.regexp_extract(c["before"], f"({PART}*?):?$", 1)
         features = [
@@ -124,23 +146,30 @@ def _candidates(words: Column, near_names: Column) -> Column:
     return F.transform(found, describe)
 
 
-def with_candidates(docs: DataFrame, text_col: str, out: str) -> DataFrame:
-    """Add the candidates of each text; null and empty texts have none."""
+def with_candidates(docs: DataFrame, text_col: str, out: str, dictionary: list[str] = DICTIONARY) -> DataFrame:
+    """Add the candidates of each text; null and empty texts have none.
+
+    Explode them with ``explode_outer``: Spark moves the test for empty arrays
+    that comes with ``explode`` below the column, and finds all candidates again.
+    """
     words = F.split(F.coalesce(F.col(text_col), F.lit("")), r"[\x20\x09-\x0D]+")
     # A column of its own, so that neighbours are looked up without splitting again.
-    split = docs.withColumn("_words", words)
+    own = "_words" + "_" * sum(c.lower().startswith("_words") for c in docs.columns)
+    while own in (c.lower() for c in docs.columns):
+        own += "_"
+    split = docs.withColumn(own, words)
     # "api" and "key" may stand on two lines.
     holds_name = F.col(text_col).rlike(CREDENTIAL_NAME.replace("api.?key", "api"))
-    near_names = F.when(holds_name, F.col("_words")).otherwise(F.array().cast("array<string>"))
-    return split.withColumn(out, _candidates(F.col("_words"), near_names)).drop("_words")
+    near_names = F.when(holds_name, F.col(own)).otherwise(F.array().cast("array<string>"))
+    return split.withColumn(out, _candidates(F.col(own), near_names, dictionary)).drop(own)
 
 
 def evident_findings(found: DataFrame) -> DataFrame:
     """Label the candidates whose surroundings leave no doubt.
 
-    A mixed value beside a credential's name is one; digits alone, values made
-    of dictionary words, and parts of addresses and paths are none.  All other
-    candidates stay unlabelled.
+    A mixed value beside a credential's name is one, and so is a key of a known
+    format; digits alone, values made of dictionary words, and parts of
+    addresses and paths are none.  All other candidates stay unlabelled.
     """
     random = (F.col("changes") > 0.2) & (F.col("dictionary") < 0.4)
     none = (F.col("digits") == 1) | (F.col("dictionary") >= 0.6) | ((F.col("path") > 0) & (F.col("named") == 0))
@@ -150,7 +179,8 @@ def evident_findings(found: DataFrame) -> DataFrame:
     chosen = (F.col("assigned") == 1) & (F.col("length") >= 8) & (F.col("dictionary") < 0.4) & mixed
     plain = (F.col("digits") == 0) & ((F.col("assigned") == 0) | ((F.col("length") < 12) & (F.col("changes") <= 0.5)))
     other = F.when(none | plain, 0.0).when(chosen, 1.0)
-    return found.withColumn("label", F.when(F.col("value").rlike(f"^{VALUE}$"), label).otherwise(other)).where("label is not null")
+    label = F.when(F.col("value").rlike(KEY_FORMAT), 1.0).when(F.col("value").rlike(f"^{VALUE}$"), label).otherwise(other)
+    return found.withColumn("label", label).where("label is not null")
 
 
 def _expression(lines: list[str]) -> str:
@@ -189,19 +219,50 @@ def train(findings: DataFrame, seed: int = 0) -> str:
     return "(" + " + ".join(votes) + f") / {len(votes)}D"
 
 
-def learn(docs: DataFrame, text_col: str = "text") -> str:
-    """Train on the evident findings of the texts."""
-    found = with_candidates(docs.select(text_col), text_col, "_found").select(F.explode("_found").alias("c")).select("c.*")
-    findings = evident_findings(found)
-    # Credentials of the same kind can be shorter than those the texts happen to hold.
-    shorter = findings.where("label = 1 and length > 16").withColumn("length", 8.0 + F.pmod(F.xxhash64("value"), F.lit(8)))
-    return train(findings.unionByName(shorter))
+def common_words(texts: DataFrame, text_col: str) -> list[str]:
+    """The words of four letters or more that most of the texts hold."""
+    words = F.array_distinct(F.split(F.lower(F.col(text_col)), "[^a-z]+"))
+    # Words that could be hexadecimal digits are no sign of a word.
+    held = texts.select(F.explode_outer(words).alias("word")).where(r"word rlike '^[a-z]{4,}$' and word rlike '[g-z]'")
+    counted = held.groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(COMMON_WORDS)
+    return [r["word"] for r in counted.collect()]
+
 
+def learn(docs: DataFrame, text_col: str = "text") -> Scanner:
+    """Train on the evident findings of a sample of the texts.
 
-def with_secrets(docs: DataFrame, forest: str, text_col: str = "text", out: str = "secrets") -> DataFrame:
-    """Add an array of the secrets in each text: ``value``, ``word``, ``score``."""
-    found = with_candidates(docs, text_col, out)
-    scored = F.expr(f"transform(`{out}`, c -> named_struct('value', c.value, 'word', c.word, 'score', {forest}))")
+    The sample has at most about ``TRAINING_TEXTS`` different texts that hold a
+    credential's name or a known kind of key, and as many others.
+    """
+    text = F.col(text_col)
+    likely = text.rlike(CREDENTIAL_NAME.replace("api.?key", "api")) | text.rlike(KEY_FORMAT.strip("^$"))
+    texts = docs.where(text.isNotNull()).select(text.alias("text"), likely.alias("likely"), F.xxhash64(text).alias("h"))
+    sizes = {r["likely"]: r["n"] for r in texts.groupBy("likely").agg(F.approx_count_distinct("h").alias("n")).collect()}
+    share = F.coalesce(*[F.when(F.col("likely") == k, min(1.0, TRAINING_TEXTS / n)) for k, n in sizes.items()], F.lit(0.0))
+    chosen = texts.where(F.pmod(F.xxhash64("h"), F.lit(1 << 30)) < share * (1 << 30)).select("text").distinct()
+    sample = saved(chosen, "training_texts")
+    dictionary = sorted({*DICTIONARY, *common_words(sample, "text")}, key=lambda w: (-len(w), w))
+    found = with_candidates(sample, "text", "found", dictionary).select(F.explode_outer("found").alias("c")).where("c is not null")
+    findings = saved(evident_findings(found.select("c.*")), "evident_findings")
+    # Credentials of the same kind can have other lengths than those the texts
+    # happen to hold, or stand without a name.
+    certain = findings.where("label = 1")
+    shorter = certain.where("length > 16").withColumn("length", 8.0 + F.pmod(F.xxhash64("value"), F.lit(8)))
+    bare = certain.where(f"length >= {BARE_LENGTH} and digits > 0 and changes > 0.2 and dictionary < 0.4")
+    length = F.lit(float(BARE_LENGTH)) + F.pmod(F.xxhash64("value", F.lit("bare")), F.lit(2 * BARE_LENGTH + 1))
+    bare = bare.withColumns({"length": length, "named": F.lit(0.0), "assigned": F.lit(0.0), "path": F.lit(0.0)})
+    votes = train(findings.unionByName(shorter.where("named = 1")).unionByName(bare))
+    # A key of a known format needs no vote.
+    return Scanner(dictionary, f"if(c.value rlike r'{KEY_FORMAT}', 1.0D, {votes})")
+
+
+def with_secrets(docs: DataFrame, scanner: Scanner, text_col: str = "text", out: str = "secrets") -> DataFrame:
+    """Add an array of the secrets in each text: ``value``, ``word``, ``score``.
+
+    A column named ``out`` is replaced.
+    """
+    found = with_candidates(docs, text_col, out, scanner.dictionary)
+    scored = F.expr(f"transform(`{out}`, c -> named_struct('value', c.value, 'word', c.word, 'score', {scanner.votes}))")
     return found.withColumn(out, F.filter(scored, lambda c: c["score"] >= 0.5))
 
 
