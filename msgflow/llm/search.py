@@ -24,7 +24,8 @@ from msgflow.llm.saved import saved
 from msgflow.llm.words import text_blocks, word_hashes
 
 K1, B = 1.2, 0.75
-SHARD_DOCUMENTS = 32_000
+# What a shard's index takes grows with its words, not with its documents.
+SHARD_WORDS = 6_000_000
 RANGE_BITS = 6  # 64 documents share one maximum
 FIRST_RANGES = 16
 
@@ -55,11 +56,14 @@ def _query_terms(batches):
         row = 0
         for data, offsets in text_blocks(batch.column(1)):
             words, bounds = word_hashes(data, offsets)
-            for begin, end in zip(bounds[:-1], bounds[1:]):
-                terms, times = np.unique(words[begin:end], return_counts=True)
-                columns = [pa.array([ids[row].as_py()] * len(terms), pa.int64()), pa.array(terms.view(np.int64)), pa.array(times)]
-                yield pa.RecordBatch.from_arrays(columns, ["query_id", "term", "times"])
-                row += 1
+            query = np.repeat(np.arange(row, row + len(offsets) - 1), np.diff(bounds))
+            order = np.lexsort((words, query))
+            words, query = words[order], query[order]
+            first = np.flatnonzero(np.append(True, (words[1:] != words[:-1]) | (query[1:] != query[:-1]))[: len(words)])
+            times = np.diff(np.append(first, len(words)))
+            columns = [ids.take(pa.array(query[first])), pa.array(words[first].view(np.int64)), pa.array(times)]
+            yield pa.RecordBatch.from_arrays(columns, ["query_id", "term", "times"])
+            row += len(offsets) - 1
 
 
 def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -119,8 +123,8 @@ class Index:
             gain = self.weight[postings] * np.repeat(weight[use], self.size[entries[use]])
             scores += np.bincount(self.document[postings], gain, len(scores))
             done, step = done + step, step * 4
-        scores = np.round(scores, 4)
-        found = np.flatnonzero(scores >= max(np.partition(scores, -k)[-k] if len(scores) >= k else 0, 1e-4))
+        # Every document's terms are added up in the same order, so equal ones tie.
+        found = np.flatnonzero((scores > 0) & (scores >= (np.partition(scores, -k)[-k] if len(scores) >= k else 0)))
         best = found[np.lexsort((self.ids[found], -scores[found]))][:k]
         return best, scores[best]
 
@@ -166,7 +170,8 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_
 
     Both tables have ``id_col`` and ``text_col``.  Ties go to the smaller id.
     Texts without words are neither found nor answered, and rows without an id
-    take no part.
+    take no part.  Rows of ``queries`` that share an id are one query of all
+    their words.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     asked = queries.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
@@ -178,8 +183,8 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_
     inverse = F.log(1 + (texts - F.col("texts") + 0.5) / (F.col("texts") + 0.5))
     weighed = asked.mapInArrow(_query_terms, "query_id long, term long, times long").join(terms.drop("words"), "term")
     term = F.struct("term", (F.col("times") * inverse).cast("float").alias("weight"))
-    prepared = saved(weighed.groupBy("query_id").agg(F.sort_array(F.collect_set(term)).alias("t")), "queries")
-    shards = texts // SHARD_DOCUMENTS + 1
+    prepared = saved(weighed.groupBy("query_id").agg(F.sort_array(F.collect_list(term)).alias("t")), "queries")
+    shards = words // SHARD_WORDS + 1
     nothing = F.lit(None)
     dealt = docs.select(
         F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"),

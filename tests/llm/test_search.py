@@ -35,7 +35,7 @@ def test_matches_full_scoring(spark, monkeypatch):
     vocabulary = [f"w{int(rng.paretovariate(0.6)) % 3000}" for _ in range(4000)]
     docs = [(i, " ".join(rng.choices(vocabulary, k=rng.randrange(1, 80)))) for i in range(1500)]
     docs += [(2000, None), (2001, ""), (2002, docs[3][1]), (2003, "long " * 5000)]
-    monkeypatch.setattr(S, "SHARD_DOCUMENTS", 400)
+    monkeypatch.setattr(S, "SHARD_WORDS", 20_000)
     frame = spark.createDataFrame([(i, t, 1.0) for i, t in docs] + [(None, "w1", 1.0)], "doc_id long, text string, score double")
     queries = [d for d in docs if d[0] % 20 == 0]
     rows = S.search(frame, frame.where("doc_id % 20 = 0"), 5).collect()
@@ -65,3 +65,12 @@ def test_queries_pass_through_a_batch_at_a_time():
     assert next(found).to_pydict()["id"] == [2, 0] and len(taken) == 3
     rest = [b.to_pydict() for b in found]
     assert [(b["query_id"][0], b["id"]) for b in rest] == [(101, [2, 0]), (102, [2, 0])] + [(100 + q, [12, 10]) for q in range(3)]
+
+
+def test_a_term_in_every_document_finds_some(spark):
+    rows = [(i, "common") for i in range(30_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    asked = spark.createDataFrame([(1, "common"), (2, "common"), (2, "common"), (3, "unknown")], "doc_id long, text string")
+    found = S.search(docs, asked, 3).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.rank, r.doc_id) for r in found] == [(q, i + 1, i) for q in (1, 2) for i in range(3)]
+    assert abs(found[3].score - 2 * found[0].score) < 1e-9
