@@ -14,6 +14,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,6 +25,8 @@ from pyspark.sql import types as T
 BLOCK_BYTES = 1 << 22
 REMEMBERED_WORDS = 1 << 20
 MARKS = ".,;:!?"
+# Special strings stand in such brackets and match in their own case only.
+BRACKET = b"<"
 _CUT = re.compile(r"[\t\n\r ]")
 
 
@@ -47,6 +50,12 @@ def blocks(texts: list[str | None], size: int = BLOCK_BYTES) -> Iterator[list[tu
         yield block
 
 
+def ends_in_letter(word: str) -> bool:
+    """Whether a word still ends in a letter once it is normalised: some letters
+    become a letter and a combining mark."""
+    return word[-1:].isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower()[-1].isalpha())
+
+
 class WordCounter:
     """Counts tokens of texts through the distinct words they hold."""
 
@@ -71,8 +80,8 @@ class WordCounter:
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             self.known.clear()
             new = list(words)
-        texts = [(w.lower() if w.isascii() else w).decode() for w in new]
-        stems = [t[:-1] if t[-1] in self.marks and t[-2:-1].isalpha() else t for t in texts]
+        texts = [(w.lower() if w.isascii() and BRACKET not in w else w).decode() for w in new]
+        stems = [t[:-1] if t[-1] in self.marks and ends_in_letter(t[:-1]) else t for t in texts]
         distinct = list(set(stems))
         counts = dict(zip(distinct, self._encode(distinct)))
         for word, text, stem in zip(new, texts, stems):

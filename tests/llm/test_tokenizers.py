@@ -2,6 +2,7 @@
 
 import base64
 import os
+import random
 
 import pytest
 import tiktoken
@@ -76,3 +77,15 @@ def test_empty_table(spark, vocab_dir):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert token_counts.token_counts(none, os.path.join(vocab_dir, "word_bpe_49k.json")).count() == 0
     assert byte_bpe.encode_documents(none, os.path.join(vocab_dir, "byte_bpe_multi_50k.tiktoken")).count() == 0
+
+
+def test_counts_of_many_short_texts_are_the_tokenizer_s_own(vocab_dir):
+    path = os.path.join(vocab_dir, "word_bpe_49k.json")
+    counter = token_counts.WordCounter(path)
+    rng = random.Random(12)
+    parts = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "<|", "|>", "word", "Word", "STRASSE", "don't", "'S", "'ll", *".,;:!?'<>-_", "İ", "ı", "ß", "ẞ", "é",
+             "e\u0301", "\u0307", "\u0958", "\u0b5c", "ﬁ", "ǅ", "Σ", "ς", "12", "٣", "½", "日本", "🙂", "\u200d", "\xa0", "\u2028", "\x1c", "\x85", " ", "  ", "\t", "\n", "\r\n", "\x0b", "\x0c"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(1, 7))) for _ in range(60_000)]
+    want = [len(e) for e in counter.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    wrong = [(t, g, w) for t, g, w in zip(texts, counter.count(texts), want) if g != w]
+    assert not wrong, wrong[:10]
