@@ -53,11 +53,18 @@ class Vocabulary:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         pattern = SPLIT_PATTERN.replace(r"\p{White_Space}", r"\s").replace(r"\P{White_Space}", r"\S")
         self.texts = tiktoken.Encoding("texts", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-        self.pieces = tiktoken.Encoding("pieces", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
 
+    @functools.cached_property
+    def pieces(self):
+        """An encoder for single pre-tokens, which few texts need."""
+        import tiktoken
+
+        ranks = {token: rank for rank, token in enumerate(self.tokens) if token}
+        return tiktoken.Encoding("pieces", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
         if len(text) >= 10000 and compiled(WHITE_RUN).search(text):

@@ -21,18 +21,20 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from msgflow.llm.words import sized
+
 UNKNOWN = "und"
 PAD, SPACE = 1, 32
 ORDER = 4
-BLOCK_CHARS = 1 << 20
-# The most labelled texts per language that models are counted from, and the
-# most distinct runs kept for each.
+BLOCK_CHARS = 1 << 18
+# The most labelled texts per language that models are counted from, and about
+# the most characters in them.
 TRAINING_TEXTS = 1500
-TRAINING_RUNS = 200_000
+TRAINING_CHARS = 6_000_000
 # Below so many labelled texts, a language keeps none out of its counts.
 FEW_TEXTS = 50
 
@@ -200,7 +202,8 @@ def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, texts: int = TRAINING_TEXTS) -> Models:
-    """Fit models on at most about ``texts`` labelled texts per language.
+    """Fit models on at most about ``texts`` labelled texts per language, or fewer
+    if they hold more than ``TRAINING_CHARS`` characters.
 
     The sample is drawn by a hash of the id, and a fifth of it is kept out of
     the counts to calibrate scores and rejection, except in languages with
@@ -213,18 +216,19 @@ def train(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, texts:
         F.col(text_col).alias("text"),
         F.col(lang_col).alias("lang"),
     ).where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    held = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("text").cast("long")).alias("chars")).collect()
+    sizes = {r["lang"]: r["n"] for r in held}
     if not sizes:
         raise ValueError("no labelled text to learn languages from")
-    share = F.coalesce(*[F.when(F.col("lang") == k, min(1.0, texts / n)) for k, n in sizes.items()])
+    shares = {r["lang"]: min(1.0, texts / r["n"], TRAINING_CHARS / max(r["chars"], 1)) for r in held}
+    share = F.coalesce(*[F.when(F.col("lang") == k, part) for k, part in shares.items()])
     sample = rows.where(F.col("h") < share * (1 << 30))
     kept_out = F.pmod(F.xxhash64("h"), F.lit(5)) == 0
     # Languages with too few texts to spare any are calibrated on what they were counted from.
     few = F.col("lang").isin([k for k, n in sizes.items() if n < FEW_TEXTS])
     counted = sample.where(~kept_out | few).select("lang", "text")
     grams = counted.mapInArrow(_count_runs, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
-    frequent = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "run"))
-    table = grams.withColumn("r", frequent).where(F.col("r") <= TRAINING_RUNS).select("lang", "run", "n").toPandas()
+    table = grams.toPandas()
     counts = {}
     for language, own in table.groupby("lang"):
         keys = own["run"].to_numpy().view(np.uint64)
@@ -280,7 +284,7 @@ def identify(text: Column | str, models: Models) -> Column:
     @F.arrow_udf(T.StructType(fields))
     def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            found = [models.predict(batch[i : i + 500].to_pylist()) for i in range(0, len(batch), 500)]
+            found = [models.predict(part) for part in sized(batch.to_pylist(), BLOCK_CHARS)]
             best, score, rejected = (np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, int),) * 3
             yield pa.StructArray.from_arrays(
                 [pa.array(names[best], pa.string()), pa.array(score, pa.float64()), pa.array(rejected.astype(bool))],

@@ -40,9 +40,9 @@ from msgflow.llm.words import shingle_sets
 WIDTH = 5
 THRESHOLD = 80  # percent
 # Matrix entries per column block, which one task holds at a time.
-BLOCK_ENTRIES = 4_000_000
+BLOCK_ENTRIES = 2_500_000
 # Entries that are cut into column blocks at once.
-CUT_ENTRIES = 1 << 20
+CUT_ENTRIES = 1 << 18
 # An entry as one sortable number: how common its column is (as a power of
 # two), the column's key inside its block, and the block.
 KEY_BITS, BLOCK_BITS = 36, 22

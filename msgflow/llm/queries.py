@@ -72,6 +72,11 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document; fold 2 of 4 is never learned from."""
     docs = documents(spark, data_dir)
     held_out = F.coalesce(fold("doc_id", 4) == 2, F.lit(False))
+    if docs.where(~held_out & F.col("lang").isNotNull() & F.col("text").isNotNull()).isEmpty():
+        # Nothing to learn from: every language is unknown.
+        wordless = ~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+        unknown = F.lit(language_id.UNKNOWN).alias("lang_pred")
+        return docs.select("doc_id", held_out.alias("held_out"), unknown, F.lit(0.0).alias("score"), wordless.alias("rejected"))
     models = language_id.train(docs.where(~held_out), "doc_id", "text", "lang")
     found = docs.select("doc_id", held_out.alias("held_out"), language_id.identify("text", models).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from msgflow.llm.saved import saved
+from msgflow.llm.words import sized
 
 # Characters of text in a block, and in one call of a tokenizer.
 BLOCK_CHARS = 1 << 23
@@ -158,19 +159,6 @@ def aligner(path_a: str, path_b: str) -> Aligner:
     return Aligner(path_a, path_b)
 
 
-def _sized(texts: list[str], size: int) -> Iterator[list[str]]:
-    """Consecutive texts of about ``size`` characters together."""
-    part, held = [], 0
-    for text in texts:
-        part.append(text)
-        held += len(text)
-        if held >= size:
-            yield part
-            part, held = [], 0
-    if part:
-        yield part
-
-
 def _block(ids: pa.Array, texts: list[str], tool: Aligner) -> pa.RecordBatch:
     """A block of documents as one row.
 
@@ -181,7 +169,7 @@ def _block(ids: pa.Array, texts: list[str], tool: Aligner) -> pa.RecordBatch:
     if len(tool.known) > REMEMBERED_WINDOWS:
         tool.forget()
     figures, digests, found = [], [], []
-    for part in _sized(texts, CALL_CHARS):
+    for part in sized(texts, CALL_CHARS):
         for n_a, n_b, windows in tool.align(part):
             counts = sum(map(tool.counts.__getitem__, windows))
             figures.append((n_a, n_b, counts))
@@ -254,7 +242,7 @@ def align_documents(docs: DataFrame, path_a: str, path_b: str, id_col: str = "do
         tool = aligner(path_a, path_b)
         for batch in batches:
             texts, done = [t or "" for t in batch["text"].to_pylist()], 0
-            for part in _sized(texts, BLOCK_CHARS):
+            for part in sized(texts, BLOCK_CHARS):
                 yield _block(batch["id"][done : done + len(part)], part, tool)
                 done += len(part)
 

@@ -22,7 +22,7 @@ def _mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-@functools.lru_cache(maxsize=4)
+@functools.lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, modulo 2^64."""
     tables = []
@@ -41,6 +41,19 @@ def _tables() -> tuple[np.ndarray, np.ndarray]:
     return white, lower.astype(np.uint64)
 
 
+def sized(texts: list[str | None], size: int) -> Iterator[list[str | None]]:
+    """Consecutive texts of about ``size`` characters together."""
+    part, held = [], 0
+    for text in texts:
+        part.append(text)
+        held += len(text or "")
+        if held >= size:
+            yield part
+            part, held = [], 0
+    if part:
+        yield part
+
+
 def text_blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Split a column into blocks of whole texts of about ``size`` bytes: the
     bytes and the offsets of the texts in them.  Null texts are empty."""
