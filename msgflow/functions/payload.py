@@ -134,31 +134,82 @@ def raw_message_id(value: Column, bits: int = 64) -> Column:
     return message_id(decode_utf8(value), bits)
 
 
+# A JSON string.  Possessive, so that long strings need no stack.
+STRING = r'(?s)"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+NUMBER = r"^-?[0-9]"
+
+
+def member_literals(text: Column) -> Column:
+    """What stands behind each top-level member of a one-object text, in order.
+
+    Numbers and words stand as written; a string is reduced to ``""``, an object
+    to ``{`` and an array to ``[``.
+    """
+    # Without strings, commas and brackets are those of the structure.
+    inner = F.regexp_replace(F.regexp_replace(text, STRING, '""'), r"^\s*\{|\}\s*\z", "")
+    brackets = F.length(inner) - F.length(F.translate(inner, "{[", ""))
+
+    def without_innermost(t: Column, _i: Column) -> Column:
+        return F.regexp_replace(F.regexp_replace(t, r"\{[^{}\[\]]*\}", "<"), r"\[[^{}\[\]]*\]", ">")
+
+    flat = F.when(brackets == 0, inner).otherwise(F.aggregate(F.sequence(F.lit(1), brackets), inner, without_innermost))
+    return F.transform(F.split(flat, ","), lambda m: F.translate(F.regexp_extract(m, r":\s*(\S*)", 1), "<>", "{["))
+
+
+def top_level_texts(text: Column) -> Column:
+    """The top-level members of an object as a map of texts, repeated names kept."""
+    return F.from_json(text, "map<string,string>", JSON_OPTIONS)
+
+
 def member_text(text: Column, name: str) -> Column:
     """A top-level member of a one-object JSON text, as text, first occurrence.
 
-    Strings give their content with escapes resolved, true/false and integers
+    Strings give their content with escapes resolved, true/false and numbers
     their literal text, objects and arrays their compact JSON; a missing
     member, JSON null, or a text that is not exactly one JSON object give null.
     """
     ok = parse_object(text, [])["ok"]
     # A map keeps repeated members in order and is looked up from the front.
-    read = F.from_json(text, "map<string,string>", JSON_OPTIONS)[name]
+    members = top_level_texts(text)
+    read = members[name]
     # The reader renders fractions anew, so a number is taken from the text.
-    number = F.regexp_extract(text, rf'[{{,]\s*"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    is_same = number.try_cast("double") == read.try_cast("double")
-    return F.when(ok & text.rlike(STARTS_OBJECT), F.when(is_same, number).otherwise(read))
+    literal = F.get(member_literals(text), F.array_position(F.map_keys(members), name).cast("int") - 1)
+    exact = F.when(read.rlike(NUMBER) & literal.rlike(NUMBER), literal).otherwise(read)
+    return F.when(ok & text.rlike(STARTS_OBJECT), exact)
+
+
+def member_types(text: Column) -> Column:
+    """The top-level members of a one-object text: an array of ``member`` and
+    ``json_type``, and of repeated names only the last.
+
+    Types are string, integer (no fraction or exponent, of any size), float,
+    boolean, object, array and null.  Other texts give null.
+    """
+
+    def kind(literal: Column) -> Column:
+        first = F.substring(literal, 1, 1)
+        names = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
+        named = F.coalesce(*[F.when(first == mark, name) for mark, name in names.items()])
+        return F.coalesce(named, F.when(literal.rlike(r"^-?[0-9]+\z"), "integer").otherwise("float"))
+
+    ok = parse_object(text, [])["ok"] & text.rlike(STARTS_OBJECT)
+    members = F.arrays_zip(F.map_keys(top_level_texts(text)).alias("member"), member_literals(text).alias("literal"))
+    # An empty object has a literal, an empty text, but no name.
+    named = F.filter(members, lambda m: m["member"].isNotNull())
+    later = F.filter(named, lambda m, i: ~F.exists(F.slice(named, i + 2, F.size(named)), lambda n: n["member"] == m["member"]))
+    typed = F.transform(later, lambda m: F.struct(m["member"].alias("member"), kind(m["literal"]).alias("json_type")))
+    usual = F.array(F.struct(F.lit("message_id").alias("member"), F.lit("integer").alias("json_type")))
+    return F.when(text.rlike(CANONICAL_ID), usual).when(ok, typed)
 
 
-# White space trimmed from text flags: the Unicode White_Space characters
-# (no-break and other wide spaces included) and the ASCII separators 0x1C-0x1F
-# that Spark's own string-to-boolean cast also trims.
-FLAG_SPACE = r"[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
+# What Spark's own string-to-boolean cast trims: control characters and the space.
+FLAG_SPACE = r"[\x00-\x20\x7F]"
 
 
 def read_flag(flag_text: Column) -> Column:
-    """Read a text flag as a boolean: true/t/yes/y/1 and false/f/no/n/0, in
-    any case and trimmed of white space; anything else gives null."""
+    """Read a text flag as a boolean: true/t/yes/y/1 and false/f/no/n/0, in any
+    case and trimmed of ASCII control characters and spaces; anything else,
+    a no-break space included, gives null."""
     word = F.lower(F.regexp_replace(flag_text, rf"^{FLAG_SPACE}+|{FLAG_SPACE}+\z", ""))
     return F.when(word.isin("true", "t", "yes", "y", "1"), True).when(word.isin("false", "f", "no", "n", "0"), False)
 

@@ -127,8 +127,7 @@ def is_even_text(value):
 def read_flag(text):
     if text is None:
         return None
-    # Python's str.strip() trims exactly the white space the flag reader trims.
-    t = text.strip().lower()
+    t = text.strip("".join(map(chr, [*range(0x21), 0x7F]))).lower()
     return True if t in TRUE_WORDS else False if t in FALSE_WORDS else None
 
 

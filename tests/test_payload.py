@@ -280,4 +280,15 @@ def test_read_flag_trims_white_space(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = dict(df.select("i", P.read_flag(F.col("t"))).collect())
     assert got == {i: M.read_flag(t) for i, t in enumerate(texts)}
-    assert got[2] is True and got[3] is True and got[9] is None
+    assert got[0] is True and got[2] is None and got[3] is None and got[9] is None
+
+
+def test_numbers_are_read_from_the_top_level(spark):
+    texts = [
+        '{"geo":{"is_even":1.50},"is_even":1.5}', '{"geo":{"is_even":1.0},"is_even":1}', '{"is_even":1.50,"is_even":2}', '{"a":"{[,\\"","is_even" : 1e3 }',
+        '{"a":[[1,{"b":[2]}],3],"is_even":-0.0}', '{"a":"is_even\\":7","is_even":100000000000000000000000}', '{"is_even":"1.50"}', '{"is_\\u0065ven":1.250}',
+    ]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    got = dict(df.select("i", P.member_text(F.col("t"), "is_even")).collect())
+    assert got == {i: M.is_even_text(t.encode()) for i, t in enumerate(texts)}
+    assert got[0] == "1.5" and got[1] == "1" and got[2] == "1.50"
