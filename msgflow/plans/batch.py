@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from msgflow.functions import payload as P
 from msgflow.functions.registry import call_up_low, register_up_low
 from msgflow.functions import scalars as S
-from msgflow.operators import audit, counts, coverage, dedupe, offsets, validation
+from msgflow.operators import audit, catch_up, counts, coverage, dedupe, members, offsets, validation
 from msgflow.plans import derive as D
 from msgflow.plans import enrich as E
 from msgflow.plans import inference
@@ -224,6 +224,17 @@ def hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.hourly_volume(load_table(spark, data_dir, RAW_MESSAGES))
 
 
+def payload_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members that the payloads of both topics carry, with type and frequency."""
+    both = _raw(spark, data_dir).unionByName(_enriched(spark, data_dir))
+    return members.payload_members(both)
+
+
+def group_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each group took to commit past each hour's last offset."""
+    return catch_up.group_catch_up(load_table(spark, data_dir, GROUP_OFFSETS_TABLE), load_table(spark, data_dir, RAW_MESSAGES))
+
+
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     sent = E.with_text(_raw(spark, data_dir), ["timestamp"])
     enriched = E.with_text(_enriched(spark, data_dir), ["timestamp"])

@@ -27,6 +27,7 @@ from msgflow.plans import enrich as E
 from msgflow.plans import inference
 from msgflow.sources import Topic, read_topic_stream, spread, write_topic
 from msgflow.sources.topics import starting_offsets
+from msgflow.streaming.keyed_table import KeyedTable
 
 # The enrichment cuts a micro-batch every 10 seconds.
 ENRICH_TRIGGER = {"processingTime": "10 seconds"}
@@ -202,6 +203,55 @@ def start_enrich_from_commits(
     )
 
 
+# Messages with neighbouring ids are sent together, so runs of ids share a bucket.
+ID_RUN = 1 << 16
+MESSAGE_BUCKETS = 1024
+MESSAGES = (
+    "message_id bigint, updated_at timestamp, topic string, partition int, offset bigint, is_even boolean, next_message_id bigint"
+)
+
+
+def current_messages(spark: SparkSession, path: str, buckets: int = MESSAGE_BUCKETS) -> KeyedTable:
+    """The stored table of the newest enriched state of every message id."""
+    bucket = F.pmod(F.floor(F.col("message_id") / ID_RUN), F.lit(buckets)).cast("int")
+    return KeyedTable(spark, path, MESSAGES, bucket)
+
+
+def newest_messages(rows: DataFrame) -> DataFrame:
+    """One row per message id: its newest record by time, then topic, partition
+    and offset.  All members are that record's, null ones too."""
+    order = ["updated_at", "topic", "partition", "offset", "is_even", "next_message_id"]
+    newest = rows.groupBy("message_id").agg(F.max(F.struct(*order)).alias("m"))
+    return newest.select("message_id", *[f"m.{c}" for c in order])
+
+
+def start_current_messages(
+    spark: SparkSession,
+    source: Topic,
+    table: KeyedTable,
+    checkpoint: str,
+    trigger: dict = ENRICH_TRIGGER,
+    starting: str = "earliest",
+    max_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Keep the newest enriched state of every message id in a stored table.
+
+    Late and repeated records never replace newer ones, so the table does not
+    depend on how the input is cut into batches.
+    """
+    stream = read_topic_stream(spark, source, starting=starting, max_per_trigger=max_per_trigger)
+
+    def shape(batch: DataFrame) -> DataFrame:
+        place = ["timestamp", "topic", "partition", "offset"]
+        typed = E.with_text(batch, place).select(*place, *D.enriched_members(F.col(E.TEXT), bits=64))
+        return newest_messages(typed.withColumnRenamed("timestamp", "updated_at"))
+
+    def work(newest: DataFrame, batch_id: int) -> None:
+        table.merge(newest.where("message_id is not null"), batch_id, newest_messages)
+
+    return _start(stream.writeStream.foreachBatch(_per_batch(work, shape)), checkpoint, trigger)
+
+
 def start_quarantine(
     spark: SparkSession,
     source: Topic,

@@ -248,6 +248,15 @@ def fan_out_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_or_empty(spark, folder, "value string")
 
 
+def current_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest enriched state of every message id, from the stored table."""
+    work = new_work_dir(spark, "current_messages_stream")
+    table = J.current_messages(spark, f"{work}/messages")
+    q = J.start_current_messages(spark, _source(spark, data_dir, ENRICHED_MESSAGES), table, f"{work}/checkpoint", J.BACKFILL_TRIGGER)
+    _finish(q)
+    return table.read().select("message_id", "is_even", "next_message_id", "updated_at")
+
+
 def quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records set aside by the streaming quarantine, with their status."""
     work = new_work_dir(spark, "quarantine_stream")
