@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,14 +44,33 @@ def compiled(pattern: str):
     return regex.compile(pattern)
 
 
+@functools.cache
+def byte_symbols() -> dict[str, int]:
+    """The byte that each character of a byte-level JSON vocabulary stands for:
+    printable characters for themselves, the others from U+0100 on, in order."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    other = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
+
+
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Token bytes and ranks of a rank file, or of a tokenizers JSON file whose ids
+    follow its merges; special tokens are left out."""
+    with open(path, "rb") as file:
+        if not path.endswith(".json"):
+            return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        whole, symbols = json.load(file), byte_symbols()
+    special = {t["content"] for t in whole["added_tokens"]}
+    return {bytes(map(symbols.__getitem__, t)): i for t, i in whole["model"]["vocab"].items() if t not in special}
+
+
 class Vocabulary:
     """The ranks of a file, ready to encode and decode."""
 
     def __init__(self, path: str) -> None:
         import tiktoken
 
-        with open(path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        ranks = read_ranks(path)
         pattern = SPLIT_PATTERN.replace(r"\p{White_Space}", r"\s").replace(r"\P{White_Space}", r"\S")
         self.texts = tiktoken.Encoding("texts", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
         self.tokens = [b""] * (max(ranks.values()) + 1)

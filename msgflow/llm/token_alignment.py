@@ -15,53 +15,39 @@ from __future__ import annotations
 
 import functools
 import hashlib
-import os
+import itertools
 import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from msgflow.llm.byte_bpe import Vocabulary
 from msgflow.llm.saved import saved
 from msgflow.llm.words import sized
 
-# Characters of text in a block, and in one call of a tokenizer.
-BLOCK_CHARS = 1 << 23
-CALL_CHARS = 1 << 19
-REMEMBERED_WINDOWS = 1 << 19
+# Bytes of text in a block, and characters in one call of a tokenizer.
+BLOCK_BYTES = 1 << 22
+CALL_CHARS = 1 << 18
+REMEMBERED_WINDOWS = 1 << 18
 SPACE = "▁"
 ID_BITS = 32
+B_MARK = 1 << 30
 FIGURES = ["n_a", "n_b", "n_groups", "n_links"]
 
 
-@functools.cache
-def byte_symbols() -> dict[str, int]:
-    """The byte that each character of a byte-level vocabulary stands for:
-    printable characters for themselves, the others from U+0100 on, in order."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    other = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
-
-
 class ByteLevel:
     """A byte-level tokenizer file; it reads a text behind a space."""
 
     def __init__(self, path: str) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        symbols = byte_symbols()
-        entries = sorted(self.tokenizer.get_vocab().items(), key=lambda e: e[1])
-        self.tokens = [b""] * (entries[-1][1] + 1)
-        for entry, number in entries:
-            self.tokens[number] = bytes(symbols[c] for c in entry) if all(c in symbols for c in entry) else entry.encode()
+        self.vocabulary = Vocabulary(path)
+        self.tokens = self.vocabulary.tokens
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        return [self.vocabulary.encode(" " + t).tolist() for t in texts]
 
 
 class Pieces:
@@ -81,28 +67,36 @@ class Pieces:
         return self.model.encode(texts, num_threads=1)
 
 
-def overlaps(a: tuple[int, ...], b: tuple[int, ...], size_a: np.ndarray, size_b: np.ndarray) -> tuple[str, int, list[tuple[int, int]]]:
+def overlaps(a: list[int], b: list[int], size_a: list[int], size_b: list[int]) -> tuple[str, int, tuple[int, ...]]:
     """Align two id sequences that spell the same bytes.
 
     Gives the groups between shared ends as text, their number, and every pair
-    of tokens whose bytes overlap.
+    of tokens whose bytes overlap, packed into one number each.
     """
+    if len(a) == 1:
+        high = a[0] << ID_BITS
+        return f"{a[0]}|{','.join(map(str, b))}", 1, tuple([high | y for y in b])
+    if len(b) == 1:
+        return f"{','.join(map(str, a))}|{b[0]}", 1, tuple([x << ID_BITS | b[0] for x in a])
     pairs, groups = [], []
     i = j = from_a = from_b = 0
-    end_a, end_b = int(size_a[a[0]]), int(size_b[b[0]])
+    end_a, end_b = size_a[a[0]], size_b[b[0]]
     while True:
-        pairs.append((a[i], b[j]))
+        pairs.append(a[i] << ID_BITS | b[j])
         step_a, step_b = end_a <= end_b, end_b <= end_a
         i, j = i + step_a, j + step_b
         if step_a and step_b:
-            groups.append(f"{','.join(map(str, a[from_a:i]))}|{','.join(map(str, b[from_b:j]))}")
+            if i - from_a == j - from_b == 1:
+                groups.append(f"{a[from_a]}|{b[from_b]}")
+            else:
+                groups.append(f"{','.join(map(str, a[from_a:i]))}|{','.join(map(str, b[from_b:j]))}")
             if i == len(a):
-                return ";".join(groups), len(groups), pairs
+                return ";".join(groups), len(groups), tuple(pairs)
             from_a, from_b = i, j
         if step_a:
-            end_a += int(size_a[a[i]])
+            end_a += size_a[a[i]]
         if step_b:
-            end_b += int(size_b[b[j]])
+            end_b += size_b[b[j]]
 
 
 class Aligner:
@@ -110,15 +104,16 @@ class Aligner:
 
     def __init__(self, path_a: str, path_b: str) -> None:
         self.a, self.b = ByteLevel(path_a), Pieces(path_b)
-        self.size_a, self.size_b = (np.array([len(t) for t in x.tokens]) for x in (self.a, self.b))
+        self.lengths = [[len(t) for t in x.tokens] for x in (self.a, self.b)]
+        self.size_a, self.size_b = map(np.array, self.lengths)
         self.marked_a, self.marked_b = (np.array([t[:1] == b" " for t in x.tokens]) for x in (self.a, self.b))
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[tuple, int] = {}
+        self.known: dict[bytes, int] = {}
         self.groups: list[str] = []
         self.counts: list[int] = []
-        self.pairs: list[np.ndarray] = []
+        self.pairs: list[tuple[int, ...]] = []
 
     def windows(self, a: list[int], b: list[int]) -> list[int]:
         """The numbers of a text's windows, in order."""
@@ -129,27 +124,27 @@ class Aligner:
         anchors = np.intersect1d(before_a, before_b, assume_unique=True)
         cuts_a = [0, *(np.searchsorted(ends_a, anchors) + 1).tolist(), len(a)]
         cuts_b = [0, *(np.searchsorted(ends_b, anchors) + 1).tolist(), len(b)]
-        known, out = self.known, []
-        from_a = from_b = 0
-        for to_a, to_b in zip(cuts_a[1:], cuts_b[1:]):
-            window = (*a[from_a:to_a], -1, *b[from_b:to_b])
-            number = known.get(window)
-            if number is None:
-                number = known[window] = len(self.groups)
-                groups, count, pairs = overlaps(tuple(a[from_a:to_a]), tuple(b[from_b:to_b]), self.size_a, self.size_b)
+        # A window's ids as four bytes each; those of b are told apart by a mark.
+        raw_a, raw_b = ids_a.astype(np.int32).tobytes(), (ids_b | B_MARK).astype(np.int32).tobytes()
+        spans = list(zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:]))
+        names = [raw_a[4 * i : 4 * j] + raw_b[4 * k : 4 * m] for i, j, k, m in spans]
+        known = self.known
+        for name, (i, j, k, m) in zip(names, spans):
+            if name not in known:
+                known[name] = len(self.groups)
+                groups, count, pairs = overlaps(a[i:j], b[k:m], *self.lengths)
                 self.groups.append(groups)
                 self.counts.append(count)
-                self.pairs.append(np.array([x << ID_BITS | y for x, y in pairs], np.int64))
-            out.append(number)
-            from_a, from_b = to_a, to_b
-        return out
+                self.pairs.append(pairs)
+        return [known[name] for name in names]
 
     def align(self, texts: list[str]) -> Iterator[tuple[int, int, list[int]]]:
         """Tokens of each kind and the windows of every text; none where a text is
         empty or its tokens do not spell it."""
         for text, a, b in zip(texts, self.a.encode(texts), self.b.encode(texts)):
             spelt = b" " + text.encode()
-            same = text and b"".join(map(self.a.tokens.__getitem__, a)) == spelt == b"".join(map(self.b.tokens.__getitem__, b))
+            # Byte-level tokens always spell their text.
+            same = text and b"".join(map(self.b.tokens.__getitem__, b)) == spelt
             yield (len(a), len(b), self.windows(a, b)) if same else (0, 0, [])
 
 
@@ -182,7 +177,7 @@ def _block(ids: pa.Array, texts: list[str], tool: Aligner) -> pa.RecordBatch:
     text, window = cells // max(len(used), 1), cells % max(len(used), 1)
     held = [tool.pairs[w] for w in used]
     size = np.array([len(h) for h in held], np.int64)
-    pairs, pair = np.unique(np.concatenate([np.empty(0, np.int64), *held]), return_inverse=True)
+    pairs, pair = np.unique(np.fromiter(itertools.chain.from_iterable(held), np.int64), return_inverse=True)
     often = np.bincount(window, times, len(used))
     links = np.bincount(pair, np.repeat(often, size), len(pairs)).astype(np.int64)
     n_links = np.bincount(text, times * size[window], len(found)).astype(np.int64)
@@ -241,10 +236,11 @@ def align_documents(docs: DataFrame, path_a: str, path_b: str, id_col: str = "do
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = aligner(path_a, path_b)
         for batch in batches:
-            texts, done = [t or "" for t in batch["text"].to_pylist()], 0
-            for part in sized(texts, BLOCK_CHARS):
-                yield _block(batch["id"][done : done + len(part)], part, tool)
-                done += len(part)
+            ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            cuts = np.flatnonzero(np.diff(ends // BLOCK_BYTES)) + 1
+            for begin, end in itertools.pairwise([0, *cuts.tolist(), len(batch)] if len(batch) else []):
+                texts = [t or "" for t in batch["text"][begin:end].to_pylist()]
+                yield _block(batch["id"][begin:end], texts, tool)
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     aligned = saved(rows.mapInArrow(blocks, BLOCK), "aligned_blocks")

@@ -77,6 +77,18 @@ def test_no_rows_and_nothing_to_align(spark, files):
     assert sorted(map(tuple, got.collect())) == [(i, 0, 0, 0, 0, 0, 0, "") for i in (1, 2)]
 
 
+def test_byte_level_ids_are_the_tokenizer_s_own(files):
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(files[0])
+    whole.encode_special_tokens = True
+    rng = random.Random(13)
+    parts = ["the", " cat", "'s", "'S", " 12", "345", " ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", "\u2003", "\x00", "é", "e\u0301", "ß", "日本", "🙂", "\u200d", "<|endoftext|>", "!?", "_", "Ġ"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(1, 9))) for _ in range(50_000)]
+    want = [e.ids for e in whole.encode_batch([" " + t for t in texts], add_special_tokens=False)]
+    assert token_alignment.ByteLevel(files[0]).encode(texts) == want
+
+
 def test_windows_are_remembered_by_their_ids(files):
     tool = token_alignment.Aligner(*files)
     (_, _, first), (_, _, second) = tool.align(["some words and more", "more and some words"])
