@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from msgflow.operators import offsets
+from msgflow.operators import activity, answers, offsets
 from msgflow.plans.derive import DERIVED_COLUMNS
 from msgflow.session import new_work_dir
 from msgflow.sources import (
@@ -30,6 +30,7 @@ from msgflow.sources import (
 )
 from msgflow.streaming import control
 from msgflow.streaming import jobs as J
+from msgflow.streaming import monitors
 
 DERIVED_SCHEMA = T.StructType(
     [
@@ -257,6 +258,33 @@ def current_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select("message_id", "is_even", "next_message_id", "updated_at")
 
 
+def unanswered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw messages that got no enriched message within an hour."""
+    work = new_work_dir(spark, "unanswered_messages")
+    table = monitors.waiting_messages(spark, f"{work}/waiting")
+    topics = _source(spark, data_dir, RAW_MESSAGES), _source(spark, data_dir, ENRICHED_MESSAGES)
+    _finish(monitors.start_unanswered(spark, *topics, table, f"{work}/checkpoint", J.BACKFILL_TRIGGER))
+    return answers.unanswered(table.read(), monitors.ANSWER_LIMIT)
+
+
+def silent_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silences of more than 30 seconds in raw topic partitions."""
+    work = new_work_dir(spark, "silent_partitions")
+    table = monitors.partition_runs(spark, f"{work}/runs")
+    source = _source(spark, data_dir, RAW_MESSAGES)
+    _finish(monitors.start_silence_watch(spark, source, table, f"{work}/checkpoint", J.BACKFILL_TRIGGER))
+    return activity.silences(table.read(), monitors.SILENCE_LIMIT)
+
+
+def producer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each producer was sending: sessions split by pauses of 30 minutes."""
+    work = new_work_dir(spark, "producer_sessions")
+    table = monitors.stored_activity(spark, f"{work}/activity")
+    source = _source(spark, data_dir, RAW_MESSAGES)
+    _finish(monitors.start_producer_activity(spark, source, table, f"{work}/checkpoint", J.BACKFILL_TRIGGER))
+    return activity.producer_sessions(table.read(), monitors.SESSION_PAUSE)
+
+
 def quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records set aside by the streaming quarantine, with their status."""
     work = new_work_dir(spark, "quarantine_stream")
