@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from msgflow.functions import payload as P
 from msgflow.functions.registry import call_up_low, register_up_low
 from msgflow.functions import scalars as S
-from msgflow.operators import audit, catch_up, counts, coverage, dedupe, members, offsets, validation
+from msgflow.operators import audit, catch_up, counts, coverage, dedupe, delays, id_gaps, members, migration, offsets, replay, validation
 from msgflow.plans import derive as D
 from msgflow.plans import enrich as E
 from msgflow.plans import inference
@@ -265,3 +265,43 @@ def republish_missing(spark: SparkSession, data_dir: str, topic: Topic | None =
     once = spark.read.schema(missing.schema).parquet(f"{work}/missing")
     write_topic(once.select("value"), topic or folder_topic(f"{work}/topic", RAW_MESSAGES))
     return once
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows that several steps read, and read them back."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _ids_and_times(envelope: DataFrame) -> DataFrame:
+    return E.with_text(envelope, ["timestamp"]).select("timestamp", P.message_id(F.col(E.TEXT)).alias("message_id"))
+
+
+def missing_id_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of message ids that no raw record carries."""
+    ids = id_gaps.first_sent(_ids_and_times(_raw(spark, data_dir)))
+    return id_gaps.missing_id_ranges(_stored(ids, f"{new_work_dir(spark, 'missing_id_ranges')}/ids"))
+
+
+def replay_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw log cut into 32 shares of about equal bytes, as offset ranges."""
+    return replay.replay_plan(load_table(spark, data_dir, RAW_MESSAGES))
+
+
+def rolling_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and worst enrichment delays of the last 24 hours, for every hour."""
+    summaries = delays.hourly_delays(_ids_and_times(_raw(spark, data_dir)), _ids_and_times(_enriched(spark, data_dir)))
+    return delays.rolling_delays(_stored(summaries, f"{new_work_dir(spark, 'rolling_delays')}/hours"))
+
+
+def migrate_topic(spark: SparkSession, data_dir: str, partitions: int = 4, target: str | None = None) -> DataFrame:
+    """Merge the raw topics into one new topic; returns where groups go on.
+
+    The records go to the folder ``target``, or else to one of this run.
+    """
+    work = new_work_dir(spark, "migrate_topic")
+    raw = load_table(spark, data_dir, RAW_MESSAGES)
+    ordered = _stored(migration.in_new_order(raw, partitions), f"{work}/order")
+    moves = _stored(migration.new_offsets(ordered), f"{work}/moves")
+    migration.moved_records(raw, moves, "merged").write.parquet(target or f"{work}/topic")
+    return migration.moved_groups(load_table(spark, data_dir, GROUP_OFFSETS_TABLE), moves)
