@@ -11,7 +11,13 @@ from msgflow.operators.offsets import PARTITION_KEY
 BLOCK = 1 << 16
 
 
-def replay_plan(envelope: DataFrame, shares: int = 32) -> DataFrame:
+def record_sizes(envelope: DataFrame) -> DataFrame:
+    """Bytes of key and value of every record, once per topic, partition and offset."""
+    size = F.coalesce(F.octet_length("key"), F.lit(0)) + F.coalesce(F.octet_length("value"), F.lit(0))
+    return envelope.groupBy(*PARTITION_KEY, "offset").agg(F.max(size.cast("long")).alias("size"))
+
+
+def replay_plan(sizes: DataFrame, shares: int = 32) -> DataFrame:
     """Offset ranges that split all records into ``shares`` of about equal bytes.
 
     Records count in the order of topic, partition and offset; a share begins
@@ -19,12 +25,12 @@ def replay_plan(envelope: DataFrame, shares: int = 32) -> DataFrame:
     record are those of earlier partitions, of earlier blocks in its partition,
     and of earlier records in its block, so no step orders more than a block's
     records, a partition's blocks or the list of partitions.
+
+    ``sizes`` comes from :func:`record_sizes` and is read three times, so it should
+    be a stored table: it is far smaller than the records.
     """
     block = [*PARTITION_KEY, "block"]
-    size = F.coalesce(F.octet_length("key"), F.lit(0)) + F.coalesce(F.octet_length("value"), F.lit(0))
-    sized = envelope.select(*PARTITION_KEY, F.floor(F.col("offset") / BLOCK).alias("block"), "offset", size.cast("long").alias("size"))
-    # Dealt out by block once; removing copies and both sums keep that order.
-    once = sized.repartition(*block).groupBy(*block, "offset").agg(F.max("size").alias("size"))
+    once = sizes.withColumn("block", F.floor(F.col("offset") / BLOCK))
 
     def before(of: str, keys: list[str], order: list[str]):
         earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

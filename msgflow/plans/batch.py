@@ -285,7 +285,8 @@ def missing_id_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log cut into 32 shares of about equal bytes, as offset ranges."""
-    return replay.replay_plan(load_table(spark, data_dir, RAW_MESSAGES))
+    sizes = replay.record_sizes(load_table(spark, data_dir, RAW_MESSAGES))
+    return replay.replay_plan(_stored(sizes, f"{new_work_dir(spark, 'replay_plan')}/sizes"))
 
 
 def rolling_delays(spark: SparkSession, data_dir: str) -> DataFrame:

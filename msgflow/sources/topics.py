@@ -96,15 +96,19 @@ def offsets_json(starts: dict[tuple[str, int], int]) -> str:
     return json.dumps(out)
 
 
-def starting_offsets(starts: DataFrame, topic: str, partitions: int) -> str:
+def starting_offsets(starts: DataFrame, topic: str, partitions: int | dict[str, int]) -> str:
     """Kafka ``startingOffsets`` JSON from (topic, partition, start_offset) rows.
 
-    Partitions without a row start at their earliest record.  Only the rows of
-    one topic, one per partition, reach the driver.
+    ``topic`` may be a list with commas, as Kafka subscribes to several; then
+    ``partitions`` gives the number of each by name.  Partitions without a row
+    start at their earliest record.  Only the rows of these topics, one per
+    partition, reach the driver.
     """
-    known = starts.where((F.col("topic") == topic) & (F.col("partition") < partitions))
-    at = {r["partition"]: r["start_offset"] for r in known.collect()}
-    return offsets_json({(topic, p): at.get(p, EARLIEST) for p in range(partitions)})
+    names = [name.strip() for name in topic.split(",")]
+    sizes = partitions if isinstance(partitions, dict) else dict.fromkeys(names, partitions)
+    known = starts.where(F.col("topic").isin(names))
+    at = {(r["topic"], r["partition"]): r["start_offset"] for r in known.collect()}
+    return offsets_json({(name, p): at.get((name, p), EARLIEST) for name in names for p in range(sizes[name])})
 
 
 def read_topic(spark: SparkSession, topic: Topic, starting: str = "earliest", ending: str = "latest") -> DataFrame:

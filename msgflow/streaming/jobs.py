@@ -175,7 +175,7 @@ def start_enrich_from_commits(
     commit: BatchHook,
     trigger: dict = ENRICH_TRIGGER,
     max_per_trigger: int | None = None,
-    partitions: int | None = None,
+    partitions: int | dict[str, int] | None = None,
 ) -> StreamingQuery:
     """Enrichment that starts each partition at a consumer group's position.
 
@@ -185,7 +185,7 @@ def start_enrich_from_commits(
     where it resumes.
 
     A Kafka topic is read from the start offsets on, which takes its number of
-    ``partitions``, as Kafka wants every partition named.  A folder, or a Kafka
+    ``partitions`` (by name for several topics), as Kafka wants every partition named.  A folder, or a Kafka
     topic whose partitions are not given, is read from the beginning, and
     records below each partition's start are dropped.
     """

@@ -1,11 +1,13 @@
 """Topics as folders, the per-partition publisher, and literal tables."""
 
+import json
 import os
 
 from pyspark.sql import functions as F
 
 from msgflow.functions.scalars import message_chunk, message_text
 from msgflow.sources import folder_topic, literal_rows, offsets_json, publish_partitions, read_topic, write_topic
+from msgflow.sources.topics import starting_offsets
 
 
 def test_publish_partitions(spark, scratch):
@@ -61,10 +63,14 @@ def test_literal_tables(spark):
     assert named.columns == ["my_col"]
 
 
+def test_starting_offsets_of_several_topics(spark):
+    starts = spark.createDataFrame([("a", 1, 7), ("b", 0, 9), ("c", 0, 5)], "topic string, partition int, start_offset long")
+    got = json.loads(starting_offsets(starts, "a, b", {"a": 2, "b": 1}))
+    assert got == {"a": {"0": -2, "1": 7}, "b": {"0": 9}}
+
+
 def test_kafka_starting_offsets():
     spec = offsets_json({("t", 0): 5, ("t", 1): 0, ("u", 3): 12})
-    import json
-
     assert json.loads(spec) == {"t": {"0": 5, "1": 0}, "u": {"3": 12}}
 
 
