@@ -5,10 +5,12 @@ terms with the statistics of the whole collection, so scores from different
 shards compare and the best of all shards' best are the exact result.
 
 A shard's index keeps, for every term and every range of neighbouring
-documents, the largest weight the term has there.  The sum of these maxima over
-a query's terms bounds every score in the range.  Ranges are scored from the
-highest bound down, and all ranges whose bound is below the k-th best score so
-far are never opened.
+documents, the largest weight the term has there.  A query reads the postings of
+its rare terms first.  What the terms behind this pivot can still add to a
+document is bounded by the maxima of its range.  Documents that cannot reach the
+k-th best score known so far are out.  The pivot moves on to more common terms
+until the few documents left are cheaper to score one by one than by reading the
+postings that remain, which are most of all.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ K1, B = 1.2, 0.75
 # What a shard's index takes grows with its words, not with its documents.
 SHARD_WORDS = 6_000_000
 RANGE_BITS = 6  # 64 documents share one maximum
-FIRST_RANGES = 16
+FIRST_SHARE = 0.1  # of a query's postings, read before the first look at the bounds
 
 
 def _terms(batches):
@@ -88,45 +90,70 @@ class Index:
         self.document = (pairs % len(ids)).astype(np.int32)
         term = pairs // len(ids)
         self.weight = (times * (K1 + 1) / (times + K1 * (1 - B + B * length[self.document] / average))).astype(np.float32)
-        # One entry per term and range: its postings and their largest weight.
+        # One entry per term and range: its largest weight there.
         place = self.document >> RANGE_BITS
         new = np.ones(len(pairs), bool)
         new[1:] = (term[1:] != term[:-1]) | (place[1:] != place[:-1])
-        self.start = np.flatnonzero(new)
-        self.size = np.diff(np.append(self.start, len(pairs)))
-        self.range = place[self.start]
-        self.most = np.maximum.reduceat(self.weight, self.start) if len(pairs) else self.weight
-        self.entry = np.searchsorted(term[self.start], np.arange(len(self.terms) + 1))
+        start = np.flatnonzero(new)
+        self.range = place[start]
+        self.most = np.maximum.reduceat(self.weight, start) if len(pairs) else self.weight
+        every = np.arange(len(self.terms) + 1)
+        self.entry = np.searchsorted(term[start], every)
+        self.posting = np.searchsorted(term, every)
+        # The same weights once more by document, to score single documents.
+        by_document = np.argsort(self.document, kind="stable")
+        self.held_term = term[by_document].astype(np.int32)
+        self.held_weight = self.weight[by_document]
+        self.held = np.searchsorted(self.document[by_document], np.arange(len(ids) + 1))
+        self.asked = np.zeros(len(self.terms), np.float32)
+
+    def _scores(self, documents: np.ndarray) -> np.ndarray:
+        """Whole scores of some documents.  Terms are added up in the same order
+        for each, so documents with the same words tie."""
+        lengths = self.held[documents + 1] - self.held[documents]
+        at = _spans(self.held[documents], lengths)
+        gain = self.asked[self.held_term[at]] * self.held_weight[at]
+        return np.bincount(np.repeat(np.arange(len(documents)), lengths), gain, len(documents))
+
+    def _remaining(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The most that these terms can add to a document, by its range."""
+        held = self.entry[terms + 1] - self.entry[terms]
+        entries = _spans(self.entry[terms], held)
+        return np.bincount(self.range[entries], self.most[entries] * np.repeat(weights, held), (len(self.ids) >> RANGE_BITS) + 1)
 
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and scores of the best k documents that share a term."""
         at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
         known = self.terms[at] == terms
         at, weights = at[known], weights[known]
-        held = self.entry[at + 1] - self.entry[at]
-        entries, weight = _spans(self.entry[at], held), np.repeat(weights, held)
-        ranges = self.range[entries]
-        bound = np.bincount(ranges, self.most[entries] * weight, (len(self.ids) >> RANGE_BITS) + 1)
-        order = np.argsort(-bound, kind="stable")
-        scores = np.zeros(len(self.ids))
-        done, step = 0, FIRST_RANGES
-        while done < len(order):
-            best = np.partition(scores, -k)[-k] if len(scores) >= k else 0.0
-            more = order[done : done + step]
-            more = more[(bound[more] > 0) & (bound[more] >= best * (1 - 1e-6))]
-            if not len(more):
+        lengths = self.posting[at + 1] - self.posting[at]
+        rare_first = np.argsort(lengths, kind="stable")
+        at, weights, lengths = at[rare_first], weights[rare_first], lengths[rare_first]
+        np.add.at(self.asked, at, weights)  # a repeated term counts each time
+        read = np.cumsum(lengths)
+        range_of = np.arange(len(self.ids)) >> RANGE_BITS
+        partial, least, pivot, share = np.zeros(len(self.ids)), 0.0, 0, FIRST_SHARE
+        may = np.empty(0, np.int64)
+        while pivot < len(at):
+            end = max(int(np.searchsorted(read, read[-1] * share, "right")), pivot + 1)
+            postings = _spans(self.posting[at[pivot:end]], lengths[pivot:end])
+            gain = self.weight[postings] * np.repeat(weights[pivot:end], lengths[pivot:end])
+            partial += np.bincount(self.document[postings], gain, len(partial))
+            pivot, share = end, share * 4
+            hopeful = np.flatnonzero(partial)
+            if len(hopeful) >= k:
+                hopeful = hopeful[np.argpartition(partial[hopeful], -k)[-k:]]
+                least = max(least, self._scores(hopeful).min())
+            most = partial + self._remaining(at[pivot:], weights[pivot:])[range_of]
+            may = np.flatnonzero((most > 0) & (most >= least * (1 - 1e-5)))
+            if (self.held[may + 1] - self.held[may]).sum() <= read[-1] - read[pivot - 1]:
                 break
-            opened = np.zeros(len(bound), bool)
-            opened[more] = True
-            use = opened[ranges]
-            postings = _spans(self.start[entries[use]], self.size[entries[use]])
-            gain = self.weight[postings] * np.repeat(weight[use], self.size[entries[use]])
-            scores += np.bincount(self.document[postings], gain, len(scores))
-            done, step = done + step, step * 4
-        # Every document's terms are added up in the same order, so equal ones tie.
-        found = np.flatnonzero((scores > 0) & (scores >= (np.partition(scores, -k)[-k] if len(scores) >= k else 0)))
-        best = found[np.lexsort((self.ids[found], -scores[found]))][:k]
-        return best, scores[best]
+        scores = self._scores(may)
+        self.asked[at] = 0
+        some = scores > 0
+        may, scores = may[some], scores[some]
+        best = np.lexsort((self.ids[may], -scores))[:k]
+        return may[best], scores[best]
 
 
 def answers(batches: Iterator[pa.RecordBatch], average: float, k: int) -> Iterator[pa.RecordBatch]:
