@@ -12,6 +12,10 @@ from msgflow.operators.offsets import PARTITION_KEY, latest_commits
 RECORD_KEY = [*PARTITION_KEY, "offset"]
 # monotonically_increasing_id counts rows in its low 33 bits.
 ROW_BITS = (1 << 33) - 1
+# Neighbouring offsets that are summed up together: 4,096.
+PIECE_BITS = 12
+# The position of a group without a commit, before every offset.
+NOTHING_DONE = -(1 << 63)
 
 
 def in_new_order(envelope: DataFrame, partitions: int) -> DataFrame:
@@ -51,21 +55,43 @@ def moved_records(envelope: DataFrame, moves: DataFrame, topic: str) -> DataFram
 def moved_groups(commits: DataFrame, moves: DataFrame) -> DataFrame:
     """Where each consumer group starts in each new partition to miss nothing.
 
-    ``reread`` counts the records from there on that it had already done.  The
-    names of the groups pass through the driver.  Each record meets each group
-    once, next to the scan, and is counted there before anything is shuffled.
+    ``reread`` counts the records from there on that it had already done.
+
+    Old partitions keep their order, so a group's position cuts each into done
+    records and others.  Partitions are summed up in pieces of neighbouring
+    offsets, and a position meets only the records of its own piece.  The names
+    of the groups pass through the driver.
     """
     groups = [r["group_id"] for r in commits.select("group_id").distinct().collect()]
     old = moves.select(*PARTITION_KEY, "new_partition").distinct()
     every = old.withColumn("group_id", F.explode(F.lit(groups).cast("array<string>")))
-    target = ["group_id", "new_partition"]
-    done = latest_commits(commits).select("group_id", *PARTITION_KEY, "committed_offset")
-    positions = every.join(done, ["group_id", *PARTITION_KEY], "left")
-    is_done = F.coalesce(F.col("offset") < F.col("committed_offset"), F.lit(False))
-
-    met = moves.drop("new_partition").join(positions, PARTITION_KEY)
-    first = F.min(F.when(~is_done, F.col("new_offset")))
-    starts = met.groupBy(*target).agg(F.coalesce(first, F.count(F.lit(1))).alias("start_offset"))
-    again = moves.drop("new_partition").join(positions.join(starts, target), PARTITION_KEY)
-    reread = F.count_if(is_done & (F.col("new_offset") >= F.col("start_offset")))
-    return again.groupBy(*target, "start_offset").agg(reread.alias("reread"))
+    latest = latest_commits(commits).select("group_id", *PARTITION_KEY, "committed_offset")
+    position = F.coalesce("committed_offset", F.lit(NOTHING_DONE)).alias("position")
+    positions = every.join(latest, ["group_id", *PARTITION_KEY], "left").select(
+        "group_id", "new_partition", *PARTITION_KEY, position, F.shiftright(position, PIECE_BITS).alias("piece")
+    )
+    records = moves.select(*PARTITION_KEY, "offset", "new_offset", F.shiftright("offset", PIECE_BITS).alias("piece"))
+
+    piece = [*PARTITION_KEY, "piece"]
+    # Positions can lie in pieces without records.
+    asked = positions.select(*piece, F.lit(None).cast("bigint").alias("new_offset"))
+    pieces = records.select(*piece, "new_offset").unionByName(asked).groupBy(*piece).agg(
+        F.count("new_offset").alias("rows"), F.min("new_offset").alias("first")
+    )
+    by_partition = Window.partitionBy(*PARTITION_KEY)
+    earlier = by_partition.orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    later = by_partition.orderBy(F.desc("piece")).rowsBetween(Window.unboundedPreceding, -1)
+    around = pieces.select(
+        *piece, F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before"), F.min("first").over(later).alias("after")
+    )
+
+    is_done = F.col("offset") < F.col("position")
+    inside = positions.join(records, piece, "left").groupBy("group_id", "new_partition", *piece).agg(
+        F.count_if(is_done).alias("done"), F.min(F.when(~is_done, F.col("new_offset"))).alias("next")
+    )
+    totals = inside.join(around, piece).groupBy("group_id", "new_partition").agg(
+        F.min(F.least("next", "after")).alias("next"), F.sum(F.col("before") + F.col("done")).alias("done")
+    )
+    # All records before the first one not done are done.
+    start = F.coalesce("next", "done")
+    return totals.select("group_id", "new_partition", start.alias("start_offset"), (F.col("done") - start).alias("reread"))
