@@ -44,12 +44,19 @@ def decode_utf8(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def _wrapped_array(text: Column, sentinel: str) -> Column:
-    return F.from_json(
-        F.concat(F.lit("["), text, F.lit("," + sentinel + "]")),
-        "array<string>",
-        JSON_OPTIONS,
-    )
+def computed_once(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once however often it is used.
+
+    Spark shares repeated expressions only where they are always needed, not in
+    the branches of a condition.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _ends_in(text: Column, sentinel: str) -> Column:
+    """Whether ``[text,sentinel]`` is an array of two that ends in the sentinel."""
+    array = F.from_json(F.concat(F.lit("["), text, F.lit("," + sentinel + "]")), "array<string>", JSON_OPTIONS)
+    return computed_once(array, lambda a: a.isNotNull() & (F.size(a) == 2) & (F.element_at(a, 2) == sentinel))
 
 
 def is_one_json_value(text: Column) -> Column:
@@ -61,16 +68,7 @@ def is_one_json_value(text: Column) -> Column:
     if a bracket inside the text closed the array early, its last element
     would come from the text and could not equal both sentinels.
     """
-    a = _wrapped_array(text, "0")
-    b = _wrapped_array(text, "1")
-    return (
-        a.isNotNull()
-        & (F.size(a) == 2)
-        & (F.element_at(a, 2) == "0")
-        & b.isNotNull()
-        & (F.size(b) == 2)
-        & (F.element_at(b, 2) == "1")
-    )
+    return _ends_in(text, "0") & _ends_in(text, "1")
 
 
 def member_schema(names: list[str]) -> T.StructType:
@@ -88,11 +86,13 @@ def parse_object(text: Column, names: list[str]) -> Column:
     their JSON type can be checked exactly; they are meaningful only where
     ``ok`` holds, which :func:`member` applies.
     """
-    parsed = F.from_json(text, member_schema(names), JSON_OPTIONS)
-    read_ok = parsed.isNotNull() & parsed[CORRUPT].isNull()
-    ok = read_ok & (text.rlike(FLAT_OBJECT) | is_one_json_value(text))
-    fields = [parsed[n].alias(n) for n in names]
-    return F.struct(F.coalesce(ok, F.lit(False)).alias("ok"), *fields)
+
+    def checked(parsed: Column) -> Column:
+        read_ok = parsed.isNotNull() & parsed[CORRUPT].isNull()
+        ok = read_ok & (text.rlike(FLAT_OBJECT) | is_one_json_value(text))
+        return F.struct(F.coalesce(ok, F.lit(False)).alias("ok"), *[parsed[n].alias(n) for n in names])
+
+    return computed_once(F.from_json(text, member_schema(names), JSON_OPTIONS), checked)
 
 
 def member(parsed: Column, name: str, convert) -> Column:
@@ -125,7 +125,8 @@ def message_id(text: Column, bits: int = 64) -> Column:
     # The usual shape is read by one regular expression; coalesce evaluates
     # the JSON reader only for rows the expression did not read.
     fast = F.regexp_extract(text, CANONICAL_ID, 1).try_cast("bigint" if bits == 64 else "int")
-    general = member(parse_object(text, ["message_id"]), "message_id", lambda m: as_integer(m, bits))
+    parsed = parse_object(text, ["message_id"])
+    general = computed_once(parsed, lambda p: member(p, "message_id", lambda m: as_integer(m, bits)))
     return F.coalesce(fast, general)
 
 

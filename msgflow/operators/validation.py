@@ -21,27 +21,32 @@ def payload_status(value: Column) -> Column:
     raw = value.cast("string")
     text = P.decode_utf8(value)
     canonical = F.regexp_extract(text, P.CANONICAL_ID, 1) != ""
-    parsed = F.from_json(text, P.member_schema(["message_id"]), P.JSON_OPTIONS)
-    read_ok = parsed.isNotNull() & parsed[P.CORRUPT].isNull()
     flat = text.rlike(P.FLAT_OBJECT)
     is_object = text.rlike(P.STARTS_OBJECT)
-    # A flat object is valid exactly when the reader accepts it; anything else
-    # (arrays, scalars, nested objects) goes through the exact check.
-    valid = F.when(flat, read_ok).otherwise(P.is_one_json_value(text))
-    member = parsed["message_id"]
-    kind = P.variant_type(member)
+
+    def other(parsed: Column) -> Column:
+        read_ok = parsed.isNotNull() & parsed[P.CORRUPT].isNull()
+        # A flat object is valid exactly when the reader accepts it; anything else
+        # (arrays, scalars, nested objects) goes through the exact check.
+        valid = F.when(flat, read_ok).otherwise(P.is_one_json_value(text))
+        member = parsed["message_id"]
+        kind = P.variant_type(member)
+        return (
+            F.when(~F.coalesce(valid, F.lit(False)), "not_json")
+            .when(~is_object, "not_object")
+            # A valid object the member reader still rejects holds a message_id
+            # that cannot be read as a value at all (an object with repeated keys).
+            .when(~F.coalesce(read_ok, F.lit(False)), "bad_message_id")
+            .when(member.isNull() | (kind == "VOID"), "no_message_id")
+            .when(~kind.isin(*P.INTEGER_TYPES) | F.try_variant_get(member, "$", "bigint").isNull(), "bad_message_id")
+            .otherwise("ok")
+        )
+
     return (
         F.when(value.isNull(), "null_value")
         .when(~F.is_valid_utf8(raw), "bad_utf8")
         .when(canonical, "ok")
-        .when(~F.coalesce(valid, F.lit(False)), "not_json")
-        .when(~is_object, "not_object")
-        # A valid object the member reader still rejects holds a message_id
-        # that cannot be read as a value at all (an object with repeated keys).
-        .when(~F.coalesce(read_ok, F.lit(False)), "bad_message_id")
-        .when(member.isNull() | (kind == "VOID"), "no_message_id")
-        .when(~kind.isin(*P.INTEGER_TYPES) | F.try_variant_get(member, "$", "bigint").isNull(), "bad_message_id")
-        .otherwise("ok")
+        .otherwise(P.computed_once(F.from_json(text, P.member_schema(["message_id"]), P.JSON_OPTIONS), other))
     )
 
 

@@ -25,18 +25,30 @@ def enriched_members(text: Column, bits: int = 64) -> list[Column]:
     bad member is null and the others are kept.
     """
     int_type = "bigint" if bits == 64 else "int"
-    canonical = text.rlike(_CANONICAL)
     parts = F.split(text, "[:,}]")
-    parsed = P.parse_object(text, ["message_id", "is_even", "next_message_id"])
+
     def as_int(m):
         return P.as_integer(m, bits)
 
-    mid = F.when(canonical, F.element_at(parts, 2).try_cast(int_type)).otherwise(P.member(parsed, "message_id", as_int))
-    flag = F.when(canonical, F.element_at(parts, 4) == "true").otherwise(P.member(parsed, "is_even", P.as_boolean))
-    nxt = F.when(canonical, F.element_at(parts, 6).try_cast(int_type)).otherwise(
-        P.member(parsed, "next_message_id", as_int)
+    def members(message_id: Column, is_even: Column, next_message_id: Column) -> Column:
+        return F.struct(
+            message_id.alias("message_id"), is_even.alias("is_even"), next_message_id.alias("next_message_id")
+        )
+
+    usual = members(
+        F.element_at(parts, 2).try_cast(int_type),
+        F.element_at(parts, 4) == "true",
+        F.element_at(parts, 6).try_cast(int_type),
+    )
+    parsed = P.parse_object(text, ["message_id", "is_even", "next_message_id"])
+    other = P.computed_once(
+        parsed,
+        lambda p: members(
+            P.member(p, "message_id", as_int), P.member(p, "is_even", P.as_boolean), P.member(p, "next_message_id", as_int)
+        ),
     )
-    return [mid.alias("message_id"), flag.alias("is_even"), nxt.alias("next_message_id")]
+    read = F.when(text.rlike(_CANONICAL), usual).otherwise(other)
+    return [read[n].alias(n) for n in ("message_id", "is_even", "next_message_id")]
 
 
 def derive(values: DataFrame, seed: int | None = None, by_name: str | None = None, keyed: bool = False) -> DataFrame:
