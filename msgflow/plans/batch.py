@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from msgflow.functions import payload as P
 from msgflow.functions.registry import call_up_low, register_up_low
 from msgflow.functions import scalars as S
-from msgflow.operators import audit, catch_up, counts, coverage, dedupe, delays, id_gaps, members, migration, offsets, replay, validation
+from msgflow.operators import audit, catch_up, counts, coverage, dedupe, delays, frequent_keys as frequent, id_gaps, members, migration, offsets, replay, validation
 from msgflow.plans import derive as D
 from msgflow.plans import enrich as E
 from msgflow.plans import inference
@@ -295,6 +295,13 @@ def rolling_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return delays.rolling_delays(_stored(summaries, f"{new_work_dir(spark, 'rolling_delays')}/hours"))
 
 
+def frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw topic and day, the keys that at least 1% of its keyed records carry."""
+    records = dedupe.dedupe_redeliveries(load_table(spark, data_dir, RAW_MESSAGES).drop("value"))
+    summaries = frequent.hourly_keys(records)
+    return frequent.frequent_keys(_stored(summaries, f"{new_work_dir(spark, 'frequent_keys')}/hours"))
+
+
 def migrate_topic(spark: SparkSession, data_dir: str, partitions: int = 4, target: str | None = None) -> DataFrame:
     """Merge the raw topics into one new topic; returns where groups go on.
 
