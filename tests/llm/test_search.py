@@ -7,6 +7,7 @@ from collections import Counter
 import pyarrow as pa
 
 from msgflow.llm import search as S
+from msgflow.llm.saved import saved
 from msgflow.llm.words import text_blocks, word_hashes
 
 
@@ -51,20 +52,37 @@ def test_matches_full_scoring(spark, monkeypatch):
 def test_queries_pass_through_a_batch_at_a_time():
     (data, offsets), = text_blocks(pa.array(["red"]))
     red = int(word_hashes(data, offsets)[0].view("int64")[0])
-    kinds = {"shard": pa.int32(), "asks": pa.bool_(), "id": pa.int64(), "text": pa.string(), "term": pa.list_(pa.int64()), "weight": pa.list_(pa.float32())}
     taken = []
 
-    def batches():
+    def shards():
         for shard in (0, 1):
-            rows = [(shard, False, 10 * shard + i, t, None, None) for i, t in enumerate(["red fox", "blue", "red"])]
-            for part in (rows[:2], rows[2:], *[[(shard, True, 100 + q, None, [red], [1.0])] for q in range(3)]):
-                taken.append(part)
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*part), kinds.values())], list(kinds))
+            texts = [pa.record_batch([pa.array([10 * shard + i for i in range(3)]), pa.array(["red fox", "blue", "red"])], ["id", "text"])]
+            yield from S.shards(iter(texts), 100)
+
+    def batches():
+        for shard in shards():
+            for q in range(3):
+                asked = pa.record_batch([pa.array([q]), pa.array([100 + q]), pa.array([red]), pa.array([1.0], pa.float32())], ["pack", "query_id", "term", "weight"])
+                (pack,) = S.packs(iter([asked]))
+                taken.append(q)
+                yield pa.RecordBatch.from_arrays([*shard.columns, *pack.columns], [*shard.schema.names, *pack.schema.names])
 
     found = S.answers(batches(), 1.5, 5)
-    assert next(found).to_pydict()["id"] == [2, 0] and len(taken) == 3
+    # Shards pass by one after the other; only the best of all of them are given out.
+    assert next(found).to_pydict()["id"] == [2, 12, 0, 10] and len(taken) == 6
     rest = [b.to_pydict() for b in found]
-    assert [(b["query_id"][0], b["id"]) for b in rest] == [(101, [2, 0]), (102, [2, 0])] + [(100 + q, [12, 10]) for q in range(3)]
+    assert [(b["query_id"][0], b["id"]) for b in rest] == [(101, [2, 12, 0, 10]), (102, [2, 12, 0, 10])]
+
+
+def test_rows_do_not_grow_with_the_number_of_shards(spark, monkeypatch):
+    monkeypatch.setattr(S, "SHARD_WORDS", 50)
+    written = {}
+    monkeypatch.setattr(S, "saved", lambda df, name: written.setdefault(name, saved(df, name)))
+    docs = spark.createDataFrame([(i, f"a{i % 7} b{i % 11} c") for i in range(600)], "doc_id long, text string").repartition(25)
+    assert S.search(docs, docs.where("doc_id % 20 = 0"), 3).count() == 90
+    # Queries are stored once and give their best documents once, whatever the shards.
+    assert written["shards"].count() == 25
+    assert written["query_terms"].count() == 90 and written["found"].count() == 90
 
 
 def test_a_term_in_every_document_finds_some(spark):
