@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from msgflow.llm.byte_bpe import Vocabulary
-from msgflow.llm.saved import saved
+from msgflow.llm.saved import one_row_at_a_time, saved
 from msgflow.llm.words import sized
 
 # Bytes of text in a block, and characters in one call of a tokenizer.
@@ -129,14 +129,17 @@ class Aligner:
         spans = list(zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:]))
         names = [raw_a[4 * i : 4 * j] + raw_b[4 * k : 4 * m] for i, j, k, m in spans]
         known = self.known
-        for name, (i, j, k, m) in zip(names, spans):
+        numbers = list(map(known.get, names))
+        for at in [at for at, number in enumerate(numbers) if number is None]:
+            name, (i, j, k, m) = names[at], spans[at]
             if name not in known:
                 known[name] = len(self.groups)
                 groups, count, pairs = overlaps(a[i:j], b[k:m], *self.lengths)
                 self.groups.append(groups)
                 self.counts.append(count)
                 self.pairs.append(pairs)
-        return [known[name] for name in names]
+            numbers[at] = known[name]
+        return numbers
 
     def align(self, texts: list[str]) -> Iterator[tuple[int, int, list[int]]]:
         """Tokens of each kind and the windows of every text; none where a text is
@@ -256,5 +259,7 @@ def align_documents(docs: DataFrame, path_a: str, path_b: str, id_col: str = "do
     nothing = F.expr("cast(array() as array<struct<i:int,count:bigint,best:boolean>>)")
     complete = aligned.drop("pairs", "links").join(answers, "block", "left").withColumn("counts", F.coalesce("counts", nothing))
     figures = ", ".join(f"{c} long" for c in ["id", *FIGURES, "n_best", "count_sum"])
-    documents = complete.mapInArrow(_rated, f"{figures}, groups_sha256 string").withColumnRenamed("id", id_col)
+    rated = complete.mapInArrow(_rated, f"{figures}, groups_sha256 string")
+    with one_row_at_a_time(docs.sparkSession):
+        documents = saved(rated, "aligned_documents").withColumnRenamed("id", id_col)
     return documents, pairs.select(F.shiftright("pair", ID_BITS).alias("a"), "b", "count", "best")

@@ -93,3 +93,19 @@ def test_windows_are_remembered_by_their_ids(files):
     tool = token_alignment.Aligner(*files)
     (_, _, first), (_, _, second) = tool.align(["some words and more", "more and some words"])
     assert set(first) & set(second) and len(tool.groups) < len(first) + len(second)
+
+
+def test_blocks_are_rated_one_by_one(spark, files, monkeypatch):
+    rated = token_alignment._rated
+
+    def single(batches):
+        for batch in batches:
+            assert len(batch) <= 1
+            yield from rated(iter([batch]))
+
+    monkeypatch.setattr(token_alignment, "BLOCK_BYTES", 20)
+    monkeypatch.setattr(token_alignment, "_rated", single)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    docs = spark.createDataFrame([(i, f"some words and {i} more") for i in range(60)], "doc_id long, text string")
+    assert token_alignment.align_documents(docs.coalesce(1), *files)[0].count() == 60
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
