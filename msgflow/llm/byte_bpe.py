@@ -34,6 +34,8 @@ SPLIT_PATTERN = (
 )
 WHITE_RUN = r"\p{White_Space}{10000}"
 CHUNK_CHARS = 1 << 16
+# Rows encoded or decoded at once; a batch's results leave in parts of this size.
+PART_ROWS = 256
 OVERLAP_CHARS = 1 << 10
 
 
@@ -104,14 +106,21 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
+def parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same rows in smaller arrays."""
+    for batch in batches:
+        for begin in range(0, len(batch), PART_ROWS):
+            yield batch.slice(begin, PART_ROWS)
+
+
 def encode(text: Column | str, ranks_path: str) -> Column:
     """The token ids of a text, encoded in one piece."""
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocab = vocabulary(ranks_path)
-        for batch in texts:
-            encoded = [vocab.encode(t.as_py() or "") for t in batch]
+        for part in parts(texts):
+            encoded = [vocab.encode(t.as_py() or "") for t in part]
             ends = np.cumsum([0, *map(len, encoded)]).astype(np.int32)
             flat = np.concatenate([np.empty(0, np.uint32), *encoded]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
@@ -125,8 +134,8 @@ def decode(ids: Column | str, ranks_path: str) -> Column:
     @F.arrow_udf(T.BinaryType())
     def data(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocab = vocabulary(ranks_path)
-        for batch in arrays:
-            yield pa.array([vocab.decode(a.values.to_numpy()) if a.is_valid else b"" for a in batch], pa.binary())
+        for part in parts(arrays):
+            yield pa.array([vocab.decode(a.values.to_numpy()) if a.is_valid else b"" for a in part], pa.binary())
 
     return data(ids)
 

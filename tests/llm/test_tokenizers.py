@@ -4,6 +4,7 @@ import base64
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -89,3 +90,10 @@ def test_counts_of_many_short_texts_are_the_tokenizer_s_own(vocab_dir):
     want = [len(e) for e in counter.tokenizer.encode_batch(texts, add_special_tokens=False)]
     wrong = [(t, g, w) for t, g, w in zip(texts, counter.count(texts), want) if g != w]
     assert not wrong, wrong[:10]
+
+
+def test_results_leave_in_parts():
+    rows = pa.array([f"text {i}" for i in range(2 * byte_bpe.PART_ROWS + 3)])
+    parts = list(byte_bpe.parts(iter([rows, rows[:0], rows[:1]])))
+    assert [len(p) for p in parts] == [byte_bpe.PART_ROWS, byte_bpe.PART_ROWS, 3, 1]
+    assert pa.concat_arrays(parts[:3]) == rows
