@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from msgflow.operators.offsets import PARTITION_KEY
+from msgflow.operators.offsets import PARTITION_KEY, PIECE_KEY, in_pieces, tasks_for
 
 # Offsets per bucket when a partition's running maximum is split up.
 LATE_BUCKET = 1 << 16
@@ -90,14 +90,20 @@ def repeated_ids(ids: DataFrame, id_col: str = "message_id") -> DataFrame:
     """Message ids carried by more than one record (distinct offsets).
 
     Redelivered copies share their record key and count once.  Records with
-    no readable id are reported together as the row whose id is null.  A
-    heartbeat id that a tenth of all records carry is aggregated partially in
-    every task before the shuffle, so it is no hot spot.  The only filter is
-    on the aggregated count: a filter on the parsed id itself would be
-    pushed down to the scan and parse every payload twice.
+    no readable id are reported together as the row whose id is null.
+
+    Nearly every id is a group of its own, so a task's memory grows with its
+    records: they are dealt to as many tasks as their number asks for, first by
+    pieces of each partition and then by id.  A heartbeat id that a tenth of all
+    records carry leaves the first step as one row per piece, so it is no hot
+    spot.  The only filter is on the aggregated count: a filter on the parsed id
+    itself would be pushed down to the scan and parse every payload twice.
     """
-    distinct_records = ids.dropDuplicates([id_col, "topic", "partition", "offset"])
-    per_partition = distinct_records.groupBy(id_col, *PARTITION_KEY).agg(F.count(F.lit(1)).alias("n"))
+    tasks = tasks_for(ids)
+    records = in_pieces(ids.select(id_col, *PARTITION_KEY, "offset"), tasks)
+    distinct_records = records.dropDuplicates([id_col, *PIECE_KEY, "offset"])
+    per_piece = distinct_records.groupBy(id_col, *PIECE_KEY).agg(F.count(F.lit(1)).alias("n"))
+    per_partition = per_piece.repartition(tasks, id_col).groupBy(id_col, *PARTITION_KEY).agg(F.sum("n").alias("n"))
     grouped = per_partition.groupBy(id_col).agg(
         F.sum("n").alias("records"),
         F.count(F.lit(1)).alias("partitions"),

@@ -12,6 +12,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PARTITION_KEY = ["topic", "partition"]
+
+# Records that one task compares, and offsets that stay together, when records
+# are dealt out by their place in the log.
+ROWS_PER_TASK = 1 << 18
+OFFSETS_PER_PIECE = 1 << 12
+PIECE_KEY = [*PARTITION_KEY, "_piece"]
+
+
+def tasks_for(records: DataFrame) -> int:
+    """Among how many tasks to deal records that each need memory of their own."""
+    return records.count() // ROWS_PER_TASK + 1
+
+
+def in_pieces(records: DataFrame, tasks: int) -> DataFrame:
+    """Deal records to tasks by pieces of each partition's offsets (``_piece``).
+
+    Copies of a record meet in one task, and grouping by ``PIECE_KEY`` and more
+    moves no record again.
+    """
+    piece = F.floor(F.col("offset") / OFFSETS_PER_PIECE).alias("_piece")
+    return records.select("*", piece).repartition(tasks, *PIECE_KEY)
 COMMIT_KEY = ["group_id", "topic", "partition"]
 
 # SQL (DuckDB dialect, tables as views by name) stating the same results.

@@ -294,3 +294,23 @@ def test_hourly_volume(spark, data_dir):
         want[k] = (n + 1, min(lo, r["offset"]), max(hi, r["offset"]))
     got = {(t, p, h.replace(tzinfo=None)): (n, lo, hi) for t, p, h, n, lo, hi in rows(B.hourly_volume(spark, data_dir))}
     assert got == want
+
+
+def test_repeated_ids_use_more_tasks_for_more_records(spark, monkeypatch):
+    from msgflow.operators import audit, offsets
+
+    # Every tenth record is a heartbeat with id 0, and every record comes twice.
+    ids = spark.range(4000).selectExpr(
+        "if(id % 10 = 0, 0, id div 2) message_id", "'t' topic", "cast(id % 3 as int) partition", "id offset"
+    )
+    ids = ids.unionByName(ids)
+    groups = {}
+    for i in range(4000):
+        groups.setdefault(0 if i % 10 == 0 else i // 2, []).append(i % 3)
+    want = {m: (len(p), len(set(p))) for m, p in groups.items() if len(p) > 1}
+    monkeypatch.setattr(offsets, "OFFSETS_PER_PIECE", 16)
+    for per_task, tasks in ((1000, 9), (4000, 3)):
+        monkeypatch.setattr(offsets, "ROWS_PER_TASK", per_task)
+        got = audit.repeated_ids(ids)
+        assert got.rdd.getNumPartitions() == tasks
+        assert {m: (n, p) for m, n, p in rows(got)} == want
