@@ -4,6 +4,9 @@ from collections import defaultdict
 from datetime import timedelta
 
 import models as M
+from pyspark.sql import functions as F
+
+from msgflow.functions import payload as P
 from msgflow.plans import batch as B
 
 
@@ -50,3 +53,19 @@ def test_group_catch_up(spark, data_dir):
     rows = got.collect()
     assert {tuple(r[:4]): tuple(r[4:]) for r in rows} == want and len(rows) == len(want)
     assert any(v[2] is None for v in want.values()) and any(v[2] and v[2].date() > v[1].date() for v in want.values())
+
+
+def test_plain_shapes_are_the_parsed_types(spark):
+    # Texts made up for the test: plain objects, and look-alikes that are none.
+    plain = [
+        '{"message_id": 7}', '{"a":1,"b":"x"}', '{ "a" : -0 , "b":1.50, "c":null }', '{"a":true,"b":false,"a":"t"}',
+        '{"":"","a:":1,":":"{,}"}', '{"x , y":"é: 1","n":123456789012345678}',
+    ]
+    other = [
+        None, "", "{}", '{"a":01}', '{"a":1}}', '{"a":1,}', '{"a" 1}', '{"a":1} {"b":2}', '{"a":"\t"}', '{"a":NaN}', "[1]",
+        '{"a":[1]}', '{"a":{"b":1}}', '{"a\\"b":1}', '{"a":1e5}', '{"a":1.}', "{'a':1}", '{"a":tru}', '﻿{"a":1}', '{"a":1}\n',
+    ]
+    texts = spark.createDataFrame([(t,) for t in plain + other], "text string").withColumn("shape", P.plain_shape(F.col("text")))
+    rows = texts.select("text", "shape", P.shape_types(F.col("shape")).alias("short"), P.member_types(F.col("text")).alias("parsed")).collect()
+    assert {r.text for r in rows if r.shape is not None} == set(plain)
+    assert all(r.short == r.parsed for r in rows if r.shape is not None)
