@@ -44,14 +44,16 @@ DERIVED_SCHEMA = T.StructType(
 )
 COUNTS_SCHEMA = "even_counter bigint, odd_counter bigint"
 
-# A bounded run over a large backlog still works in micro-batches of at most
-# this many files, so what each batch persists stays bounded.
-BACKFILL_FILES_PER_BATCH = 256
+# A bounded run over a large backlog works in micro-batches of about this many
+# bytes of files per core, so what a batch persists, and what each task reads of
+# it, does not grow with the backlog.
+BACKFILL_BYTES_PER_CORE = 32 << 20
 
 
 def _source(spark: SparkSession, data_dir: str, table: str):
     load_table(spark, data_dir, table)  # a missing table is an error, not an empty stream
-    return replace(table_topic(data_dir, table), options={"maxFilesPerTrigger": str(BACKFILL_FILES_PER_BATCH)})
+    size = BACKFILL_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return replace(table_topic(data_dir, table), options={"maxBytesPerTrigger": str(size)})
 
 
 def _finish(query) -> None:

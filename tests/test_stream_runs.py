@@ -83,3 +83,28 @@ def test_quarantine_stream(spark, folder):
     want = Counter((r["topic"], r["partition"], r["offset"], M.status(r["value"])) for r in raw if M.status(r["value"]) != "ok")
     got = Counter((r.topic, r.partition, r.offset, r.status) for r in R.quarantine_stream(spark, folder).collect())
     assert got == want
+
+
+@pytest.fixture
+def backlog(spark, scratch, monkeypatch):
+    """Four files of made-up records; less than one of them fits in a batch."""
+    records = spark.range(400).selectExpr(
+        "cast(null as binary) key",
+        "cast(if(id % 4 = 0, 'no json', concat('{\"message_id\": ', id, '}')) as binary) value",
+        "'t' topic", "0 partition", "id offset", "timestamp_seconds(id) timestamp", "0 timestampType",
+    )
+    records.repartitionByRange(4, "offset").write.parquet(f"{scratch}/raw_messages.parquet")
+    monkeypatch.setattr(R, "BACKFILL_BYTES_PER_CORE", 1)
+    return scratch
+
+
+def _batches(result):
+    return {f.split("batch_id=")[1].split("/")[0] for f in result.inputFiles()}
+
+
+def test_enriched_backlog_is_cut_by_bytes(spark, backlog):
+    got = R.enrich_stream(spark, backlog)
+    assert _batches(got) == {"0", "1", "2", "3"}
+    assert Counter(r.value for r in got.collect()) == Counter(
+        M.enriched_json(None if i % 4 == 0 else i) for i in range(400)
+    )
