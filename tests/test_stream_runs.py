@@ -108,3 +108,9 @@ def test_enriched_backlog_is_cut_by_bytes(spark, backlog):
     assert Counter(r.value for r in got.collect()) == Counter(
         M.enriched_json(None if i % 4 == 0 else i) for i in range(400)
     )
+
+
+def test_inferred_backlog_is_cut_by_bytes(spark, backlog):
+    got = R.enrich_stream_inferred(spark, backlog)
+    assert _batches(got) == {"0", "1", "2", "3"}
+    assert got.count() == 400
