@@ -120,3 +120,9 @@ def test_audited_backlog_is_cut_by_bytes(spark, backlog):
     got = R.enrich_offset_audit(spark, backlog).collect()
     assert sorted(r.batch_id for r in got) == [0, 1, 2, 3]
     assert sum(r.records for r in got) == 400
+
+
+def test_classified_backlog_is_cut_by_bytes(spark, backlog):
+    got = R.quarantine_stream(spark, backlog)
+    assert _batches(got) == {"0", "1", "2", "3"}
+    assert sorted(r.offset for r in got.collect()) == list(range(0, 400, 4))
