@@ -4,7 +4,7 @@ Each builder declares the plan with the DataFrame API, attaches its sinks and
 a checkpoint folder, and starts the query.  Progress (source offsets and
 aggregation state) lives in the checkpoint, so a restarted job continues
 where the last committed micro-batch ended.  Jobs with several sinks write
-through ``foreachBatch``: the batch is persisted once, written to each sink,
+through ``foreachBatch``: the output is persisted once, written to each sink,
 and released; Spark records the batch as done only after the function
 returns, so a batch that failed half-way is read and written again.
 """
@@ -49,22 +49,25 @@ def _start(writer, checkpoint: str, trigger: dict) -> StreamingQuery:
 def _per_batch(
     work: Callable[[DataFrame, int], None],
     shape: Callable[[DataFrame], DataFrame] | None = None,
+    reread: bool = False,
 ) -> Callable[[DataFrame, int], None]:
     """Skip empty batches, and compute each batch's output only once.
 
-    ``shape`` turns the batch into what every sink receives.  The batch and
-    that result are kept while the batch lasts, so the source is read and the
-    transform runs once however many sinks follow.  A batch with fewer input
+    ``shape`` turns the batch into what every sink receives.  That result is
+    kept while the batch lasts, so the source is read and the transform runs
+    once however many sinks follow.  The batch itself is kept beside it only
+    if ``shape`` has to ``reread`` it.  A batch with fewer input
     partitions than cores (one small file, or a topic with few partitions)
     is spread over the cores first.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        kept = [spread(batch).persist()]
+        rows = spread(batch)
+        kept = [(rows if shape is None or reread else shape(rows)).persist()]
         try:
             if kept[0].isEmpty():
                 return
-            if shape is not None:
+            if shape is not None and reread:
                 kept.append(shape(kept[0]).persist())
             work(kept[-1], batch_id)
         finally:
@@ -163,7 +166,7 @@ def start_enrich_inferred(
         for sink in sinks:
             write_topic(values, sink, batch_id)
 
-    return _start(stream.writeStream.foreachBatch(_per_batch(work, enrich)), checkpoint, trigger)
+    return _start(stream.writeStream.foreachBatch(_per_batch(work, enrich, reread=True)), checkpoint, trigger)
 
 
 def start_enrich_from_commits(

@@ -126,3 +126,17 @@ def test_classified_backlog_is_cut_by_bytes(spark, backlog):
     got = R.quarantine_stream(spark, backlog)
     assert _batches(got) == {"0", "1", "2", "3"}
     assert sorted(r.offset for r in got.collect()) == list(range(0, 400, 4))
+
+
+@pytest.fixture
+def kept(spark, monkeypatch):
+    """How many tables are kept each time that values are written."""
+    frames = spark.sparkContext._jsc.getPersistentRDDs
+    before, counts, write = frames().size(), [], R.J.write_topic
+    monkeypatch.setattr(R.J, "write_topic", lambda *args: counts.append(frames().size() - before) or write(*args))
+    return counts
+
+
+def test_an_audited_batch_is_kept_once(spark, backlog, kept):
+    R.enrich_offset_audit(spark, backlog)
+    assert kept == [1] * 8
