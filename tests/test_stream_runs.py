@@ -140,3 +140,8 @@ def kept(spark, monkeypatch):
 def test_an_audited_batch_is_kept_once(spark, backlog, kept):
     R.enrich_offset_audit(spark, backlog)
     assert kept == [1] * 8
+
+
+def test_a_classified_batch_is_kept_once(spark, backlog, kept):
+    R.quarantine_stream(spark, backlog)
+    assert kept == [1] * 4
