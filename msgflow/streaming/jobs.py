@@ -145,7 +145,8 @@ def start_enrich_inferred(
     record, as for Spark's JSON reader, and a null value gives
     ``{"is_even":false}``.
     """
-    stream = read_topic_stream(spark, source, starting=starting, max_per_trigger=max_per_trigger)
+    # The batch is kept for two readings, so it holds nothing else.
+    stream = read_topic_stream(spark, source, starting=starting, max_per_trigger=max_per_trigger).select("value")
 
     def enrich(batch: DataFrame) -> DataFrame:
         text = P.decode_utf8(F.col("value"))

@@ -145,3 +145,10 @@ def test_an_audited_batch_is_kept_once(spark, backlog, kept):
 def test_a_classified_batch_is_kept_once(spark, backlog, kept):
     R.quarantine_stream(spark, backlog)
     assert kept == [1] * 4
+
+
+def test_schema_inference_keeps_only_the_payloads(spark, backlog, monkeypatch):
+    infer, seen = R.J.inference.infer_schema, []
+    monkeypatch.setattr(R.J.inference, "infer_schema", lambda text, table: seen.append(table.columns) or infer(text, table))
+    R.enrich_stream_inferred(spark, backlog)
+    assert seen == [["value"]] * 4
