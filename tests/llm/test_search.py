@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 
 from msgflow.llm import search as S
@@ -92,3 +93,15 @@ def test_a_term_in_every_document_finds_some(spark):
     found = S.search(docs, asked, 3).orderBy("query_id", "rank").collect()
     assert [(r.query_id, r.rank, r.doc_id) for r in found] == [(q, i + 1, i) for q in (1, 2) for i in range(3)]
     assert abs(found[3].score - 2 * found[0].score) < 1e-9
+
+
+def test_terms_of_a_document_lie_together():
+    texts = ["red fox", "blue", "", "fox red red den"]
+    (shard,) = S.shards(iter([pa.record_batch([pa.array(range(4)), pa.array(texts)], ["id", "text"])]), 100)
+    index = S.Index({name: shard[name][0].as_py() for name in shard.schema.names}, 2.0)
+    pairs, weights = index.by_document
+    assert (pairs // len(index.terms)).tolist() == [0, 0, 1, 3, 3, 3] and (pairs[1:] > pairs[:-1]).all()
+    # Every document scores the same by its own terms as by the postings.
+    terms = len(index.terms)
+    once = index.exact(np.arange(4), np.zeros(4, int), np.full(4, terms), np.arange(terms), np.ones(terms, np.float32))
+    assert np.allclose(once, np.bincount(index.document, index.weight, 4)) and np.isclose(weights.sum(), once.sum())
